@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import cleaning, revenue
-from reelstat.plans import films
+from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
+from reelstat.operators import credits as credit_ops
+from reelstat.plans import breakdowns, films, incremental, people
 from reelstat.sources.tables import Tables
 
 
@@ -85,3 +87,150 @@ def cumulative_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.release_title_variants(cleaning.clean_chart_rows(Tables(spark, tables_dir).raw_chart()))
+
+
+# People
+
+
+def person_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return credit_ops.person_credits(Tables(spark, tables_dir).releases)
+
+
+def actor_ranking_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.ranking_all_time(Tables(spark, tables_dir).releases, HEADLINE)
+
+
+def director_ranking_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.ranking_all_time(Tables(spark, tables_dir).releases, DIRECTOR)
+
+
+def actor_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.ranking_year(t.chart, t.releases, HEADLINE, year)
+
+
+def director_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.ranking_year(t.chart, t.releases, DIRECTOR, year)
+
+
+def actor_filmography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.filmography(Tables(spark, tables_dir).releases, CAST)
+
+
+def director_filmography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.filmography(Tables(spark, tables_dir).releases, DIRECTOR)
+
+
+def actor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.totals(Tables(spark, tables_dir).releases, HEADLINE)
+
+
+def director_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.totals(Tables(spark, tables_dir).releases, DIRECTOR)
+
+
+def actor_genre_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.genre_mix(Tables(spark, tables_dir).releases, CAST)
+
+
+def director_genre_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.genre_mix(Tables(spark, tables_dir).releases, DIRECTOR)
+
+
+def actor_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.timeline(t.chart, t.releases, HEADLINE)
+
+
+def director_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.timeline(t.chart, t.releases, DIRECTOR)
+
+
+def actor_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.actor_profile_summary(t.chart, t.releases)
+
+
+def director_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.director_profile_summary(t.chart, t.releases)
+
+
+def person_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.person_name_variants(Tables(spark, tables_dir).details)
+
+
+def search_actors(spark: SparkSession, tables_dir: str, pattern: str = "ou") -> DataFrame:
+    return people.search_actors(Tables(spark, tables_dir).releases, pattern)
+
+
+def search_directors(spark: SparkSession, tables_dir: str, pattern: str = "ou") -> DataFrame:
+    return people.search_directors(Tables(spark, tables_dir).releases, pattern)
+
+
+# Breakdowns and market summaries
+
+
+def gross_by_genre(spark: SparkSession, tables_dir: str, year: int | None = breakdowns.DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.gross_by_genre(t.chart, t.releases, year)
+
+
+def genre_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.genre_by_year(t.chart, t.releases)
+
+
+def avg_gross_by_rating(spark: SparkSession, tables_dir: str, year: int | None = breakdowns.DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.avg_gross_by_rating(t.chart, t.releases, year)
+
+
+def gross_by_week(spark: SparkSession, tables_dir: str, year: int | None = breakdowns.DEFAULT_YEAR) -> DataFrame:
+    return breakdowns.gross_by_week(Tables(spark, tables_dir).chart, year)
+
+
+def top_distributors(spark: SparkSession, tables_dir: str, year: int | None = breakdowns.DEFAULT_YEAR) -> DataFrame:
+    return breakdowns.top_distributors(Tables(spark, tables_dir).chart, year)
+
+
+def distributor_yearly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.distributor_yearly_share(Tables(spark, tables_dir).chart)
+
+
+def weekly_market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.weekly_market_totals(Tables(spark, tables_dir).chart)
+
+
+def yearly_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.yearly_market_summary(Tables(spark, tables_dir).chart)
+
+
+# Incremental refresh: markers, work lists and gates
+
+
+def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.latest_period(Tables(spark, tables_dir).chart)
+
+
+def index_page_urls(
+    spark: SparkSession, tables_dir: str, through_year: int = incremental.DEFAULT_THROUGH_YEAR
+) -> DataFrame:
+    return incremental.index_page_urls(Tables(spark, tables_dir).chart, through_year)
+
+
+def releases_missing_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return incremental.releases_missing_details(t.chart, t.releases)
+
+
+def load_is_complete(
+    spark: SparkSession, tables_dir: str, expected: int = incremental.DEFAULT_EXPECTED_ROWS
+) -> DataFrame:
+    return incremental.load_is_complete(Tables(spark, tables_dir).chart, expected)
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.reject_summary(cleaning.clean_chart_rows(Tables(spark, tables_dir).raw_chart()))
