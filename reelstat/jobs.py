@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.operators import cleaning, revenue
 from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
 from reelstat.operators import credits as credit_ops
-from reelstat.plans import breakdowns, films, incremental, people
+from reelstat.plans import breakdowns, extract, films, incremental, people
+from reelstat.sources import pages
 from reelstat.sources.tables import Tables
 
 
@@ -234,3 +235,51 @@ def load_is_complete(
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.reject_summary(cleaning.clean_chart_rows(Tables(spark, tables_dir).raw_chart()))
+
+
+# Stored pages
+
+
+def latest_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.latest_page_fetches(Tables(spark, tables_dir).crawl_pages())
+
+
+def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.refetch_queue(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_weekend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_weekend_links(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_chart_rows(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_release_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_release_summary(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_title_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_title_facts(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_synopsis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_synopsis(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_main_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_main_cast(Tables(spark, tables_dir).crawl_pages())
+
+
+def extract_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_credits(Tables(spark, tables_dir).crawl_pages())
+
+
+def assemble_release_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.assemble_release_details(Tables(spark, tables_dir).crawl_pages())
+
+
+def new_weekend_links(spark: SparkSession, tables_dir: str, marker: tuple[int, int] | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return incremental.new_weekend_links(extract.extract_weekend_links(t.crawl_pages()), t.chart, marker)
