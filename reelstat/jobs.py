@@ -14,7 +14,11 @@ from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
 from reelstat.operators import credits as credit_ops
 from reelstat.plans import breakdowns, extract, films, incremental, people
 from reelstat.sources import pages
+from reelstat.session import new_work_dir
+from reelstat.sources import store as stores
 from reelstat.sources.tables import Tables
+from reelstat.streaming import jobs as streams
+from reelstat.streaming import refresh
 
 
 def clean_chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,3 +287,62 @@ def assemble_release_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_weekend_links(spark: SparkSession, tables_dir: str, marker: tuple[int, int] | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return incremental.new_weekend_links(extract.extract_weekend_links(t.crawl_pages()), t.chart, marker)
+
+
+# Writing jobs: each writes under a new folder of the session's checkpoint root and
+# returns what it stored, read back.
+
+
+def ingest_weekend_charts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Raw chart rows to the stored chart table (partitioned by year) and quarantine."""
+    store = stores.Store(spark, root or new_work_dir(spark, "store"))
+    store.ingest_raw(Tables(spark, tables_dir).raw_chart())
+    return store.chart()
+
+
+def enrich_release_details(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Details records merged into a new version of the releases table."""
+    t = Tables(spark, tables_dir)
+    store = stores.Store(spark, root or new_work_dir(spark, "store"))
+    if not streams.store_has_chart(spark, store):
+        store.ingest_raw(t.raw_chart())
+    streams.upsert_details(store, t.raw_details())
+    return store.releases()
+
+
+def export_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Snapshot of chart and releases, with a manifest of row counts (returned)."""
+    t = Tables(spark, tables_dir)
+    target = folder or new_work_dir(spark, "snapshot")
+    return stores.export_snapshot(spark, {"chart": t.chart, "releases": t.releases}, target)
+
+
+def chart_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    base = root or new_work_dir(spark, "chart-stream")
+    store = stores.Store(spark, base)
+    return streams.chart_stream_ingest(spark, tables_dir, store, base + "/_checkpoint_chart")
+
+
+def details_stream_enrich(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    base = root or new_work_dir(spark, "details-stream")
+    store = stores.Store(spark, base)
+    if not streams.store_has_chart(spark, store):
+        store.ingest_raw(Tables(spark, tables_dir).raw_chart())
+    return streams.details_stream_enrich(spark, tables_dir, store, base + "/_checkpoint_details")
+
+
+def weekly_gross_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    base = root or new_work_dir(spark, "weekly-stream")
+    store = stores.Store(spark, base)
+    totals = streams.WeeklyTotals(spark, base + "/weekly_totals")
+    return streams.weekly_gross_stream(spark, tables_dir, store, totals, base + "/_checkpoint_weekly")
+
+
+def refresh_from_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store built from the raw tables, then refreshed from the stored pages."""
+    t = Tables(spark, tables_dir)
+    store = stores.Store(spark, root or new_work_dir(spark, "refresh"))
+    if not streams.store_has_chart(spark, store):
+        store.ingest_raw(t.raw_chart())
+        streams.upsert_details(store, t.raw_details())
+    return refresh.refresh_from_pages(spark, store, t.crawl_pages())

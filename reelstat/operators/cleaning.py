@@ -16,10 +16,11 @@ BAD_PERIOD = "bad_period"
 BAD_GROSS = "bad_gross"
 
 
-def clean_chart_rows(raw: DataFrame) -> DataFrame:
+def clean_chart_rows(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Type every raw chart row and add ``reject_reason``; no row is dropped.
 
     One narrow ``select``: Catalyst prunes and fuses it with the scan and the next step.
+    ``keep`` lists further columns (or expressions) to carry through unchanged.
     """
     release_id = F.trim("release_id")
     year = fx.parse_int("year")
@@ -42,6 +43,7 @@ def clean_chart_rows(raw: DataFrame) -> DataFrame:
         fx.parse_int("weeks_out").alias("weeks_out"),
         fx.default_for_dash("distributor", "Inconnu").alias("distributor"),
         F.col("fetched_at"),
+        *keep,
     )
     return typed.withColumn("reject_reason", reject_reason())
 
@@ -114,12 +116,14 @@ def clean_release_details(raw: DataFrame, placeholder: str = fx.DEFAULT_PORTRAIT
     )
 
 
-def latest_details(typed: DataFrame, chart: DataFrame) -> DataFrame:
+def latest_details(typed: DataFrame, chart: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
     """The releases table: per charted release the latest details record, plus
     ``enriched_through``, the latest chart week stored when that record was fetched.
 
     Records for releases absent from ``chart`` are left out (semi join). ``max_by`` is
     partial-aggregated, so a release with many re-enrichments is never one large group.
+    ``keep_fetched_at`` adds the kept record's time as ``details_fetched_at`` (the
+    stored table keeps it to decide later upserts).
     """
     charted = chart.select("release_id", "year", "week", "fetched_at")
     keys = charted.select("release_id").distinct()
@@ -137,6 +141,7 @@ def latest_details(typed: DataFrame, chart: DataFrame) -> DataFrame:
         .groupBy("release_id")
         .agg(F.max(F.struct("year", "week")).alias("enriched_through"))
     )
+    extra = [F.col("fetched_at").alias("details_fetched_at")] if keep_fetched_at else []
     return latest.join(through, "release_id", "left").select(
-        *[c for c in DETAIL_COLUMNS if c != "fetched_at"], "enriched_through"
+        *[c for c in DETAIL_COLUMNS if c != "fetched_at"], "enriched_through", *extra
     )
