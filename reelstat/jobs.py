@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.operators import cleaning, revenue
 from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
 from reelstat.operators import credits as credit_ops
-from reelstat.plans import breakdowns, extract, films, incremental, people
+from reelstat.plans import approx, breakdowns, extract, films, incremental, network, people
 from reelstat.sources import pages
 from reelstat.session import new_work_dir
 from reelstat.sources import store as stores
@@ -346,3 +346,27 @@ def refresh_from_pages(spark: SparkSession, tables_dir: str, root: str | None =
         store.ingest_raw(t.raw_chart())
         streams.upsert_details(store, t.raw_details())
     return refresh.refresh_from_pages(spark, store, t.crawl_pages())
+
+
+# Co-star network and approximate aggregates
+
+
+def costar_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.costar_degrees(Tables(spark, tables_dir).releases)
+
+
+def costar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.costar_components(Tables(spark, tables_dir).releases)
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str, source: str = network.DEFAULT_SOURCE) -> DataFrame:
+    return network.degrees_of_separation(Tables(spark, tables_dir).releases, source)
+
+
+def approx_distinct_actors_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approx.approx_distinct_actors_by_year(t.chart, t.releases)
+
+
+def approx_gross_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_gross_quantiles_by_year(Tables(spark, tables_dir).chart)
