@@ -116,6 +116,30 @@ def clean_release_details(raw: DataFrame, placeholder: str = fx.DEFAULT_PORTRAIT
     )
 
 
+# Scalar detail fields, in the order they break ties between records fetched at the
+# same moment (after the number of them that are filled).
+TIE_BREAK_FIELDS = [
+    "title", "rating", "runtime_min", "release_date", "domestic_total", "world_total", "budget_text", "country",
+    "synopsis", "poster_url",
+]
+
+
+def record_preference() -> Column:
+    """Ordering of details records of one release: latest fetch first; records fetched
+    at the same moment prefer the most complete, then the greatest field values, so the
+    pick never depends on the order rows arrive in."""
+    filled = sum(F.col(c).isNotNull().cast("int") for c in TIE_BREAK_FIELDS)
+    return F.struct(
+        F.col("fetched_at"),
+        filled.alias("filled"),
+        *[F.col(c) for c in TIE_BREAK_FIELDS],
+        F.array_join("genres", ",").alias("genres"),
+        F.col("director.person_id").alias("director_id"),
+        F.size("main_cast").alias("main_cast"),
+        F.size("full_cast").alias("full_cast"),
+    )
+
+
 def latest_details(typed: DataFrame, chart: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
     """The releases table: per charted release the latest details record, plus
     ``enriched_through``, the latest chart week stored when that record was fetched.
@@ -131,7 +155,7 @@ def latest_details(typed: DataFrame, chart: DataFrame, keep_fetched_at: bool = F
     latest = (
         typed.join(keys, "release_id", "left_semi")
         .groupBy("release_id")
-        .agg(F.max_by(F.struct(*payload), F.col("fetched_at")).alias("_rec"))
+        .agg(F.max_by(F.struct(*payload), record_preference()).alias("_rec"))
         .select("release_id", "_rec.*")
     )
     through = (

@@ -69,3 +69,10 @@ tops AS (
 )
 SELECT t.year, t.gross, c.releases, coalesce(n.new_releases, 0) AS new_releases, p.top_release_id, p.top_year_gross
 FROM totals t JOIN counts c USING (year) LEFT JOIN news n USING (year) JOIN tops p USING (year)"""
+
+WEEKLY_GROSS = with_tables() + """
+SELECT year, week, CAST(sum(gross) AS BIGINT) AS gross, count(*) AS releases FROM chart GROUP BY year, week"""
+
+SNAPSHOT_MANIFEST = with_tables(RELEASES_CTES) + """
+SELECT 'chart' AS table_name, (SELECT count(*) FROM chart) AS row_count
+UNION ALL SELECT 'releases', (SELECT count(*) FROM releases)"""

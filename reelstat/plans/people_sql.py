@@ -135,3 +135,11 @@ cleaned AS (
 )
 SELECT person_id, list_sort(list(name)) AS names, count(*) AS n_names
 FROM cleaned GROUP BY person_id HAVING count(*) >= 2"""
+
+# Brute force over within-film pairs; fine as a test oracle on small tables.
+COSTAR_DEGREES = _people() + """,
+cast_credits AS (SELECT DISTINCT person_id, release_id FROM person_credits WHERE kind = 'cast')
+SELECT a.person_id, count(DISTINCT a.release_id) AS films,
+    count(DISTINCT CASE WHEN b.person_id <> a.person_id THEN b.person_id END) AS costars
+FROM cast_credits a JOIN cast_credits b USING (release_id)
+GROUP BY a.person_id"""

@@ -104,7 +104,18 @@ details AS (
 ),
 latest_details AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY release_id ORDER BY fetched_at DESC) AS rn
+        SELECT *, row_number() OVER (
+            PARTITION BY release_id ORDER BY fetched_at DESC,
+                (title IS NOT NULL)::INT + (rating IS NOT NULL)::INT + (runtime_min IS NOT NULL)::INT
+                + (release_date IS NOT NULL)::INT + (domestic_total IS NOT NULL)::INT + (world_total IS NOT NULL)::INT
+                + (budget_text IS NOT NULL)::INT + (country IS NOT NULL)::INT + (synopsis IS NOT NULL)::INT
+                + (poster_url IS NOT NULL)::INT DESC,
+                title DESC NULLS LAST, rating DESC NULLS LAST, runtime_min DESC NULLS LAST,
+                release_date DESC NULLS LAST, domestic_total DESC NULLS LAST, world_total DESC NULLS LAST,
+                budget_text DESC NULLS LAST, country DESC NULLS LAST, synopsis DESC NULLS LAST,
+                poster_url DESC NULLS LAST, array_to_string(genres, ',') DESC NULLS LAST,
+                director.person_id DESC NULLS LAST, len(main_cast) DESC NULLS LAST, len(full_cast) DESC NULLS LAST
+        ) AS rn
         FROM details WHERE release_id IN (SELECT release_id FROM chart)
     ) WHERE rn = 1
 ),

@@ -73,3 +73,21 @@ def test_matches_reference_sql(spark, data_root, name, scale):
         if not os.path.isdir(tables_dir):
             pytest.skip("no odd tables")
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+WRITING_CASES = {
+    "ingest_weekend_charts": (jobs.ingest_weekend_charts, tables_sql.INGEST_WEEKEND_CHARTS),
+    "chart_stream_ingest": (jobs.chart_stream_ingest, tables_sql.INGEST_WEEKEND_CHARTS),
+    "enrich_release_details": (jobs.enrich_release_details, tables_sql.ENRICH_RELEASE_DETAILS),
+    "details_stream_enrich": (jobs.details_stream_enrich, tables_sql.ENRICH_RELEASE_DETAILS),
+    "export_snapshot": (jobs.export_snapshot, breakdowns_sql.SNAPSHOT_MANIFEST),
+    "weekly_gross_stream": (jobs.weekly_gross_stream, breakdowns_sql.WEEKLY_GROSS),
+    "costar_degrees": (jobs.costar_degrees, people_sql.COSTAR_DEGREES),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_writing_jobs_match_reference_sql(spark, data_root, name):
+    job, sql = WRITING_CASES[name]
+    tables_dir = f"{data_root}/odd"
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
