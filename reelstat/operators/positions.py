@@ -51,11 +51,15 @@ def with_position(
     numbered = _global_numbering(df, keys + list(order))
     if not partition_by:
         return numbered.withColumn(name, F.col(_GLOBAL).cast("int")).drop(_GLOBAL)
+    renamed = {k: f"_pos_key_{i}" for i, k in enumerate(partition_by)}
     starts = numbered.groupBy(*partition_by).agg(F.min(_GLOBAL).alias(_START))
+    starts = starts.select(*[F.col(k).alias(v) for k, v in renamed.items()], _START)
+    # NULL is a group of its own, so the keys are matched null-safely.
+    matched = [numbered[k].eqNullSafe(starts[v]) for k, v in renamed.items()]
     return (
-        numbered.join(starts, list(partition_by))
+        numbered.join(starts, matched)
         .withColumn(name, (F.col(_GLOBAL) - F.col(_START) + 1).cast("int"))
-        .drop(_GLOBAL, _START)
+        .drop(_GLOBAL, _START, *renamed.values())
     )
 
 
