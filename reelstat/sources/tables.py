@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import cleaning
 from reelstat.schemas import CRAWL_PAGES, RAW_CHART, RAW_DETAILS
+from reelstat.sources.store import Store, exists
 
 CHART_ROWS = "chart_rows"
 DETAIL_RECORDS = "detail_records"
@@ -28,13 +29,16 @@ def scan(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFr
 class Tables:
     """The raw tables under one folder and the stored tables derived from them.
 
-    ``chart`` and ``releases`` are lazy plans over the raw rows; a deployment that has
-    run the ingest jobs reads the stored copies instead (see ``sources.store``).
+    When the folder also holds a store written by the ingest and enrich jobs (a ``chart``
+    folder partitioned by year, versioned ``releases``), queries read those: year filters
+    then prune partitions and nothing is deduplicated again. Otherwise ``chart`` and
+    ``releases`` are lazy plans over the raw rows.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, prefer_store: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.store = Store(spark, tables_dir) if prefer_store else None
 
     def raw_chart(self) -> DataFrame:
         return scan(self.spark, table_path(self.tables_dir, CHART_ROWS), RAW_CHART)
@@ -45,8 +49,14 @@ class Tables:
     def crawl_pages(self) -> DataFrame:
         return scan(self.spark, table_path(self.tables_dir, CRAWL_PAGES_TABLE), CRAWL_PAGES)
 
+    @cached_property
+    def stored_chart(self) -> bool:
+        return self.store is not None and exists(self.spark, self.store.chart_path)
+
     @cached_property
     def chart(self) -> DataFrame:
+        if self.stored_chart:
+            return self.store.chart()
         return cleaning.chart_from_raw(self.raw_chart())
 
     @cached_property
@@ -55,4 +65,7 @@ class Tables:
 
     @cached_property
     def releases(self) -> DataFrame:
+        stored = self.store.releases() if self.stored_chart else None
+        if stored is not None:
+            return stored
         return cleaning.latest_details(self.details, self.chart)
