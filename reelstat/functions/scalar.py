@@ -35,7 +35,7 @@ def parse_money(c: Column | str, eur_rate: Decimal = EURO_TO_DOLLAR) -> Column:
 
 def parse_optional_int(c: Column | str) -> Column:
     """``1,024`` -> 1024, ``+12`` -> 12, ``-3`` -> -3; ``-``, NULL or junk -> NULL."""
-    return F.regexp_replace(_c(c), ",", "").try_cast("int")
+    return F.translate(_c(c), ",", "").try_cast("int")
 
 
 def parse_percent(c: Column | str) -> Column:

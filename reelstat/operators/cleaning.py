@@ -68,11 +68,12 @@ def rejected(cleaned: DataFrame) -> DataFrame:
 
 def first_arrival_per_key(rows: DataFrame) -> DataFrame:
     """One row per (release_id, year, week): earliest fetched_at, then smallest
-    cum_gross, then smallest gross.
+    cum_gross, then smallest gross (then the other values, so the choice is total).
 
     A ``min`` over a struct led by the tie-break columns is an ordinary aggregate, so it
     is computed partially before the shuffle: a key repeated many times (re-crawls,
-    replays, a hot key) costs one row per map partition, never one oversized group.
+    replays, a hot key) costs one row per map partition, never one oversized group. The
+    whole row travels in one struct, so every value comes from the same input row.
     """
     rest = [c for c in CHART_COLUMNS if c not in CHART_KEY + ["fetched_at", "cum_gross", "gross"]]
     best = F.min(F.struct("fetched_at", "cum_gross", "gross", *rest)).alias("_best")

@@ -20,7 +20,6 @@ from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE, credit_rows, pe
 from reelstat.operators.positions import with_position
 
 DEFAULT_YEAR = 2021
-ACTOR_KINDS = {"ranking": HEADLINE, "filmography": CAST}
 
 
 def _ranked_people(per_person: DataFrame, measure: str) -> DataFrame:
@@ -42,7 +41,7 @@ def ranking_year(chart: DataFrame, releases: DataFrame, kind: str, year: int | N
     if year is None or year < revenue.FIRST_CHART_YEAR:
         earned = revenue.peak_per_release(chart).withColumnRenamed("peak_cum_gross", "year_gross")
     else:
-        earned = revenue.yearly_gross(chart.filter(F.col("year") <= year)).filter(F.col("year") == year)
+        earned = revenue.yearly_gross(chart).filter(F.col("year") == year)
     credits = credit_rows(releases, kind).join(earned.select("release_id", "year_gross"), "release_id")
     per_person = credits.groupBy("person_id").agg(F.min("name").alias("name"), F.sum("year_gross").alias("year_gross"))
     return _ranked_people(per_person, "year_gross")
