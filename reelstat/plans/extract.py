@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelstat import functions as fx
 from reelstat.sources import page_parsers as pp
 from reelstat.sources import pages
 
 
-def _parsed(crawl_pages: DataFrame, kind: str, fn, ddl: str) -> DataFrame:
+def _parsed(crawl_pages: DataFrame, kind: str, fn, ddl: str, only_ids: DataFrame | None = None) -> DataFrame:
+    """Parse the usable pages of one kind; ``only_ids`` (one column ``id``) keeps only
+    pages whose URL carries one of those IDs in segment 4, before any parsing."""
     schema = StructType.fromDDL(ddl)
     arrow = to_arrow_schema(schema)
+    if only_ids is not None:
+        keyed = crawl_pages.withColumn("id", fx.id_from_url("url", 4))
+        crawl_pages = keyed.join(only_ids.select("id").distinct(), "id", "left_semi").drop("id")
     bodies = pages.usable_pages(crawl_pages, kind).select("url", "fetched_at", "html")
     return bodies.mapInArrow(partial(fn, schema=arrow), schema)
 
@@ -42,9 +48,9 @@ def extract_release_summary(crawl_pages: DataFrame) -> DataFrame:
     return _parsed(crawl_pages, pages.RELEASE, pp.release_summary_batches, pp.RELEASE_SUMMARY_SCHEMA)
 
 
-def title_pages(crawl_pages: DataFrame) -> DataFrame:
+def title_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
     """Every field read from usable title pages, parsed once."""
-    return _parsed(crawl_pages, pages.TITLE, pp.title_page_batches, pp.TITLE_PAGE_SCHEMA)
+    return _parsed(crawl_pages, pages.TITLE, pp.title_page_batches, pp.TITLE_PAGE_SCHEMA, only_ids)
 
 
 def extract_title_facts(crawl_pages: DataFrame) -> DataFrame:
@@ -73,19 +79,26 @@ def extract_credits(crawl_pages: DataFrame) -> DataFrame:
     return credit_pages(crawl_pages).select("title_id", "director", "full_cast")
 
 
-def credit_pages(crawl_pages: DataFrame) -> DataFrame:
-    return _parsed(crawl_pages, pages.CREDITS, pp.credits_batches, pp.CREDITS_SCHEMA)
+def credit_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+    return _parsed(crawl_pages, pages.CREDITS, pp.credits_batches, pp.CREDITS_SCHEMA, only_ids)
 
 
-def assemble_release_details(crawl_pages: DataFrame) -> DataFrame:
+def assemble_release_details(crawl_pages: DataFrame, release_ids: DataFrame | None = None) -> DataFrame:
     """One raw details record per release whose release, title and credits pages were
-    all fetched; releases sharing a film each get a record."""
-    summary = extract_release_summary(crawl_pages).withColumnRenamed("fetched_at", "_release_at")
-    title = title_pages(crawl_pages).select(
+    all fetched; releases sharing a film each get a record.
+
+    ``release_ids`` (column ``release_id``) limits the work to those releases: only their
+    release pages, and then only their films' title and credits pages, are parsed.
+    """
+    wanted = None if release_ids is None else release_ids.select(F.col("release_id").alias("id"))
+    summary = _parsed(crawl_pages, pages.RELEASE, pp.release_summary_batches, pp.RELEASE_SUMMARY_SCHEMA, wanted)
+    summary = summary.withColumnRenamed("fetched_at", "_release_at")
+    films = None if wanted is None else summary.select(F.col("title_id").alias("id"))
+    title = title_pages(crawl_pages, films).select(
         "title_id", "title", "rating", "poster_url", "country", "budget_text", "main_cast",
         synopsis_column().alias("synopsis"), F.col("fetched_at").alias("_title_at"),
     )
-    credits = credit_pages(crawl_pages).withColumnRenamed(
+    credits = credit_pages(crawl_pages, films).withColumnRenamed(
         "fetched_at", "_credits_at"
     )
     joined = summary.join(title, "title_id").join(credits, "title_id")

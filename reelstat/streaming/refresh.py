@@ -6,18 +6,22 @@
 4. Upsert them into the releases table.
 
 Every step is idempotent, so running the refresh again with the same pages changes
-nothing; it can run as a batch job or inside ``foreachBatch`` of a page stream.
+nothing. ``refresh_from_pages`` is the batch form over a table of pages;
+``pages_stream_refresh`` runs the same steps per micro-batch of a page stream, keeping
+every page so that a release whose three pages arrive in different batches is
+assembled once all of them are stored.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.plans import extract, incremental
-from reelstat.schemas import PERIOD
-from reelstat.sources.store import Store
-from reelstat.streaming.jobs import upsert_details
+from reelstat.schemas import CRAWL_PAGES, PERIOD
+from reelstat.sources.store import Store, exists
+from reelstat.streaming.jobs import read_stream, upsert_details
 
 
 def _counts(store: Store) -> tuple[int, int]:
@@ -33,10 +37,66 @@ def refresh_from_pages(spark: SparkSession, store: Store, crawl_pages: DataFrame
     if releases is None:
         releases = spark.createDataFrame([], f"release_id string, enriched_through {PERIOD.simpleString()}")
     missing = incremental.releases_missing_details(store.chart(), releases).select("release_id")
-    records = extract.assemble_release_details(crawl_pages).join(missing, "release_id", "left_semi")
+    records = extract.assemble_release_details(crawl_pages, missing)
     upsert_details(store, records)
     chart_after, releases_after = _counts(store)
     return spark.createDataFrame(
         [("chart", chart_before, chart_after), ("releases", releases_before, releases_after)],
         "table_name string, rows_before bigint, rows_after bigint",
     ).select("table_name", "rows_before", "rows_after", (F.col("rows_after") - F.col("rows_before")).alias("added"))
+
+
+class PageStore:
+    """Every fetched page kept once (append-only, unique ``page_id``)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], CRAWL_PAGES)
+        return self.spark.read.schema(CRAWL_PAGES).parquet(self.path)
+
+    def append(self, fetched: DataFrame) -> None:
+        fresh = fetched.dropDuplicates(["page_id"])
+        if exists(self.spark, self.path):
+            fresh = fresh.join(self.read().select("page_id"), "page_id", "left_anti")
+        fresh.write.mode("append").parquet(self.path)
+
+
+def refresh_batch(spark: SparkSession, store: Store, page_store: PageStore, fetched: DataFrame) -> None:
+    """One micro-batch of fetched pages: keep them, ingest chart rows from the batch's
+    usable weekend pages (keys already stored are kept), then enrich the releases that
+    need details from every stored page. Replaying a batch changes nothing."""
+    fetched = fetched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        page_store.append(fetched)
+        store.ingest_raw(extract.extract_chart_rows(fetched))
+    finally:
+        fetched.unpersist()
+    releases = store.releases()
+    if releases is None:
+        releases = spark.createDataFrame([], f"release_id string, enriched_through {PERIOD.simpleString()}")
+    missing = incremental.releases_missing_details(store.chart(), releases).select("release_id")
+    upsert_details(store, extract.assemble_release_details(page_store.read(), missing))
+
+
+def pages_stream_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    store: Store,
+    page_store: PageStore,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Refresh as a stream over ``crawl_pages``; returns the refreshed chart."""
+    stream = read_stream(spark, tables_dir, "crawl_pages", CRAWL_PAGES, max_files_per_trigger)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _id: refresh_batch(spark, store, page_store, batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return store.chart()

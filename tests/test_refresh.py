@@ -80,3 +80,35 @@ def test_queries_read_a_written_store(spark, sf001, scratch):
         assert _rows(getattr(jobs, name)(spark, folder)) == _rows(getattr(jobs, name)(spark, sf001)), name
     plan = jobs.gross_by_week(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_page_stream_refresh_restarts_cleanly(spark, sf001, scratch):
+    from reelstat.streaming.refresh import PageStore, pages_stream_refresh
+    from tests.test_store import _split_by_time
+
+    inputs = os.path.join(scratch, "in")
+    _split_by_time(spark, sf001, "crawl_pages", inputs, 3)
+    t = Tables(spark, sf001)
+    store = Store(spark, os.path.join(scratch, "store"))
+    store.ingest_raw(t.raw_chart())
+    streams.upsert_details(store, t.raw_details())
+    page_store = PageStore(spark, os.path.join(scratch, "pages"))
+    checkpoint = os.path.join(scratch, "ckpt")
+    chart = _rows(pages_stream_refresh(spark, inputs, store, page_store, checkpoint, max_files_per_trigger=1))
+    releases = _rows(store.releases())
+    assert page_store.read().count() == t.crawl_pages().count()
+    # Restarting on the same checkpoint, then replaying every page as one batch, adds nothing.
+    assert _rows(pages_stream_refresh(spark, inputs, store, page_store, checkpoint, max_files_per_trigger=1)) == chart
+    from reelstat.streaming.refresh import refresh_batch
+
+    refresh_batch(spark, store, page_store, t.crawl_pages())
+    assert _rows(store.chart()) == chart
+    assert _rows(store.releases()) == releases
+    # Every release with a complete page set holds details at least as recent as its pages.
+    assembled = extract.assemble_release_details(page_store.read()).select("release_id", "fetched_at")
+    stored = store.releases_with_times().select("release_id", "details_fetched_at")
+    behind = assembled.join(stored, "release_id", "left").filter(
+        "details_fetched_at IS NULL OR details_fetched_at < fetched_at"
+    )
+    charted = store.chart().select("release_id").distinct()
+    assert behind.join(charted, "release_id", "left_semi").count() == 0
