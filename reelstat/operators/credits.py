@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.filters import filter_array_member, filter_key
+
 DIRECTOR, HEADLINE, CAST = "director", "headline", "cast"
 KIND_SOURCE = {DIRECTOR: "director", HEADLINE: "main_cast", CAST: "full_cast"}
 
@@ -41,19 +43,34 @@ def distinct_people(entries: Column, extra: Sequence[str] = ()) -> Column:
     )
 
 
-def credit_rows(releases: DataFrame, kind: str, keep: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+def credit_rows(
+    releases: DataFrame,
+    kind: str,
+    keep: Sequence[str] = (),
+    extra: Sequence[str] = (),
+    person_id: str | None = None,
+) -> DataFrame:
     """One row per (release_id, person_id) credit of ``kind`` with ``keep`` release columns.
 
     ``extra`` names further entry fields to carry (for example ``image_url``).
+    ``person_id`` keeps one person's credits; releases without them are dropped before
+    anything is unnested.
     """
     cols = ["release_id", *keep]
     if kind == DIRECTOR:
         d = F.col("director")
-        return releases.filter(d["person_id"].isNotNull()).select(
+        picked = releases.filter(d["person_id"].isNotNull())
+        if person_id is not None:
+            picked = filter_key(picked, director__person_id=person_id)
+        return picked.select(
             *cols, d["person_id"].alias("person_id"), d["name"].alias("name"), *[d[x].alias(x) for x in extra]
         )
-    people = distinct_people(F.col(KIND_SOURCE[kind]), extra)
-    return releases.select(*cols, F.explode(people).alias("_p")).select(*cols, "_p.*")
+    source = KIND_SOURCE[kind]
+    if person_id is not None:
+        releases = filter_array_member(releases, source, person_id)
+    people = distinct_people(F.col(source), extra)
+    rows = releases.select(*cols, F.explode(people).alias("_p")).select(*cols, "_p.*")
+    return rows if person_id is None else rows.filter(F.col("person_id") == person_id)
 
 
 def person_credits(releases: DataFrame) -> DataFrame:

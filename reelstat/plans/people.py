@@ -50,9 +50,10 @@ def ranking_year(chart: DataFrame, releases: DataFrame, kind: str, year: int | N
 FILM_COLUMNS = ["title", "poster_url", "release_date", "domestic_total", "world_total", "genres"]
 
 
-def filmography(releases: DataFrame, kind: str) -> DataFrame:
-    """Every person's films, newest first (NULL dates last, ties by release_id)."""
-    credits = credit_rows(releases, kind, keep=FILM_COLUMNS)
+def filmography(releases: DataFrame, kind: str, person_id: str | None = None) -> DataFrame:
+    """Every person's films (or one person's), newest first (NULL dates last, ties by
+    release_id)."""
+    credits = credit_rows(releases, kind, keep=FILM_COLUMNS, person_id=person_id)
     ordered = with_position(
         credits,
         [F.desc_nulls_last("release_date"), F.asc("release_id")],
@@ -62,9 +63,9 @@ def filmography(releases: DataFrame, kind: str) -> DataFrame:
     return ordered.select("person_id", "release_id", "film_order", *FILM_COLUMNS)
 
 
-def totals(releases: DataFrame, kind: str) -> DataFrame:
+def totals(releases: DataFrame, kind: str, person_id: str | None = None) -> DataFrame:
     """Career French and worldwide takings and the French share, per person."""
-    credits = credit_rows(releases, kind, keep=["domestic_total", "world_total"])
+    credits = credit_rows(releases, kind, keep=["domestic_total", "world_total"], person_id=person_id)
     sums = credits.groupBy("person_id").agg(
         F.min("name").alias("name"),
         F.coalesce(F.sum("domestic_total"), F.lit(0)).alias("domestic_sum"),
@@ -73,17 +74,20 @@ def totals(releases: DataFrame, kind: str) -> DataFrame:
     return sums.withColumn("french_share", fx.share_percent("domestic_sum", "world_sum"))
 
 
-def genre_mix(releases: DataFrame, kind: str) -> DataFrame:
+def genre_mix(releases: DataFrame, kind: str, person_id: str | None = None) -> DataFrame:
     """Number of a person's distinct films per genre."""
-    credits = credit_rows(releases, kind, keep=["genres"])
+    credits = credit_rows(releases, kind, keep=["genres"], person_id=person_id)
     per_genre = credits.select("person_id", F.explode(F.array_distinct("genres")).alias("genre"))
     return per_genre.groupBy("person_id", "genre").agg(F.count(F.lit(1)).alias("films"))
 
 
-def timeline(chart: DataFrame, releases: DataFrame, kind: str) -> DataFrame:
+def timeline(chart: DataFrame, releases: DataFrame, kind: str, person_id: str | None = None) -> DataFrame:
     """Takings per calendar year over a person's films; runs of any span follow
-    ``yearly_gross``, so a person's rows sum to their films' last-year peaks."""
-    credits = credit_rows(releases, kind)
+    ``yearly_gross``, so a person's rows sum to their films' last-year peaks. With
+    ``person_id``, only that person's releases are read from the chart (semi join)."""
+    credits = credit_rows(releases, kind, person_id=person_id)
+    if person_id is not None:
+        chart = chart.join(credits.select("release_id"), "release_id", "left_semi")
     earned = revenue.yearly_gross(chart).select("release_id", "year", "year_gross")
     return credits.join(earned, "release_id").groupBy("person_id", "year").agg(F.sum("year_gross").alias("year_gross"))
 

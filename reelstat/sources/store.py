@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from reelstat.operators import cleaning
 from reelstat.schemas import CHART, CHART_COLUMNS, RAW_CHART_COLUMNS, RELEASE_COLUMNS
 
-DETAILS_FETCHED_AT = "details_fetched_at"
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -118,11 +117,22 @@ class Store:
         fresh.write.mode("append").parquet(self.quarantine_path)
 
     def append_rows(self, accepted_rows: DataFrame) -> None:
-        """Append typed, valid rows whose key is not stored; one row per new key."""
-        new = cleaning.first_arrival_per_key(accepted_rows)
-        if exists(self.spark, self.chart_path):
-            new = new.join(self.chart().select(*cleaning.CHART_KEY), cleaning.CHART_KEY, "left_anti")
-        new.write.mode("append").partitionBy("year").parquet(self.chart_path)
+        """Append typed, valid rows whose key is not stored; one row per new key.
+
+        Only the stored years that the new rows touch are read for the key check (the
+        chart is partitioned by year, and a year list is bounded by the calendar), so a
+        small batch never scans or shuffles the whole table's keys.
+        """
+        deduped = cleaning.first_arrival_per_key(accepted_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = deduped
+            if exists(self.spark, self.chart_path):
+                years = [r.year for r in deduped.select("year").distinct().collect()]
+                stored = self.chart().filter(F.col("year").isin(years)).select(*cleaning.CHART_KEY)
+                new = deduped.join(stored, cleaning.CHART_KEY, "left_anti")
+            new.write.mode("append").partitionBy("year").parquet(self.chart_path)
+        finally:
+            deduped.unpersist()
 
     # releases
 
@@ -147,14 +157,17 @@ class Store:
         return version
 
 
-def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write every row of each table to ``folder/<name>``, then a manifest of the row
-    counts read back from what was written. Returns the manifest."""
+def export_snapshot(
+    spark: SparkSession, tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Write every row of each table to ``folder/<name>`` (Parquet, or ``json`` for JSON
+    Lines), then a manifest of the row counts read back from what was written. Returns
+    the manifest; it is written last, so a snapshot with a manifest is complete."""
     counts = []
     for name, df in tables.items():
         path = os.path.join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        df.write.mode("errorifexists").format(fmt).save(path)
+        counts.append((name, spark.read.schema(df.schema).format(fmt).load(path).count()))
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, "_manifest"))
     return spark.read.parquet(os.path.join(folder, "_manifest"))
@@ -163,7 +176,7 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: s
 RESTORE_STATE_SCHEMA = T.StructType([T.StructField("last_seen", T.LongType()), T.StructField("restored_at", T.TimestampType())])
 
 
-def restore_snapshot(spark: SparkSession, store: Store, snapshot: str) -> bool:
+def restore_snapshot(spark: SparkSession, store: Store, snapshot: str, fmt: str = "parquet") -> bool:
     """Load a published snapshot into ``store`` when the store is empty or the
     snapshot's chart count exceeds the last count seen. Stored rows are never dropped:
     only keys not yet stored are appended. Returns whether anything was loaded."""
@@ -182,7 +195,7 @@ def restore_snapshot(spark: SparkSession, store: Store, snapshot: str) -> bool:
     empty = not exists(spark, store.chart_path) or store.chart().isEmpty()
     if not empty and last_seen is not None and published_count <= last_seen:
         return False
-    store.append_rows(spark.read.parquet(os.path.join(snapshot, "chart")).select(*CHART_COLUMNS))
+    store.append_rows(spark.read.schema(CHART).format(fmt).load(os.path.join(snapshot, "chart")).select(*CHART_COLUMNS))
     state = spark.createDataFrame([(published_count, datetime.now(timezone.utc))], RESTORE_STATE_SCHEMA)
     state.coalesce(1).write.mode("append").parquet(state_path)
     return True

@@ -117,7 +117,8 @@ class WeeklyTotals:
         """
         weeks = weeks.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            chart = store.chart().join(F.broadcast(weeks.select("year").distinct()), "year", "left_semi")
+            years = [r.year for r in weeks.select("year").distinct().collect()]
+            chart = store.chart().filter(F.col("year").isin(years))
             fresh = (
                 chart.join(weeks, ["year", "week"], "left_semi")
                 .groupBy("year", "week")

@@ -164,3 +164,31 @@ def test_latest_period_of_empty_chart(spark):
     urls = incremental.index_page_urls(empty, 2008).collect()
     assert [r.year for r in urls] == [2007, 2008]
     assert incremental.index_page_urls(empty, 2005).count() == 0
+
+
+@pytest.mark.parametrize("person", ["a1", "a2", "a3", "nobody"])
+def test_one_person_equals_everyone_filtered(chart, releases, person):
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    for kind in (CAST, HEADLINE):
+        assert rows(people.filmography(releases, kind, person)) == rows(
+            people.filmography(releases, kind).filter(f"person_id = '{person}'")
+        )
+        assert rows(people.totals(releases, kind, person)) == rows(
+            people.totals(releases, kind).filter(f"person_id = '{person}'")
+        )
+        assert rows(people.genre_mix(releases, kind, person)) == rows(
+            people.genre_mix(releases, kind).filter(f"person_id = '{person}'")
+        )
+        assert rows(people.timeline(chart, releases, kind, person)) == rows(
+            people.timeline(chart, releases, kind).filter(f"person_id = '{person}'")
+        )
+    assert rows(people.totals(releases, DIRECTOR, "d2")) == rows(people.totals(releases, DIRECTOR).filter("person_id = 'd2'"))
+
+
+def test_one_film_views(chart, releases):
+    history = films.film_history(chart, "A").orderBy("week_order").collect()
+    assert [(r.year, r.week, r.week_order) for r in history] == [(2020, 51, 1), (2020, 52, 2), (2021, 1, 3)]
+    card = films.film_card(chart, releases, "A").collect()
+    assert len(card) == 1 and card[0].distributor == "North" and card[0].french_share == 40
