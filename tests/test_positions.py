@@ -45,3 +45,15 @@ def test_top_k(spark):
     df = spark.createDataFrame([(f"d{i}", i % 4) for i in range(20)], "d string, g int")
     got = [(r.position, r.d) for r in top_k(df, [F.desc("g"), F.asc("d")], 3).orderBy("position").collect()]
     assert got == [(1, "d11"), (2, "d15"), (3, "d19")]
+
+
+def test_positions_without_exchange_reuse(spark):
+    rows = _rows(7, 300)
+    df = spark.createDataFrame(rows, "id string, grp string, v int").repartition(4)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.id: r.position for r in with_position(df, [F.asc_nulls_first("v"), F.asc("id")]).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    order = sorted(rows, key=lambda r: (r[2] is not None, r[2] or 0, r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
