@@ -123,13 +123,15 @@ class Store:
         chart is partitioned by year, and a year list is bounded by the calendar), so a
         small batch never scans or shuffles the whole table's keys.
         """
-        deduped = cleaning.first_arrival_per_key(accepted_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        deduped = cleaning.first_arrival_per_key(accepted_rows)
+        if not exists(self.spark, self.chart_path):
+            deduped.write.mode("append").partitionBy("year").parquet(self.chart_path)
+            return
+        deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new = deduped
-            if exists(self.spark, self.chart_path):
-                years = [r.year for r in deduped.select("year").distinct().collect()]
-                stored = self.chart().filter(F.col("year").isin(years)).select(*cleaning.CHART_KEY)
-                new = deduped.join(stored, cleaning.CHART_KEY, "left_anti")
+            years = [r.year for r in deduped.select("year").distinct().collect()]
+            stored = self.chart().filter(F.col("year").isin(years)).select(*cleaning.CHART_KEY)
+            new = deduped.join(stored, cleaning.CHART_KEY, "left_anti")
             new.write.mode("append").partitionBy("year").parquet(self.chart_path)
         finally:
             deduped.unpersist()
