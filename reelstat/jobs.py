@@ -61,7 +61,7 @@ def film_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = f
 def film_ranking_year_previous_year_baseline(
     spark: SparkSession, tables_dir: str, year: int = films.DEFAULT_YEAR
 ) -> DataFrame:
-    """The original site's yearly ranking: only year - 1 is subtracted, after 2008."""
+    """Yearly ranking by the previous-year formula: only year - 1 is subtracted, after 2008."""
     t = Tables(spark, tables_dir)
     return films.film_ranking_year_previous_year_baseline(t.chart, t.releases, year)
 

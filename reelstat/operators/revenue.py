@@ -35,9 +35,9 @@ def yearly_gross(chart: DataFrame) -> DataFrame:
 
 
 def previous_year_gross(chart: DataFrame, year: int) -> DataFrame:
-    """Takings in ``year`` as the original site computed them: subtract the peak of
-    exactly ``year - 1``, and only for years after 2008 (so 2008 keeps 2007 takings
-    and a gap year subtracts nothing)."""
+    """Takings in ``year`` by the previous-year formula: subtract the peak of exactly
+    ``year - 1``, and only for years after 2008 (so 2008 keeps 2007 takings and a gap
+    year subtracts nothing). Kept for comparison with figures computed that way."""
     peaks = peak_per_release_year(chart.filter(F.col("year").between(year - 1, year)))
     current = peaks.filter(F.col("year") == year)
     if year <= FIRST_CHART_YEAR + 1:
