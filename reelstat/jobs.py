@@ -436,3 +436,23 @@ def approx_distinct_actors_by_year(spark: SparkSession, tables_dir: str) -> Data
 def approx_gross_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of yearly takings per year."""
     return approx.approx_gross_quantiles_by_year(Tables(spark, tables_dir).chart)
+
+
+def refresh_stream_from_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The refresh as a Structured Streaming job over fetched pages: a store built from
+    the raw tables, then every page micro-batch kept, its weekend pages ingested and stale
+    releases enriched from the stored pages. Returns rows per table before and after."""
+    t = Tables(spark, tables_dir)
+    base = root or new_work_dir(spark, "refresh-stream")
+    store = stores.Store(spark, base)
+    if not streams.store_has_chart(spark, store):
+        store.ingest_raw(t.raw_chart())
+        streams.upsert_details(store, t.raw_details())
+    before = (store.chart().count(), store.releases().count())
+    page_store = refresh.PageStore(spark, base + "/pages")
+    refresh.pages_stream_refresh(spark, tables_dir, store, page_store, base + "/_checkpoint_pages")
+    after = (store.chart().count(), store.releases().count())
+    return spark.createDataFrame(
+        [("chart", before[0], after[0]), ("releases", before[1], after[1])],
+        "table_name string, rows_before bigint, rows_after bigint",
+    )
