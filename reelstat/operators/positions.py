@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.session import checkpoint_root
+from reelstat.session import checkpointed
 
 _PART, _ROW, _FIRST, _COUNT, _OFFSET, _GLOBAL, _START = (
     "_pos_part", "_pos_row", "_pos_first", "_pos_count", "_pos_offset", "_pos_global", "_pos_start",
@@ -28,12 +28,9 @@ _PART, _ROW, _FIRST, _COUNT, _OFFSET, _GLOBAL, _START = (
 def _global_numbering(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_ROW, F.monotonically_increasing_id())
-    # Both branches below read the same range exchange (Spark reuses it), so they see the
-    # same rows in the same partitions. Where exchange reuse is switched off, the tagged
-    # rows are checkpointed to the shared checkpoint folder instead.
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        checkpoint_root(df.sparkSession)
-        tagged = tagged.checkpoint(eager=True)
+    # Both branches below must see the same rows in the same partitions. Two branches of one
+    # plan may each get their own range bounds, so the numbered rows are written once.
+    tagged = checkpointed(tagged)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT), F.min(_ROW).alias(_FIRST))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, _FIRST, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))

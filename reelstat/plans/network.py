@@ -7,8 +7,8 @@ rows as it has credits, not the square of that.
 * Degrees: each release's cast becomes one HLL sketch; a person's co-stars are the union
   of their films' sketches, minus themself. The sketches run at the largest precision,
   where small and medium sets are held as exact coupon lists.
-* Components: minimum-label propagation, alternating release and person steps until no
-  label falls; each round is checkpointed so lineage stays short.
+* Components: people and films are nodes of one graph, resolved by the alternating-star
+  operator, whose rounds grow with the logarithm of the longest path.
 * Degrees of separation: breadth-first search from one person, one release step and one
   person step per level, visiting each release and person once.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.credits import CAST, person_credits
-from reelstat.session import checkpoint_root
+from reelstat.operators.components import connected_components
+from reelstat.session import checkpointed
 
 SKETCH_LG_K = 21
 DEFAULT_SOURCE = "nm0000101"
@@ -45,50 +46,43 @@ def costar_degrees(releases: DataFrame) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
-def costar_components(releases: DataFrame, max_rounds: int = 100) -> DataFrame:
+def costar_components(releases: DataFrame) -> DataFrame:
     """Per person: the least person_id of their connected component and its size."""
-    checkpoint_root(releases.sparkSession)
-    edges = _checkpointed(cast_edges(releases))
-    labels = _checkpointed(edges.select("person_id").distinct().withColumn("label", F.col("person_id")))
-    for _ in range(max_rounds):
-        film_labels = edges.join(labels, "person_id").groupBy("release_id").agg(F.min("label").alias("film_label"))
-        offered = edges.join(film_labels, "release_id").groupBy("person_id").agg(F.min("film_label").alias("offer"))
-        updated = labels.join(offered, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_fell")
-        )
-        updated = _checkpointed(updated)
-        changed = updated.filter(F.col("_fell")).limit(1).count()
-        labels = updated.drop("_fell")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("component_id"), "component_size")
+    edges = cast_edges(releases)
+    # One leading character tells people from films and sorts every person first.
+    person = F.concat(F.lit("0"), "person_id")
+    film = F.concat(F.lit("1"), "release_id")
+    groups = connected_components(edges.select(person.alias("a"), film.alias("b")))
+    people = edges.select("person_id").distinct()
+    labelled = people.join(
+        groups.select(F.substring("node", 2, 2**31 - 1).alias("person_id"), F.substring("component", 2, 2**31 - 1).alias("label"))
+        .where(F.col("node").startswith("0")),
+        "person_id",
+        "left",
+    ).select("person_id", F.coalesce("label", "person_id").alias("component_id"))
+    labelled = checkpointed(labelled)
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component_id").select("person_id", "component_id", "component_size")
 
 
-def degrees_of_separation(releases: DataFrame, source: str = DEFAULT_SOURCE, max_levels: int = 1000) -> DataFrame:
+def degrees_of_separation(releases: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Least number of shared-film steps from ``source`` to every reachable person."""
     spark = releases.sparkSession
-    checkpoint_root(spark)
-    edges = _checkpointed(cast_edges(releases))
+    edges = checkpointed(cast_edges(releases))
     frontier = edges.filter(F.col("person_id") == source).select("person_id").distinct()
-    visited = _checkpointed(frontier.withColumn("distance", F.lit(0)))
+    visited = checkpointed(frontier.withColumn("distance", F.lit(0)))
     seen_films = spark.createDataFrame([], "release_id string")
     level = 0
-    while level < max_levels:
+    while True:
         frontier_films = edges.join(frontier, "person_id", "left_semi").select("release_id").distinct()
-        new_films = _checkpointed(frontier_films.join(seen_films, "release_id", "left_anti"))
+        new_films = checkpointed(frontier_films.join(seen_films, "release_id", "left_anti"))
         if new_films.isEmpty():
             break
-        seen_films = _checkpointed(seen_films.unionByName(new_films))
+        seen_films = checkpointed(seen_films.unionByName(new_films))
         level += 1
         reached = edges.join(new_films, "release_id", "left_semi").select("person_id").distinct()
-        frontier = _checkpointed(reached.join(visited, "person_id", "left_anti"))
+        frontier = checkpointed(reached.join(visited, "person_id", "left_anti"))
         if frontier.isEmpty():
             break
-        visited = _checkpointed(visited.unionByName(frontier.withColumn("distance", F.lit(level))))
+        visited = checkpointed(visited.unionByName(frontier.withColumn("distance", F.lit(level))))
     return visited.select("person_id", F.col("distance").cast("int").alias("distance"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI arithmetic, adaptive execution
 # (runtime broadcast conversion, partition coalescing and skew-join splitting).
@@ -52,6 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, so later reads see
+    the same rows in the same partitions and survive lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's written tables."""
     root = checkpoint_root(spark)

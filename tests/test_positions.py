@@ -57,3 +57,20 @@ def test_positions_without_exchange_reuse(spark):
         spark.conf.set("spark.sql.exchange.reuse", "true")
     order = sorted(rows, key=lambda r: (r[2] is not None, r[2] or 0, r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_every_row_is_numbered_once_over_many_partitions(spark, coalesce):
+    """Columns outside the sort key must not change which partition a row is counted in."""
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        n = 120_000
+        df = spark.range(n).select(F.hash("id").alias("v"), "id", F.repeat(F.lit("x"), 60).alias("other"))
+        rows = with_position(df, [F.desc("v"), F.asc("id")]).select("position", "v", "id", "other").toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    rows = rows.sort_values("position")
+    assert rows.position.tolist() == list(range(1, n + 1))
+    assert rows.id.nunique() == n
+    assert rows.v.is_monotonic_decreasing
