@@ -3,11 +3,13 @@
 1. Every text becomes its set of distinct 5-word shingles (as 64-bit hashes), of which three
    things are kept: the least ``ANCHORS`` hashes, a parity bitmap about as wide as the set is
    large, and a fingerprint. Texts with equal sets are one class from here on.
-2. Classes that share an anchor and a size band meet in a tile. Two sets with a similarity of t
-   share none of their least m hashes with a probability of (1 - t) ** m, below 1e-14 for the
-   defaults, because hashes order the shingles at random. Size bands are as wide as the
-   similarity allows, so partners lie in one band or the next. Large tiles are cut into
-   blocks, and every pair of blocks is its own tile.
+2. Classes that share an anchor and a size band meet in a tile. Hashes order the shingles at
+   random, so two similar sets have many anchors in common: fewer than ``spare + 1`` with a
+   probability below 1e-10 (:func:`spare_anchors`). Each class can therefore leave out its
+   ``spare`` most frequent anchors, and the rarest common anchor still joins every pair;
+   passages that many documents share no longer bring them together. Size bands are as wide
+   as the similarity allows, so partners lie in one band or the next. Large tiles are cut
+   into blocks, and every pair of blocks is its own tile.
 3. In a tile, the differing bits of two bitmaps bound the sets' overlap from above. Each class
    names its most similar possible partner; those pairs are checked by intersecting the sorted
    sets and joined into groups.
@@ -32,7 +34,8 @@ from reelstat.session import checkpointed
 
 WORDS = 5
 SIMILARITY = 80  # percent
-ANCHORS = 20
+ANCHORS = 32
+MISS = 1e-10
 BLOCK_ROWS = 512
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -53,13 +56,26 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> Iterator[np.nda
             first += n
 
 
+def spare_anchors(anchors: int, similarity: int, miss: float = MISS) -> int:
+    """The largest n such that two similar sets share n anchors or fewer with probability < ``miss``.
+
+    Each of the least hashes of the union is in both sets with at least that probability.
+    """
+    t, total = similarity / 100, 0.0
+    for n in range(anchors):
+        total += math.comb(anchors, n) * t**n * (1 - t) ** (anchors - n)
+        if total >= miss:
+            return max(0, n - 1)
+    return anchors - 1
+
+
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Parity of the shingles in each of w bins; w is the power of two from the set's size on.
+    """Parity of the shingles in each of w bins; w is the largest power of two up to the set's size.
 
     The bitmaps of two sets differ in at most as many bits as the sets do in elements. Folding
     a bitmap in half by exclusive or gives the bitmap of half the width.
     """
-    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    width = max(64, 1 << (len(shingles).bit_length() - 1))
     bins = np.bincount((mixed(shingles) & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((bins & 1).astype(np.uint8)).tobytes()
 
@@ -84,16 +100,19 @@ def _signatures(words: int, anchors: int):
     return run
 
 
-def _tiles(classes: DataFrame, similarity: int, block_rows: int) -> DataFrame:
+def _tiles(classes: DataFrame, similarity: int, anchors: int, block_rows: int) -> DataFrame:
     """Rows ``(tile, width, own, part, parts, node, n_shingles)``: which classes meet where."""
-    anchors = checkpointed(classes.select("node", "n_shingles", F.explode("anchors").alias("anchor")))
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
+    every = classes.select("node", "n_shingles", F.explode("anchors").alias("anchor"))
+    counts = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A class has at most ``anchors`` rows here, so gathering them is bounded.
+    shared = every.join(counts, "anchor").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "anchor")), asc=False).alias("found"))
+    spare = F.floor(F.least("n_shingles", F.lit(anchors)) * spare_anchors(anchors, similarity) / anchors).cast("int")
+    rare = shared.select("node", "n_shingles", F.explode(F.slice("found", spare + 1, anchors)).alias("_a")).select("node", "n_shingles", "_a.anchor")
     # Slightly wider than 1 / similarity, so that rounding never parts two partners.
     step = math.log(100 / similarity) * 1.001
     band = F.floor(F.log("n_shingles") / step).cast("int")
     met = (
-        anchors.join(shared, "anchor")
-        .withColumn("_band", band)
+        rare.withColumn("_band", band)
         .select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("own"))
         .select("anchor", "node", "n_shingles", "own", F.when(F.col("own"), F.col("_band")).otherwise(F.col("_band") - 1).alias("band"))
     )
@@ -219,7 +238,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
     prints = ["n_shingles", "print_a", "print_b"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = checkpointed(usable.groupBy(*prints).agg(F.min(F.struct("doc_id", "anchors", "bits")).alias("_c")).select(*prints, "_c.*").withColumnRenamed("doc_id", "node"))
-    tiles = checkpointed(_tiles(classes, similarity, block_rows))
+    tiles = checkpointed(_tiles(classes, similarity, anchors, block_rows))
 
     def possible(groups: DataFrame, best_only: bool) -> DataFrame:
         bits = classes.select("node", "bits").join(groups, "node", "left").select("node", "bits", F.coalesce("component", "node").alias("group"))
