@@ -100,41 +100,56 @@ def _signatures(words: int, anchors: int):
     return run
 
 
-def _tiles(classes: DataFrame, similarity: int, anchors: int, block_rows: int) -> DataFrame:
-    """Rows ``(tile, width, own, part, parts, node, n_shingles)``: which classes meet where."""
+def _meetings(classes: DataFrame, similarity: int, anchors: int) -> DataFrame:
+    """Rows ``(anchor, band, own, node, n_shingles)``: classes that may have a partner there.
+
+    A class enters its own size band and, as a guest (``own`` is false), the band below.
+    """
     every = classes.select("node", "n_shingles", F.explode("anchors").alias("anchor"))
     counts = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # A class has at most ``anchors`` rows here, so gathering them is bounded.
     shared = every.join(counts, "anchor").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "anchor")), asc=False).alias("found"))
     spare = F.floor(F.least("n_shingles", F.lit(anchors)) * spare_anchors(anchors, similarity) / anchors).cast("int")
-    rare = shared.select("node", "n_shingles", F.explode(F.slice("found", spare + 1, anchors)).alias("_a")).select("node", "n_shingles", "_a.anchor")
-    # Slightly wider than 1 / similarity, so that rounding never parts two partners.
-    step = math.log(100 / similarity) * 1.001
-    band = F.floor(F.log("n_shingles") / step).cast("int")
-    met = (
-        rare.withColumn("_band", band)
+    band = F.floor(F.log("n_shingles") / _band_step(similarity)).cast("int")
+    return (
+        shared.select("node", "n_shingles", F.explode(F.slice("found", spare + 1, anchors)).alias("_a"), band.alias("_band"))
         .select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("own"))
-        .select("anchor", "node", "n_shingles", "own", F.when(F.col("own"), F.col("_band")).otherwise(F.col("_band") - 1).alias("band"))
+        .select("_a.anchor", F.when(F.col("own"), F.col("_band")).otherwise(F.col("_band") - 1).alias("band"), "own", "node", "n_shingles")
     )
-    met = checkpointed(met)
-    # Anchors with the same members meet once.
-    members = met.groupBy("anchor", "band").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "own")).alias("h"), F.min("node").alias("a"), F.max("node").alias("b"), F.max("own").alias("any_own")
+
+
+def _band_step(similarity: int) -> float:
+    # Slightly wider than 1 / similarity, so that rounding never parts two partners.
+    return math.log(100 / similarity) * 1.001
+
+
+def _tiles(meetings: DataFrame, similarity: int, block_rows: int, visits: bool) -> DataFrame:
+    """Deal the classes that meet out to tiles of about ``block_rows``.
+
+    ``meetings`` also names each class's ``group``; classes of one group need no comparison. A
+    meeting of more classes than a block holds has several tiles, and each class a home in one
+    of them. With ``visits``, classes outside the meeting's largest group also visit the other
+    tiles, so every pair of two groups meets where one of them is at home.
+    """
+    parts = meetings.groupBy("anchor", "band", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "own")).alias("h"), F.min("node").alias("a"), F.max("node").alias("b"), F.max("own").alias("own")
     )
-    chosen = members.where("n > 1 and any_own").groupBy("band", "n", "h", "a", "b").agg(F.min("anchor").alias("anchor")).select("anchor", "band", "n")
+    whole = parts.groupBy("anchor", "band").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "group"))["group"].alias("main"),
+        F.bit_xor("h").alias("h"), F.min("a").alias("a"), F.max("b").alias("b"), F.max("own").alias("own"),
+    ).where("groups > 1 and own")
+    # Anchors with the same members meet once.
+    chosen = whole.groupBy("band", "n", "h", "a", "b").agg(F.min(F.struct("anchor", "main")).alias("_c")).select("band", "n", "_c.*")
     k = F.ceil(F.col("n") / block_rows).cast("int")
-    placed = met.join(chosen, ["anchor", "band"]).withColumn("_k", k).withColumn("part", F.pmod(F.xxhash64("node"), "_k").cast("int"))
-    spread = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
-    low = F.exp(F.col("band") * step)
-    width = F.greatest(F.lit(64), F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(low, F.lit(1.0))))).cast("int"))
-    return spread.select(
-        F.xxhash64("anchor", "band", F.least("part", "_other"), F.greatest("part", "_other")).alias("tile"),
-        width.alias("width"),
-        "own",
-        "part",
-        (F.col("part") != F.col("_other")).alias("crossed"),
-        "node",
-        "n_shingles",
+    placed = meetings.join(chosen, ["anchor", "band"]).withColumn("_k", k).withColumn("_home", F.pmod(F.xxhash64("node", "anchor"), "_k").cast("int"))
+    if visits:
+        tile = F.explode(F.when(F.col("group") == F.col("main"), F.array("_home")).otherwise(F.sequence(F.lit(0), F.col("_k") - 1)))
+    else:
+        tile = F.col("_home")
+    low = F.greatest(F.exp(F.col("band") * _band_step(similarity)), F.lit(1.0))
+    width = F.greatest(F.lit(64), F.pow(F.lit(2.0), F.floor(F.log2(low))).cast("int"))
+    return placed.withColumn("_tile", tile).select(
+        F.xxhash64("anchor", "band", "_tile").alias("tile"), width.alias("width"), "own", (F.col("_tile") == F.col("_home")).alias("home"), "node", "n_shingles", "group"
     )
 
 
@@ -165,8 +180,8 @@ def _pairs_in(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _possible(table: pa.Table, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows whose bitmaps allow the similarity, with the largest overlap share they allow."""
-    tile, width, own, part, crossed, size, group = (
-        table.column(c).to_numpy() for c in ("tile", "width", "own", "part", "crossed", "n_shingles", "group")
+    tile, width, own, home, size, group = (
+        table.column(c).to_numpy() for c in ("tile", "width", "own", "home", "n_shingles", "group")
     )
     for w in np.unique(width):
         rows = np.flatnonzero(width == w)
@@ -176,7 +191,7 @@ def _possible(table: pa.Table, similarity: int) -> Iterator[tuple[np.ndarray, np
         bits = _folded([x.as_py() for x in table.column("bits").take(pa.array(rows))], int(w))
         for left, right in _pairs_in(first):
             a, b = rows[left], rows[right]
-            ok = (own[a] | own[b]) & (~crossed[a] | (part[a] != part[b])) & (group[a] != group[b])
+            ok = (own[a] | own[b]) & (home[a] | home[b]) & (group[a] != group[b])
             left, right, a, b = left[ok], right[ok], a[ok], b[ok]
             differ = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1, dtype=np.int64)
             both = size[a] + size[b]
@@ -195,9 +210,9 @@ def _candidates(similarity: int, best_only: bool):
                 row, partner, share = np.r_[a, b], np.r_[b, a], np.r_[share, share]
                 order = np.lexsort((node[partner], -share, row))
                 order = order[np.r_[True, row[order][1:] != row[order][:-1]]]
-                a, b = row[order], partner[order]
-            x, y = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()), pa.array(y, pa.int64())], ["a", "b"])
+                a, b, share = row[order], partner[order], share[order]
+            a, b = node[a], node[b]
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(share, pa.float64())], ["a", "b", "share"])
 
     return run
 
@@ -238,15 +253,17 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
     prints = ["n_shingles", "print_a", "print_b"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = checkpointed(usable.groupBy(*prints).agg(F.min(F.struct("doc_id", "anchors", "bits")).alias("_c")).select(*prints, "_c.*").withColumnRenamed("doc_id", "node"))
-    tiles = checkpointed(_tiles(classes, similarity, anchors, block_rows))
+    meetings = checkpointed(_meetings(classes, similarity, anchors))
 
-    def possible(groups: DataFrame, best_only: bool) -> DataFrame:
-        bits = classes.select("node", "bits").join(groups, "node", "left").select("node", "bits", F.coalesce("component", "node").alias("group"))
-        rows = gathered(tiles.join(bits, "node"), "tile")
-        return rows.mapInArrow(_candidates(similarity, best_only), "a bigint, b bigint").distinct()
+    def possible(labelled: DataFrame, best_only: bool) -> DataFrame:
+        tiles = _tiles(labelled, similarity, block_rows, visits=not best_only)
+        rows = gathered(tiles.join(classes.select("node", "bits"), "node"), "tile")
+        found = rows.mapInArrow(_candidates(similarity, best_only), "a bigint, b bigint, share double")
+        if best_only:
+            found = found.groupBy("a").agg(F.max(F.struct("share", "b"))["b"].alias("b"))
+        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    nothing = classes.select("node", F.col("node").alias("component")).limit(0)
-    nodes = tiles.select("node").distinct()
+    nodes = meetings.select("node").distinct()
     sets = checkpointed(texts.withColumnRenamed("doc_id", "node").join(nodes, "node").dropDuplicates(["node"]).mapInArrow(_sets(words), "node bigint, shingles binary"))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -254,9 +271,10 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
         return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_verified(similarity), "a bigint, b bigint"))
 
-    nearest = links(possible(nothing, best_only=True))
+    nearest = links(possible(meetings.withColumn("group", F.col("node")), best_only=True))
     groups = connected_components(nearest)
-    others = links(possible(groups, best_only=False))
+    labelled = meetings.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    others = links(possible(labelled, best_only=False))
     # Documents with equal sets meet in their class, and so do rows that repeat a doc_id.
     equal = usable.join(classes.select(*prints, "node"), prints).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(nearest.unionByName(others).unionByName(equal))
