@@ -11,9 +11,10 @@
    as the similarity allows, so partners lie in one band or the next. Large tiles are cut
    into blocks, and every pair of blocks is its own tile.
 3. In a tile, the differing bits of two bitmaps bound the sets' overlap from above. Each class
-   names its most similar possible partner; those pairs are checked by intersecting the sorted
-   sets and joined into groups.
-4. Pairs that the bound allows and that are still in different groups are then checked too.
+   names two possible partners, the most similar and the best connected one; those pairs are
+   checked by intersecting the sorted sets and joined into groups. This is done ``SWEEPS``
+   times, each time with partners outside the class's group.
+4. All pairs that the bound allows and that are still in different groups are then checked too.
    Within a group of copies no further pair is made, so work follows the rows, not their square.
 """
 
@@ -37,6 +38,7 @@ SIMILARITY = 80  # percent
 ANCHORS = 32
 MISS = 1e-10
 BLOCK_ROWS = 512
+SWEEPS = 2
 _PAIRS_AT_ONCE = 1 << 18
 
 
@@ -69,13 +71,20 @@ def spare_anchors(anchors: int, similarity: int, miss: float = MISS) -> int:
     return anchors - 1
 
 
+def _width(size: int) -> int:
+    """Bits of a bitmap: a power of two of about the set's size, four times that for small sets,
+    where the bound would otherwise be loose and the bits cost little."""
+    power = 1 << (size.bit_length() - 1)
+    return max(64, power, min(4 * power, 1024))
+
+
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Parity of the shingles in each of w bins; w is the largest power of two up to the set's size.
+    """Parity of the shingles in each of :func:`_width` bins.
 
     The bitmaps of two sets differ in at most as many bits as the sets do in elements. Folding
     a bitmap in half by exclusive or gives the bitmap of half the width.
     """
-    width = max(64, 1 << (len(shingles).bit_length() - 1))
+    width = _width(len(shingles))
     bins = np.bincount((mixed(shingles) & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((bins & 1).astype(np.uint8)).tobytes()
 
@@ -146,8 +155,9 @@ def _tiles(meetings: DataFrame, similarity: int, block_rows: int, visits: bool)
         tile = F.explode(F.when(F.col("group") == F.col("main"), F.array("_home")).otherwise(F.sequence(F.lit(0), F.col("_k") - 1)))
     else:
         tile = F.col("_home")
-    low = F.greatest(F.exp(F.col("band") * _band_step(similarity)), F.lit(1.0))
-    width = F.greatest(F.lit(64), F.pow(F.lit(2.0), F.floor(F.log2(low))).cast("int"))
+    # The width of the band's smallest sets, to which all others can be folded.
+    power = F.pow(F.lit(2.0), F.floor(F.greatest(F.col("band") * _band_step(similarity) / math.log(2), F.lit(0.0)))).cast("int")
+    width = F.greatest(F.lit(64), power, F.least(4 * power, F.lit(1024)))
     return placed.withColumn("_tile", tile).select(
         F.xxhash64("anchor", "band", "_tile").alias("tile"), width.alias("width"), "own", (F.col("_tile") == F.col("_home")).alias("home"), "node", "n_shingles", "group"
     )
@@ -206,13 +216,16 @@ def _candidates(similarity: int, best_only: bool):
             node = table.column("node").to_numpy()
             found = list(_possible(table, similarity))
             a, b, share = (np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(3))
+            degree = np.bincount(np.r_[a, b], minlength=len(node))
             if best_only and len(a):
-                row, partner, share = np.r_[a, b], np.r_[b, a], np.r_[share, share]
-                order = np.lexsort((node[partner], -share, row))
-                order = order[np.r_[True, row[order][1:] != row[order][:-1]]]
-                a, b, share = row[order], partner[order], share[order]
-            a, b = node[a], node[b]
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(share, pa.float64())], ["a", "b", "share"])
+                row, partner, both = np.r_[a, b], np.r_[b, a], np.r_[share, share]
+                picks = []
+                for order in (np.lexsort((node[partner], -both, row)), np.lexsort((node[partner], -both, -degree[partner], row))):
+                    picks.append(order[np.r_[True, row[order][1:] != row[order][:-1]]])
+                pick = np.unique(np.concatenate(picks))
+                a, b, share = row[pick], partner[pick], both[pick]
+            columns = (node[a], node[b], share.astype(float), degree[b])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "share", "degree"])
 
     return run
 
@@ -258,9 +271,10 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
     def possible(labelled: DataFrame, best_only: bool) -> DataFrame:
         tiles = _tiles(labelled, similarity, block_rows, visits=not best_only)
         rows = gathered(tiles.join(classes.select("node", "bits"), "node"), "tile")
-        found = rows.mapInArrow(_candidates(similarity, best_only), "a bigint, b bigint, share double")
+        found = rows.mapInArrow(_candidates(similarity, best_only), "a bigint, b bigint, share double, degree bigint")
         if best_only:
-            found = found.groupBy("a").agg(F.max(F.struct("share", "b"))["b"].alias("b"))
+            nearest, hub = F.max(F.struct("share", "b"))["b"], F.max(F.struct("degree", "share", "b"))["b"]
+            found = found.groupBy("a").agg(F.array(nearest, hub).alias("_b")).select("a", F.explode("_b").alias("b"))
         return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     nodes = meetings.select("node").distinct()
@@ -271,11 +285,14 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
         return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_verified(similarity), "a bigint, b bigint"))
 
-    nearest = links(possible(meetings.withColumn("group", F.col("node")), best_only=True))
-    groups = connected_components(nearest)
-    labelled = meetings.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    others = links(possible(labelled, best_only=False))
+    linked, labelled = None, meetings.withColumn("group", F.col("node"))
+    for sweep in range(SWEEPS + 1):
+        found = links(possible(labelled, best_only=sweep < SWEEPS))
+        linked = found if linked is None else linked.unionByName(found)
+        if sweep < SWEEPS:
+            groups = connected_components(linked)
+            labelled = meetings.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     # Documents with equal sets meet in their class, and so do rows that repeat a doc_id.
     equal = usable.join(classes.select(*prints, "node"), prints).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(nearest.unionByName(others).unionByName(equal))
+    groups = connected_components(linked.unionByName(equal))
     return signed.join(groups, signed["doc_id"] == groups["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
