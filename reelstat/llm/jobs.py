@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelstat.llm import jaccard_join, mixing, pieces, secrets, substring_dedup
+from reelstat.llm.pieces import PieceVocabulary
 
-from reelstat.llm import jaccard_join, mixing
+DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +26,30 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their word shingles."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives its text back.
+
+    ``model_file`` defaults to the 32,000-piece model in the folder named by TOKENIZER_DIR.
+    """
+    vocabulary = PieceVocabulary.read(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    tokens = pieces.encoded(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    return pieces.decoded(tokens, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier in the corpus."""
+    rest = substring_dedup.without_repeats(_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold passwords, access keys and long hexadecimal strings."""
+    found = secrets.scan_documents(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
