@@ -39,6 +39,7 @@ ANCHORS = 32
 MISS = 1e-10
 BLOCK_ROWS = 512
 SWEEPS = 2
+ROWS_PER_PART = 4_000
 _PAIRS_AT_ONCE = 1 << 18
 
 
@@ -263,10 +264,13 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = checkpointed(texts.mapInArrow(_signatures(words, anchors), _SIGNATURE))
+    # Small inputs are kept in few parts, however finely the cluster would shuffle them.
+    parts = 1 + signed.count() // ROWS_PER_PART
+    signed = signed.coalesce(parts)
     prints = ["n_shingles", "print_a", "print_b"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = checkpointed(usable.groupBy(*prints).agg(F.min(F.struct("doc_id", "anchors", "bits")).alias("_c")).select(*prints, "_c.*").withColumnRenamed("doc_id", "node"))
-    meetings = checkpointed(_meetings(classes, similarity, anchors))
+    classes = checkpointed(usable.groupBy(*prints).agg(F.min(F.struct("doc_id", "anchors", "bits")).alias("_c")).select(*prints, "_c.*").withColumnRenamed("doc_id", "node").coalesce(parts))
+    meetings = checkpointed(_meetings(classes, similarity, anchors).coalesce(parts))
 
     def possible(labelled: DataFrame, best_only: bool) -> DataFrame:
         tiles = _tiles(labelled, similarity, block_rows, visits=not best_only)
@@ -278,12 +282,12 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: int =
         return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     nodes = meetings.select("node").distinct()
-    sets = checkpointed(texts.withColumnRenamed("doc_id", "node").join(nodes, "node").dropDuplicates(["node"]).mapInArrow(_sets(words), "node bigint, shingles binary"))
+    sets = checkpointed(texts.withColumnRenamed("doc_id", "node").join(nodes, "node").dropDuplicates(["node"]).mapInArrow(_sets(words), "node bigint, shingles binary").coalesce(parts))
 
     def links(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-        return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_verified(similarity), "a bigint, b bigint"))
+        return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_verified(similarity), "a bigint, b bigint").coalesce(parts))
 
     linked, labelled = None, meetings.withColumn("group", F.col("node"))
     for sweep in range(SWEEPS + 1):

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import jaccard_join, mixing, pieces, secrets, substring_dedup
+from reelstat.llm import jaccard_join, language_id, metric_search, mixing, pieces, projection_forest, secrets, substring_dedup, warc
 from reelstat.llm.pieces import PieceVocabulary
+from reelstat.session import new_work_dir
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -53,3 +54,30 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold passwords, access keys and long hexadecimal strings."""
     found = secrets.scan_documents(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label that point in almost the same direction."""
+    return projection_forest.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to web archives and list what the archives hold.
+
+    ``folder`` defaults to a new one in the session's shared checkpoint folder.
+    """
+    folder = folder or new_work_dir(spark, "archives")
+    warc.write_pages(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_pages(spark, folder)
+
+
+def most_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches, among all vectors, of every hundredth one."""
+    return metric_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model trained on four fifths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    found = language_id.identified(documents.select("doc_id", "text"), language_id.fit(documents))
+    return found.select("doc_id", language_id.is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
