@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from reelstat.session import checkpointed
 
+EDGES_PER_PART = 100_000
+
 
 def _large_star(stars: DataFrame) -> DataFrame:
     """Link each larger neighbour of a node to the least node seen from it."""
@@ -37,6 +39,12 @@ def _fingerprint(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
 
+def _packed(stars: DataFrame, edges: int) -> DataFrame:
+    """Write a half-step's result in as many parts as its edges need, so that small graphs on
+    large clusters don't pay for thousands of empty shuffle files in each round."""
+    return checkpointed(stars.coalesce(1 + edges // EDGES_PER_PART))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for edges ``(a, b)``: component is the least node reachable.
 
@@ -47,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = checkpointed(stars)
     before = _fingerprint(stars)
     while before[0]:
-        stars = checkpointed(_small_star(checkpointed(_large_star(stars))))
+        edges_left = before[0]
+        stars = _packed(_small_star(_packed(_large_star(stars.coalesce(1 + edges_left // EDGES_PER_PART)), edges_left)), edges_left)
         after = _fingerprint(stars)
         if after == before:
             break
