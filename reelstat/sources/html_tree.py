@@ -25,12 +25,20 @@ class Node:
     def classes(self) -> set[str]:
         return set((self.attrs.get("class") or "").split())
 
+    def _items(self):
+        """Descendant elements and text nodes in document order, walked without recursion."""
+        stack = self.children[::-1]
+        while stack:
+            item = stack.pop()
+            yield item
+            if isinstance(item, Node):
+                stack.extend(reversed(item.children))
+
     def elements(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield child
-                yield from child.elements()
+        for item in self._items():
+            if isinstance(item, Node):
+                yield item
 
     def find_all(self, tag: str | None = None, cls: str | None = None, **attrs: str):
         for el in self.elements():
@@ -47,13 +55,7 @@ class Node:
 
     def text_nodes(self) -> list[str]:
         """Text nodes under this element, in document order."""
-        out: list[str] = []
-        for child in self.children:
-            if isinstance(child, Node):
-                out.extend(child.text_nodes())
-            else:
-                out.append(child)
-        return out
+        return [item for item in self._items() if isinstance(item, str)]
 
     def text(self) -> str:
         return "".join(self.text_nodes())
@@ -71,13 +73,33 @@ class Node:
             node = node.parent
 
 
+# An opening tag ends an unclosed element of these, looking up no further than the tags after them.
+_ENDS = {
+    "p": ({"p"}, {"td", "th", "li", "div", "table"}),
+    "li": ({"li"}, {"ul", "ol"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.current = self.root
 
+    def _end_unclosed(self, tag):
+        ended, borders = _ENDS.get(tag, ((), ()))
+        node = self.current if ended else None
+        while node is not None and node.tag not in borders:
+            if node.tag in ended:
+                self.current = node.parent
+                return
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self._end_unclosed(tag)
         node = Node(tag, dict(attrs), self.current)
         self.current.children.append(node)
         if tag not in VOID_TAGS:

@@ -15,9 +15,11 @@ Plain Parquet has no in-place update, so:
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("written_at", T.TimestampType()),
+        T.StructField("folder", T.StringType()),
     ]
 )
 
@@ -40,13 +43,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        # Any other failure, say of the storage, must not pass for an empty store.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def raw_fingerprint() -> F.Column:
-    """Identity of a raw chart row (every raw column and the fetch time)."""
-    return F.xxhash64(*[F.col(c) for c in RAW_CHART_COLUMNS], F.col("fetched_at"))
+    """Identity of a raw chart row: a digest of every raw column and the fetch time, in which a
+    missing value differs from any other value."""
+    row = F.struct(*[F.col(c) for c in RAW_CHART_COLUMNS if c != "fetched_at"], "fetched_at")
+    return F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
 
 
 class Manifest:
@@ -59,7 +67,7 @@ class Manifest:
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path)
 
     def latest(self, table_name: str) -> tuple[int, int] | None:
         """``(version, row_count)`` of the newest committed version (one row)."""
@@ -71,9 +79,22 @@ class Manifest:
         )
         return None if row is None or row.v is None else (row.v.version, row.v.row_count)
 
-    def commit(self, table_name: str, version: int, row_count: int) -> None:
+    def folder(self, table_name: str) -> str | None:
+        """Name of the folder that holds the newest committed version."""
+        newest = F.max(F.struct("version", F.coalesce("folder", F.concat(F.lit("version="), F.col("version").cast("string")))))
+        row = self.read().filter(F.col("table_name") == table_name).agg(newest.alias("v")).first()
+        return None if row is None or row.v is None else row.v[1]
+
+    def next_version(self, table_name: str) -> tuple[int, str]:
+        """The next version and a folder name of its own for this attempt: a run that stopped
+        between its data and its manifest row leaves a folder that nothing reads or trips over."""
+        latest = self.latest(table_name)
+        version = 1 if latest is None else latest[0] + 1
+        return version, f"version={version}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, table_name: str, version: int, row_count: int, folder: str) -> None:
         now = datetime.now(timezone.utc)
-        entry = self.spark.createDataFrame([(table_name, version, row_count, now)], MANIFEST_SCHEMA)
+        entry = self.spark.createDataFrame([(table_name, version, row_count, now, folder)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -139,10 +160,8 @@ class Store:
     # releases
 
     def releases_with_times(self) -> DataFrame | None:
-        latest = self.manifest.latest("releases")
-        if latest is None:
-            return None
-        return self.spark.read.parquet(os.path.join(self.releases_root, f"version={latest[0]}"))
+        folder = self.manifest.folder("releases")
+        return None if folder is None else self.spark.read.parquet(os.path.join(self.releases_root, folder))
 
     def releases(self) -> DataFrame | None:
         stored = self.releases_with_times()
@@ -150,12 +169,11 @@ class Store:
 
     def write_releases(self, releases_with_times: DataFrame) -> int:
         """Write a new version of releases, then switch the manifest to it."""
-        latest = self.manifest.latest("releases")
-        version = 1 if latest is None else latest[0] + 1
-        path = os.path.join(self.releases_root, f"version={version}")
+        version, folder = self.manifest.next_version("releases")
+        path = os.path.join(self.releases_root, folder)
         releases_with_times.write.mode("errorifexists").parquet(path)
         count = self.spark.read.parquet(path).count()
-        self.manifest.commit("releases", version, count)
+        self.manifest.commit("releases", version, count, folder)
         return version
 
 

@@ -104,10 +104,10 @@ class WeeklyTotals:
         self.manifest = Manifest(spark, os.path.join(root, "_manifest"))
 
     def read(self) -> DataFrame:
-        latest = self.manifest.latest("weekly_totals")
-        if latest is None:
+        folder = self.manifest.folder("weekly_totals")
+        if folder is None:
             return self.spark.createDataFrame([], WEEKLY_TOTALS_SCHEMA)
-        return self.spark.read.parquet(os.path.join(self.root, f"version={latest[0]}"))
+        return self.spark.read.parquet(os.path.join(self.root, folder))
 
     def refresh_weeks(self, store: Store, weeks: DataFrame) -> None:
         """Recompute the totals of ``weeks`` from the stored chart and swap them in.
@@ -124,12 +124,11 @@ class WeeklyTotals:
                 .groupBy("year", "week")
                 .agg(F.sum("gross").alias("gross"), F.count(F.lit(1)).alias("releases"))
             )
-            latest = self.manifest.latest("weekly_totals")
-            version = 1 if latest is None else latest[0] + 1
+            version, folder = self.manifest.next_version("weekly_totals")
             merged = self.read().join(weeks, ["year", "week"], "left_anti").unionByName(fresh)
-            path = os.path.join(self.root, f"version={version}")
+            path = os.path.join(self.root, folder)
             merged.write.mode("errorifexists").parquet(path)
-            self.manifest.commit("weekly_totals", version, self.spark.read.parquet(path).count())
+            self.manifest.commit("weekly_totals", version, self.spark.read.parquet(path).count(), folder)
         finally:
             weeks.unpersist()
 

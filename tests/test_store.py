@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning
-from reelstat.sources.store import Store, export_snapshot, record_last_seen, restore_snapshot
+from reelstat.schemas import RAW_CHART_COLUMNS
+from reelstat.sources.store import Store, export_snapshot, raw_fingerprint, record_last_seen, restore_snapshot
 from reelstat.sources.tables import Tables
 from reelstat.streaming import jobs as streams
 from tests.compare import normalize
@@ -160,3 +161,19 @@ def test_releases_versions_switch_after_commit(spark, odd_dir, scratch):
     streams.upsert_details(store, t.raw_details())
     assert _rows(store.releases()) == v1
     assert store.manifest.latest("releases")[0] == 2
+
+
+def test_rejected_rows_that_differ_in_which_field_is_missing_are_both_kept(spark):
+    names = [c for c in RAW_CHART_COLUMNS if c != "fetched_at"]
+    rows = [tuple(None if c in ("release_id", missing) else "1" for c in names) for missing in ("gross", "cum_gross")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names)).withColumn("fetched_at", F.lit("2020-01-01").cast("timestamp"))
+    assert df.select(raw_fingerprint()).distinct().count() == 2
+
+
+def test_folder_left_by_a_stopped_run_blocks_nothing(spark, scratch):
+    store = Store(spark, scratch)
+    for rows in (3, 4):
+        version, folder = store.manifest.next_version("releases")
+        spark.range(9).write.parquet(os.path.join(store.releases_root, folder))  # never committed
+        assert store.write_releases(spark.range(rows)) == version
+        assert store.releases_with_times().count() == rows
