@@ -3,6 +3,7 @@
 ``tables_dir`` holds the raw tables (``chart_rows``, ``detail_records``,
 ``crawl_pages``) as Parquet. Each job derives the stored tables it needs lazily, so the
 returned DataFrame is one plan from the scans to the result; nothing is collected.
+Rankings take a ``limit``, film and person views the id of one film or person.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.operators import cleaning, revenue
 from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
 from reelstat.operators import credits as credit_ops
-from reelstat.plans import approx, breakdowns, extract, films, incremental, network, people
+from reelstat.plans import approx, breakdowns, extract, films, incremental, layout, network, people, revisions
 from reelstat.sources import pages
 from reelstat.session import new_work_dir
 from reelstat.sources import store as stores
@@ -46,16 +47,16 @@ def yearly_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.yearly_gross(Tables(spark, tables_dir).chart)
 
 
-def film_ranking_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def film_ranking_all_time(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """Every charted release ranked by peak cumulative takings."""
     t = Tables(spark, tables_dir)
-    return films.film_ranking_all_time(t.chart, t.releases)
+    return films.film_ranking_all_time(t.chart, t.releases, limit)
 
 
-def film_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = films.DEFAULT_YEAR) -> DataFrame:
+def film_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = films.DEFAULT_YEAR, limit: int | None = None) -> DataFrame:
     """Releases ranked by takings earned within ``year`` (all time before 2007)."""
     t = Tables(spark, tables_dir)
-    return films.film_ranking_year(t.chart, t.releases, year)
+    return films.film_ranking_year(t.chart, t.releases, year, limit)
 
 
 def film_ranking_year_previous_year_baseline(
@@ -78,15 +79,15 @@ def wide_chart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.wide_chart_view(t.chart, t.releases)
 
 
-def film_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def film_history(spark: SparkSession, tables_dir: str, release_id: str | None = None) -> DataFrame:
     """Weekly series per release; theaters only when the series is complete."""
-    return films.film_history(Tables(spark, tables_dir).chart)
+    return films.film_history(Tables(spark, tables_dir).chart, release_id)
 
 
-def film_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+def film_card(spark: SparkSession, tables_dir: str, release_id: str | None = None) -> DataFrame:
     """Display card per release: first distributor, formatted totals and runtime, French share."""
     t = Tables(spark, tables_dir)
-    return films.film_card(t.chart, t.releases)
+    return films.film_card(t.chart, t.releases, release_id)
 
 
 def search_films(spark: SparkSession, tables_dir: str, pattern: str = "ou") -> DataFrame:
@@ -110,6 +111,17 @@ def release_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.release_title_variants(cleaning.clean_chart_rows(Tables(spark, tables_dir).raw_chart()))
 
 
+def chart_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every corrected chart figure with the period in which it was current."""
+    return revisions.chart_revision_history(cleaning.clean_chart_rows(Tables(spark, tables_dir).raw_chart()))
+
+
+def recover_lost_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart weeks that a release must have had but the chart lacks, with estimated figures."""
+    t = Tables(spark, tables_dir)
+    return revisions.recover_lost_weeks(t.chart, cleaning.clean_chart_rows(t.raw_chart()))
+
+
 # People
 
 
@@ -118,68 +130,68 @@ def person_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credit_ops.person_credits(Tables(spark, tables_dir).releases)
 
 
-def actor_ranking_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def actor_ranking_all_time(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """Headline actors ranked by summed lifetime French takings."""
-    return people.ranking_all_time(Tables(spark, tables_dir).releases, HEADLINE)
+    return people.ranking_all_time(Tables(spark, tables_dir).releases, HEADLINE, limit)
 
 
-def director_ranking_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def director_ranking_all_time(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """Directors ranked by summed lifetime French takings."""
-    return people.ranking_all_time(Tables(spark, tables_dir).releases, DIRECTOR)
+    return people.ranking_all_time(Tables(spark, tables_dir).releases, DIRECTOR, limit)
 
 
-def actor_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR) -> DataFrame:
+def actor_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR, limit: int | None = None) -> DataFrame:
     """Headline actors ranked by takings their films earned within ``year``."""
     t = Tables(spark, tables_dir)
-    return people.ranking_year(t.chart, t.releases, HEADLINE, year)
+    return people.ranking_year(t.chart, t.releases, HEADLINE, year, limit)
 
 
-def director_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR) -> DataFrame:
+def director_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR, limit: int | None = None) -> DataFrame:
     """Directors ranked by takings their films earned within ``year``."""
     t = Tables(spark, tables_dir)
-    return people.ranking_year(t.chart, t.releases, DIRECTOR, year)
+    return people.ranking_year(t.chart, t.releases, DIRECTOR, year, limit)
 
 
-def actor_filmography(spark: SparkSession, tables_dir: str) -> DataFrame:
+def actor_filmography(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Every actor's full-cast films, newest first."""
-    return people.filmography(Tables(spark, tables_dir).releases, CAST)
+    return people.filmography(Tables(spark, tables_dir).releases, CAST, person_id)
 
 
-def director_filmography(spark: SparkSession, tables_dir: str) -> DataFrame:
+def director_filmography(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Every director's films, newest first."""
-    return people.filmography(Tables(spark, tables_dir).releases, DIRECTOR)
+    return people.filmography(Tables(spark, tables_dir).releases, DIRECTOR, person_id)
 
 
-def actor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def actor_totals(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Career French and worldwide takings of headline actors, and the French share."""
-    return people.totals(Tables(spark, tables_dir).releases, HEADLINE)
+    return people.totals(Tables(spark, tables_dir).releases, HEADLINE, person_id)
 
 
-def director_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def director_totals(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Career French and worldwide takings of directors, and the French share."""
-    return people.totals(Tables(spark, tables_dir).releases, DIRECTOR)
+    return people.totals(Tables(spark, tables_dir).releases, DIRECTOR, person_id)
 
 
-def actor_genre_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def actor_genre_mix(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Films per genre of every actor's full-cast filmography."""
-    return people.genre_mix(Tables(spark, tables_dir).releases, CAST)
+    return people.genre_mix(Tables(spark, tables_dir).releases, CAST, person_id)
 
 
-def director_genre_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def director_genre_mix(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Films per genre of every director."""
-    return people.genre_mix(Tables(spark, tables_dir).releases, DIRECTOR)
+    return people.genre_mix(Tables(spark, tables_dir).releases, DIRECTOR, person_id)
 
 
-def actor_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def actor_timeline(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Takings per year of every headline actor's films."""
     t = Tables(spark, tables_dir)
-    return people.timeline(t.chart, t.releases, HEADLINE)
+    return people.timeline(t.chart, t.releases, HEADLINE, person_id)
 
 
-def director_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def director_timeline(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:
     """Takings per year of every director's films."""
     t = Tables(spark, tables_dir)
-    return people.timeline(t.chart, t.releases, DIRECTOR)
+    return people.timeline(t.chart, t.releases, DIRECTOR, person_id)
 
 
 def actor_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,6 +267,11 @@ def yearly_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.yearly_market_summary(Tables(spark, tables_dir).chart)
 
 
+def budget_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worldwide takings against production budgets, per genre."""
+    return breakdowns.budget_returns(Tables(spark, tables_dir).releases)
+
+
 # Incremental refresh: markers, work lists and gates
 
 
@@ -301,6 +318,11 @@ def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.refetch_queue(Tables(spark, tables_dir).crawl_pages())
 
 
+def layout_drift_report(spark: SparkSession, tables_dir: str, selectors=layout.SELECTORS) -> DataFrame:
+    """Per month, the share of pages that still hold each element the extractors read."""
+    return layout.layout_drift_report(Tables(spark, tables_dir).crawl_pages(), selectors)
+
+
 def extract_weekend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekend chart links read from stored year index pages."""
     return extract.extract_weekend_links(Tables(spark, tables_dir).crawl_pages())

@@ -67,6 +67,11 @@ def with_position(
     )
 
 
+def ranked(df: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
+    """All rows numbered in ``order``, or only the first ``limit`` (then nothing else is sorted)."""
+    return with_position(df, order) if limit is None else top_k(df, order, limit)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered; planned as a take-ordered top-k."""
     head = df.orderBy(*order).limit(k)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the breakdowns and market summaries."""
 
-from reelstat.plans.tables_sql import RELEASES_CTES, YEARLY_CTE, with_tables
+from reelstat.plans.tables_sql import RELEASES_CTES, YEARLY_CTE, money, with_tables
 
 GROSS_BY_GENRE_2021 = with_tables(RELEASES_CTES) + """,
 per_release AS (SELECT release_id, sum(gross) AS gross FROM chart WHERE year = 2021 GROUP BY release_id),
@@ -76,3 +76,14 @@ SELECT year, week, CAST(sum(gross) AS BIGINT) AS gross, count(*) AS releases FRO
 SNAPSHOT_MANIFEST = with_tables(RELEASES_CTES) + """
 SELECT 'chart' AS table_name, (SELECT count(*) FROM chart) AS row_count
 UNION ALL SELECT 'releases', (SELECT count(*) FROM releases)"""
+
+BUDGET_RETURNS = with_tables(RELEASES_CTES) + f""",
+films AS (
+    SELECT title_id, max({money('budget_text')}) AS budget, sum(world_total) AS world
+    FROM releases WHERE title_id IS NOT NULL GROUP BY title_id
+),
+genres AS (SELECT DISTINCT title_id, unnest(genres) AS genre FROM releases)
+SELECT genre, count(*) AS films, count(*) FILTER (world >= budget) AS earned_back,
+    CAST(sum(world) / sum(budget) AS DOUBLE) AS total_return, median(world / budget) AS median_return
+FROM films JOIN genres USING (title_id) WHERE budget > 0 AND world IS NOT NULL AND genre IS NOT NULL
+GROUP BY genre"""

@@ -1,12 +1,8 @@
 """The co-star network: people linked when they share a cast credit on one release.
 
-The network is kept as the bipartite graph of cast credits (person, release); no
-person-to-person pair is ever materialised, so a film with a large cast costs as many
-rows as it has credits, not the square of that.
-
-* Degrees: each release's cast becomes one HLL sketch; a person's co-stars are the union
-  of their films' sketches, minus themself. The sketches run at the largest precision,
-  where small and medium sets are held as exact coupon lists.
+* Degrees: exact, from the distinct pairs within each film's cast. A cast has a few hundred
+  people at most, so pairs stay in proportion to the credits; they are joined by release and
+  deduplicated map-side, and no film or person is gathered into one group.
 * Components: people and films are nodes of one graph, resolved by the alternating-star
   operator, whose rounds grow with the logarithm of the longest path.
 * Degrees of separation: breadth-first search from one person, one release step and one
@@ -22,7 +18,6 @@ from reelstat.operators.credits import CAST, person_credits
 from reelstat.operators.components import connected_components
 from reelstat.session import checkpointed
 
-SKETCH_LG_K = 21
 DEFAULT_SOURCE = "nm0000101"
 
 
@@ -32,18 +27,17 @@ def cast_edges(releases: DataFrame) -> DataFrame:
 
 
 def costar_degrees(releases: DataFrame) -> DataFrame:
-    """Per person: distinct films and distinct co-stars (self excluded)."""
-    edges = cast_edges(releases)
-    casts = edges.groupBy("release_id").agg(F.hll_sketch_agg("person_id", SKETCH_LG_K).alias("cast_sketch"))
-    per_person = edges.join(casts, "release_id").groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("films"),
-        F.hll_union_agg("cast_sketch").alias("_reach"),
-    )
-    return per_person.select(
-        "person_id",
-        "films",
-        (F.round(F.hll_sketch_estimate("_reach")).cast("long") - 1).alias("costars"),
-    )
+    """Per person: distinct films and distinct co-stars (self excluded).
+
+    Each pair is made once, smaller id first, and counted at both ends.
+    """
+    edges = checkpointed(cast_edges(releases))
+    others = edges.select("release_id", F.col("person_id").alias("other"))
+    pairs = edges.join(others, "release_id").where("person_id < other").select("person_id", "other").distinct()
+    ends = pairs.select(F.explode(F.array("person_id", "other")).alias("person_id"))
+    costars = ends.groupBy("person_id").agg(F.count(F.lit(1)).alias("costars"))
+    films = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("films"))
+    return films.join(costars, "person_id", "left").select("person_id", "films", F.coalesce("costars", F.lit(0)).alias("costars"))
 
 
 def costar_components(releases: DataFrame) -> DataFrame:

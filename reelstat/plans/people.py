@@ -17,26 +17,28 @@ from pyspark.sql import functions as F
 from reelstat import functions as fx
 from reelstat.operators import revenue
 from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE, credit_rows, person_credits
-from reelstat.operators.positions import with_position
+from reelstat.operators.positions import ranked, with_position
 
 DEFAULT_YEAR = 2021
 
 
-def _ranked_people(per_person: DataFrame, measure: str) -> DataFrame:
-    ranked = with_position(per_person, [F.desc(measure), F.asc("person_id")])
-    return ranked.select("position", "person_id", "name", measure)
+def _ranked_people(per_person: DataFrame, measure: str, limit: int | None) -> DataFrame:
+    people = ranked(per_person, [F.desc(measure), F.asc("person_id")], limit)
+    return people.select("position", "person_id", "name", measure)
 
 
-def ranking_all_time(releases: DataFrame, kind: str) -> DataFrame:
+def ranking_all_time(releases: DataFrame, kind: str, limit: int | None = None) -> DataFrame:
     """People by summed lifetime French takings of their distinct films."""
     credits = credit_rows(releases, kind, keep=["domestic_total"])
     per_person = credits.groupBy("person_id").agg(
         F.min("name").alias("name"), F.coalesce(F.sum("domestic_total"), F.lit(0)).alias("total_gross")
     )
-    return _ranked_people(per_person, "total_gross")
+    return _ranked_people(per_person, "total_gross", limit)
 
 
-def ranking_year(chart: DataFrame, releases: DataFrame, kind: str, year: int | None = DEFAULT_YEAR) -> DataFrame:
+def ranking_year(
+    chart: DataFrame, releases: DataFrame, kind: str, year: int | None = DEFAULT_YEAR, limit: int | None = None
+) -> DataFrame:
     """People by the takings their films earned within ``year`` (all time before 2007)."""
     if year is None or year < revenue.FIRST_CHART_YEAR:
         earned = revenue.peak_per_release(chart).withColumnRenamed("peak_cum_gross", "year_gross")
@@ -44,7 +46,7 @@ def ranking_year(chart: DataFrame, releases: DataFrame, kind: str, year: int | N
         earned = revenue.yearly_gross(chart).filter(F.col("year") == year)
     credits = credit_rows(releases, kind).join(earned.select("release_id", "year_gross"), "release_id")
     per_person = credits.groupBy("person_id").agg(F.min("name").alias("name"), F.sum("year_gross").alias("year_gross"))
-    return _ranked_people(per_person, "year_gross")
+    return _ranked_people(per_person, "year_gross", limit)
 
 
 FILM_COLUMNS = ["title", "poster_url", "release_date", "domestic_total", "world_total", "genres"]

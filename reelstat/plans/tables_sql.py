@@ -10,7 +10,7 @@ key, first arrival wins), ``details`` (every details record typed) and ``release
 from __future__ import annotations
 
 
-def _money(c: str) -> str:
+def money(c: str) -> str:
     token = f"split_part({c}, ' ', 1)"
     amount = f"TRY_CAST(translate({token}, '$€,', '') AS BIGINT)"
     return (
@@ -40,9 +40,9 @@ chart_typed AS (
         CASE WHEN rank = '-' THEN 0 ELSE TRY_CAST(trim(rank, ' ') AS INTEGER) END AS rank,
         {_opt_int('prev_rank')} AS prev_rank,
         title,
-        {_money('gross')} AS gross,
+        {money('gross')} AS gross,
         TRY_CAST(translate(gross_change_pct, '%+,', '') AS DOUBLE) AS gross_change_pct,
-        {_money('cum_gross')} AS cum_gross,
+        {money('cum_gross')} AS cum_gross,
         {_opt_int('theaters')} AS theaters,
         {_opt_int('theaters_change')} AS theaters_change,
         TRY_CAST(trim(weeks_out, ' ') AS INTEGER) AS weeks_out,
@@ -88,8 +88,8 @@ details AS (
         END AS runtime_min,
         CAST(try_strptime(release_date, '%b %d, %Y') AS DATE) AS release_date,
         list_filter(string_split(replace(genres, ' ', ''), chr(10)), lambda g: g <> '') AS genres,
-        {_money('domestic_total')} AS domestic_total,
-        {_money('world_total')} AS world_total,
+        {money('domestic_total')} AS domestic_total,
+        {money('world_total')} AS world_total,
         budget_text, country, synopsis,
         split_part(poster_url, 'V1', 1) || 'V1.png' AS poster_url,
         CASE WHEN director IS NULL THEN NULL ELSE

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelstat import jobs
-from reelstat.plans import breakdowns_sql, films_sql, incremental_sql, people_sql, tables_sql
+from reelstat.plans import breakdowns_sql, films_sql, incremental_sql, people_sql, revisions_sql, tables_sql
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -28,6 +28,9 @@ CASES = {
     "release_runs": (jobs.release_runs, films_sql.RELEASE_RUNS),
     "cumulative_anomalies": (jobs.cumulative_anomalies, films_sql.CUMULATIVE_ANOMALIES),
     "release_title_variants": (jobs.release_title_variants, films_sql.RELEASE_TITLE_VARIANTS),
+    "chart_revision_history": (jobs.chart_revision_history, revisions_sql.CHART_REVISION_HISTORY),
+    "recover_lost_weeks": (jobs.recover_lost_weeks, revisions_sql.RECOVER_LOST_WEEKS),
+    "budget_returns": (jobs.budget_returns, breakdowns_sql.BUDGET_RETURNS),
     "person_credits": (jobs.person_credits, people_sql.PERSON_CREDITS),
     "actor_ranking_all_time": (jobs.actor_ranking_all_time, people_sql.ACTOR_RANKING_ALL_TIME),
     "director_ranking_all_time": (jobs.director_ranking_all_time, people_sql.DIRECTOR_RANKING_ALL_TIME),

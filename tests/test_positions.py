@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelstat.operators.positions import top_k, with_position
+from reelstat.operators.positions import ranked, top_k, with_position
 
 
 def _rows(seed: int, n: int):
@@ -74,3 +74,9 @@ def test_every_row_is_numbered_once_over_many_partitions(spark, coalesce):
     assert rows.position.tolist() == list(range(1, n + 1))
     assert rows.id.nunique() == n
     assert rows.v.is_monotonic_decreasing
+
+
+def test_limited_ranking_is_the_head_of_the_full_one(spark):
+    df = spark.range(500).selectExpr("id", "id % 7 as score")
+    order = [F.desc("score"), F.asc("id")]
+    assert ranked(df, order, 20).sort("position").collect() == ranked(df, order).where("position <= 20").sort("position").collect()
