@@ -179,7 +179,8 @@ def fit(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> L
     labelled = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~is_held_out(F.col("doc_id")))
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     draw = F.xxhash64(F.lit(3), "doc_id")
-    picked = labelled.join(sizes, "lang").withColumn("_order", draw).where(F.shiftrightunsigned("_order", 11) / F.lit(float(2**53)) * F.col("n") < texts_per_language)
+    # One row per language, no more than the model has outputs: broadcast, so that texts stay where they are.
+    picked = labelled.join(F.broadcast(sizes), "lang").withColumn("_order", draw).where(F.shiftrightunsigned("_order", 11) / F.lit(float(2**53)) * F.col("n") < texts_per_language)
     rows = picked.select("_order", "lang", "text").mapInArrow(_stretches, "_order bigint, lang string, stretch binary").collect()
     rows.sort(key=lambda r: (r._order, r.lang, r.stretch))
     return LanguageModel.train([bytes(r.stretch) for r in rows], [r.lang for r in rows])
