@@ -421,14 +421,17 @@ def weekly_gross_stream(spark: SparkSession, tables_dir: str, root: str | None =
     return streams.weekly_gross_stream(spark, tables_dir, store, totals, base + "/_checkpoint_weekly")
 
 
-def refresh_from_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Store built from the raw tables, then refreshed from the stored pages."""
+def refresh_from_pages(
+    spark: SparkSession, tables_dir: str, root: str | None = None, expected: int = incremental.DEFAULT_EXPECTED_ROWS
+) -> DataFrame:
+    """Store built from the raw tables, then refreshed from the stored pages once the chart
+    holds ``expected`` rows."""
     t = Tables(spark, tables_dir)
     store = stores.Store(spark, root or new_work_dir(spark, "refresh"))
     if not streams.store_has_chart(spark, store):
         store.ingest_raw(t.raw_chart())
         streams.upsert_details(store, t.raw_details())
-    return refresh.refresh_from_pages(spark, store, t.crawl_pages())
+    return refresh.refresh_from_pages(spark, store, t.crawl_pages(), expected)
 
 
 # Co-star network and approximate aggregates
@@ -460,7 +463,9 @@ def approx_gross_quantiles_by_year(spark: SparkSession, tables_dir: str) -> Data
     return approx.approx_gross_quantiles_by_year(Tables(spark, tables_dir).chart)
 
 
-def refresh_stream_from_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def refresh_stream_from_pages(
+    spark: SparkSession, tables_dir: str, root: str | None = None, expected: int = incremental.DEFAULT_EXPECTED_ROWS
+) -> DataFrame:
     """The refresh as a Structured Streaming job over fetched pages: a store built from
     the raw tables, then every page micro-batch kept, its weekend pages ingested and stale
     releases enriched from the stored pages. Returns rows per table before and after."""
@@ -472,7 +477,7 @@ def refresh_stream_from_pages(spark: SparkSession, tables_dir: str, root: str |
         streams.upsert_details(store, t.raw_details())
     before = (store.chart().count(), store.releases().count())
     page_store = refresh.PageStore(spark, base + "/pages")
-    refresh.pages_stream_refresh(spark, tables_dir, store, page_store, base + "/_checkpoint_pages")
+    refresh.pages_stream_refresh(spark, tables_dir, store, page_store, base + "/_checkpoint_pages", expected=expected)
     after = (store.chart().count(), store.releases().count())
     return spark.createDataFrame(
         [("chart", before[0], after[0]), ("releases", before[1], after[1])],

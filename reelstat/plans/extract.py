@@ -21,15 +21,26 @@ from reelstat.sources import page_parsers as pp
 from reelstat.sources import pages
 
 
-def _parsed(crawl_pages: DataFrame, kind: str, fn, ddl: str, only_ids: DataFrame | None = None) -> DataFrame:
+# Parser and layout of the three kinds of page that a details record is made of.
+DETAIL_PAGES = {
+    pages.RELEASE: (pp.release_summary_batches, pp.RELEASE_SUMMARY_SCHEMA),
+    pages.TITLE: (pp.title_page_batches, pp.TITLE_PAGE_SCHEMA),
+    pages.CREDITS: (pp.credits_batches, pp.CREDITS_SCHEMA),
+}
+
+
+def _parsed(
+    crawl_pages: DataFrame, kind: str, fn, ddl: str, only_ids: DataFrame | None = None, seen: DataFrame | None = None
+) -> DataFrame:
     """Parse the usable pages of one kind; ``only_ids`` (one column ``id``) keeps only
-    pages whose URL carries one of those IDs in segment 4, before any parsing."""
+    pages whose URL carries one of those IDs in segment 4, and ``seen`` (``page_url``,
+    ``fetched_at``) leaves out fetches read before, both before any parsing."""
     schema = StructType.fromDDL(ddl)
     arrow = to_arrow_schema(schema)
     if only_ids is not None:
         keyed = crawl_pages.withColumn("id", fx.id_from_url("url", 4))
         crawl_pages = keyed.join(only_ids.select("id").distinct(), "id", "left_semi").drop("id")
-    bodies = pages.usable_pages(crawl_pages, kind).select("url", "fetched_at", "html")
+    bodies = pages.usable_pages(crawl_pages, kind, seen).select("url", "fetched_at", "html")
     return bodies.mapInArrow(partial(fn, schema=arrow), schema)
 
 
@@ -38,9 +49,9 @@ def extract_weekend_links(crawl_pages: DataFrame) -> DataFrame:
     return _parsed(crawl_pages, pages.YEAR_INDEX, pp.weekend_link_batches, pp.WEEKEND_LINK_SCHEMA)
 
 
-def extract_chart_rows(crawl_pages: DataFrame) -> DataFrame:
+def extract_chart_rows(crawl_pages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Raw chart rows, as text in the ``chart_rows`` layout, from usable weekend pages."""
-    return _parsed(crawl_pages, pages.WEEKEND, pp.chart_row_batches, pp.RAW_CHART_SCHEMA)
+    return _parsed(crawl_pages, pages.WEEKEND, pp.chart_row_batches, pp.RAW_CHART_SCHEMA, seen=seen)
 
 
 def extract_release_summary(crawl_pages: DataFrame) -> DataFrame:
@@ -83,6 +94,14 @@ def credit_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None) -> D
     return _parsed(crawl_pages, pages.CREDITS, pp.credits_batches, pp.CREDITS_SCHEMA, only_ids)
 
 
+def detail_page_records(
+    crawl_pages: DataFrame, kind: str, only_ids: DataFrame | None = None, seen: DataFrame | None = None
+) -> DataFrame:
+    """One record per usable release, title or credits page, with the page's URL."""
+    fn, ddl = DETAIL_PAGES[kind]
+    return _parsed(crawl_pages, kind, fn, f"{ddl}, page_url string", only_ids, seen)
+
+
 def assemble_release_details(crawl_pages: DataFrame, release_ids: DataFrame | None = None) -> DataFrame:
     """One raw details record per release whose release, title and credits pages were
     all fetched; releases sharing a film each get a record.
@@ -92,15 +111,18 @@ def assemble_release_details(crawl_pages: DataFrame, release_ids: DataFrame | No
     """
     wanted = None if release_ids is None else release_ids.select(F.col("release_id").alias("id"))
     summary = _parsed(crawl_pages, pages.RELEASE, pp.release_summary_batches, pp.RELEASE_SUMMARY_SCHEMA, wanted)
-    summary = summary.withColumnRenamed("fetched_at", "_release_at")
     films = None if wanted is None else summary.select(F.col("title_id").alias("id"))
-    title = title_pages(crawl_pages, films).select(
+    return combine_details(summary, title_pages(crawl_pages, films), credit_pages(crawl_pages, films))
+
+
+def combine_details(summary: DataFrame, titles: DataFrame, credits: DataFrame) -> DataFrame:
+    """Details records from what was read on release, title and credits pages."""
+    summary = summary.withColumnRenamed("fetched_at", "_release_at")
+    title = titles.select(
         "title_id", "title", "rating", "poster_url", "country", "budget_text", "main_cast",
         synopsis_column().alias("synopsis"), F.col("fetched_at").alias("_title_at"),
     )
-    credits = credit_pages(crawl_pages, films).withColumnRenamed(
-        "fetched_at", "_credits_at"
-    )
+    credits = credits.select("title_id", "director", "full_cast", F.col("fetched_at").alias("_credits_at"))
     joined = summary.join(title, "title_id").join(credits, "title_id")
     return joined.select(
         "release_id", "title_id", "title", "rating", "runtime_min", "release_date", "genres", "domestic_total",

@@ -240,12 +240,12 @@ def chart_row_batches(batches, schema: pa.Schema):
 
 
 def release_summary_batches(batches, schema: pa.Schema):
-    yield from _batched((release_summary(doc, url, ts) for url, ts, doc in _rows(batches)), schema)
+    yield from _batched((release_summary(doc, url, ts) | {"page_url": url} for url, ts, doc in _rows(batches)), schema)
 
 
 def title_page_batches(batches, schema: pa.Schema):
-    yield from _batched((title_page(doc, url, ts) for url, ts, doc in _rows(batches)), schema)
+    yield from _batched((title_page(doc, url, ts) | {"page_url": url} for url, ts, doc in _rows(batches)), schema)
 
 
 def credits_batches(batches, schema: pa.Schema):
-    yield from _batched((credits_page(doc, url, ts) for url, ts, doc in _rows(batches)), schema)
+    yield from _batched((credits_page(doc, url, ts) | {"page_url": url} for url, ts, doc in _rows(batches)), schema)

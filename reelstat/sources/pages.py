@@ -71,11 +71,18 @@ def refetch_queue(crawl_pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_pages(crawl_pages: DataFrame, kind: str | None = None) -> DataFrame:
-    """``(url, page_id, fetched_at, kind, html)`` of each URL's usable page, optionally
-    of one kind only (the kind filter runs before the body join)."""
+def unread(chosen: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The fetches whose URL and time are not in ``seen`` (``page_url``, ``fetched_at``)."""
+    if seen is None:
+        return chosen
+    return chosen.join(seen.select(F.col("page_url").alias("url"), "fetched_at"), ["url", "fetched_at"], "left_anti")
+
+
+def usable_pages(crawl_pages: DataFrame, kind: str | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """``(url, page_id, fetched_at, kind, html)`` of each URL's usable page, optionally of one
+    kind only and without the fetches in ``seen`` (both are settled before the body join)."""
     if kind is not None:
         crawl_pages = crawl_pages.filter(page_kind("url") == kind)
-    chosen = latest_page_fetches(crawl_pages)
+    chosen = unread(latest_page_fetches(crawl_pages), seen)
     bodies = crawl_pages.filter(F.col("status") == 200).select("page_id", "html")
     return chosen.select("url", "page_id", "fetched_at", "kind").join(bodies, "page_id")

@@ -9,7 +9,7 @@ from reelstat.plans import extract, incremental
 from reelstat.sources.store import Store
 from reelstat.sources.tables import Tables
 from reelstat.streaming import jobs as streams
-from reelstat.streaming.refresh import refresh_from_pages
+from reelstat.streaming.refresh import PageRecords, refresh_from_pages
 from tests.compare import normalize
 
 
@@ -112,3 +112,44 @@ def test_page_stream_refresh_restarts_cleanly(spark, sf001, scratch):
     )
     charted = store.chart().select("release_id").distinct()
     assert behind.join(charted, "release_id", "left_semi").count() == 0
+
+
+def test_a_second_refresh_parses_no_page(spark, sf001, scratch, monkeypatch):
+    t = Tables(spark, sf001)
+    store = Store(spark, scratch)
+    refresh_from_pages(spark, store, t.crawl_pages())
+    chart, releases, version = _rows(store.chart()), _rows(store.releases()), store.manifest.latest("releases")
+    read = {kind: PageRecords(store).read(kind).count() for kind in ("weekend", "release", "title", "credits")}
+    assert all(read.values())
+
+    def refuse(batches, schema):
+        for batch in batches:
+            assert batch.num_rows == 0, "a page is parsed again"
+            yield batch.from_pylist([], schema=schema)
+
+    monkeypatch.setattr(extract.pp, "chart_row_batches", refuse)
+    monkeypatch.setattr(extract, "DETAIL_PAGES", {k: (refuse, ddl) for k, (_, ddl) in extract.DETAIL_PAGES.items()})
+    refresh_from_pages(spark, store, t.crawl_pages())
+    assert (_rows(store.chart()), _rows(store.releases()), store.manifest.latest("releases")) == (chart, releases, version)
+
+
+def test_stream_and_batch_refresh_give_the_same_tables(spark, sf001, scratch):
+    from reelstat.streaming.refresh import PageStore, refresh_batch
+
+    t = Tables(spark, sf001)
+    whole, parts = Store(spark, os.path.join(scratch, "whole")), Store(spark, os.path.join(scratch, "parts"))
+    refresh_from_pages(spark, whole, t.crawl_pages())
+    page_store = PageStore(spark, os.path.join(scratch, "pages"))
+    for part in range(2):
+        refresh_batch(spark, parts, page_store, t.crawl_pages().filter(f"page_id % 2 = {part}"))
+    keys = ["release_id", "year", "week"]
+    assert _rows(parts.chart().select(keys)) == _rows(whole.chart().select(keys))
+    details = ["release_id", "title_id", "details_fetched_at"]
+    assert _rows(parts.releases_with_times().select(details)) == _rows(whole.releases_with_times().select(details))
+
+
+def test_nothing_is_refreshed_below_the_expected_rows(spark, sf001, scratch):
+    store = Store(spark, scratch)
+    found = refresh_from_pages(spark, store, Tables(spark, sf001).crawl_pages(), expected=1).collect()
+    assert [(r.rows_before, r.rows_after) for r in found] == [(0, 0), (0, 0)]
+    assert store.chart().isEmpty() and store.releases() is None
