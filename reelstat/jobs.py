@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.operators import cleaning, revenue
 from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
 from reelstat.operators import credits as credit_ops
-from reelstat.plans import approx, breakdowns, extract, films, incremental, layout, network, people, revisions
+from reelstat.plans import approx, breakdowns, extract, films, incremental, layout, network, people, revisions, similar
 from reelstat.sources import pages
 from reelstat.session import new_work_dir
 from reelstat.sources import store as stores
@@ -122,6 +122,11 @@ def recover_lost_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.recover_lost_weeks(t.chart, cleaning.clean_chart_rows(t.raw_chart()))
 
 
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten films most like each film, by shared people and genres."""
+    return similar.similar_films(Tables(spark, tables_dir).releases)
+
+
 # People
 
 

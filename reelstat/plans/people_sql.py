@@ -18,15 +18,15 @@ person_credits AS (
 )"""
 
 
-def _people(*ctes: str) -> str:
+def with_credits(*ctes: str) -> str:
     return with_tables(RELEASES_CTES, CREDITS_CTE, *ctes)
 
 
-PERSON_CREDITS = _people() + "\nSELECT release_id, person_id, kind, name FROM person_credits"
+PERSON_CREDITS = with_credits() + "\nSELECT release_id, person_id, kind, name FROM person_credits"
 
 
 def _ranking_all_time(kind: str) -> str:
-    return _people() + f"""
+    return with_credits() + f"""
 SELECT CAST(row_number() OVER (ORDER BY total_gross DESC, person_id) AS INTEGER) AS position,
     person_id, name, total_gross
 FROM (
@@ -37,7 +37,7 @@ FROM (
 
 
 def _ranking_year(kind: str, year: int) -> str:
-    return _people(YEARLY_CTE) + f"""
+    return with_credits(YEARLY_CTE) + f"""
 SELECT CAST(row_number() OVER (ORDER BY year_gross DESC, person_id) AS INTEGER) AS position,
     person_id, name, year_gross
 FROM (
@@ -48,7 +48,7 @@ FROM (
 
 
 def _filmography(kind: str) -> str:
-    return _people() + f"""
+    return with_credits() + f"""
 SELECT c.person_id, c.release_id,
     CAST(row_number() OVER (PARTITION BY c.person_id ORDER BY r.release_date DESC NULLS LAST, c.release_id)
         AS INTEGER) AS film_order,
@@ -58,7 +58,7 @@ WHERE c.kind = '{kind}'"""
 
 
 def _totals(kind: str) -> str:
-    return _people() + f"""
+    return with_credits() + f"""
 SELECT person_id, name, domestic_sum, world_sum,
     CAST(CASE WHEN world_sum <> 0 THEN (domestic_sum * 100) // world_sum END AS INTEGER) AS french_share
 FROM (
@@ -71,7 +71,7 @@ FROM (
 
 
 def _genre_mix(kind: str) -> str:
-    return _people() + f"""
+    return with_credits() + f"""
 SELECT person_id, genre, count(*) AS films
 FROM (
     SELECT c.person_id, unnest(list_distinct(r.genres)) AS genre
@@ -81,7 +81,7 @@ GROUP BY person_id, genre"""
 
 
 def _timeline(kind: str) -> str:
-    return _people(YEARLY_CTE) + f"""
+    return with_credits(YEARLY_CTE) + f"""
 SELECT c.person_id, y.year, CAST(sum(y.year_gross) AS BIGINT) AS year_gross
 FROM person_credits c JOIN yearly y USING (release_id)
 WHERE c.kind = '{kind}'
@@ -101,7 +101,7 @@ DIRECTOR_GENRE_MIX = _genre_mix("director")
 ACTOR_TIMELINE = _timeline("headline")
 DIRECTOR_TIMELINE = _timeline("director")
 
-SEARCH_ACTORS_OU = _people() + """,
+SEARCH_ACTORS_OU = with_credits() + """,
 entries AS (
     SELECT release_id, title, e.person_id, e.name, e.image_url
     FROM (SELECT release_id, title, unnest(full_cast) AS e FROM releases) WHERE e.person_id IS NOT NULL
@@ -112,7 +112,7 @@ FROM entries
 WHERE person_id IN (SELECT person_id FROM entries WHERE regexp_matches(name, 'ou'))
 GROUP BY person_id"""
 
-SEARCH_DIRECTORS_OU = _people() + """,
+SEARCH_DIRECTORS_OU = with_credits() + """,
 entries AS (
     SELECT release_id, title, director.person_id AS person_id, director.name AS name
     FROM releases WHERE director.person_id IS NOT NULL
@@ -137,7 +137,7 @@ SELECT person_id, list_sort(list(name)) AS names, count(*) AS n_names
 FROM cleaned GROUP BY person_id HAVING count(*) >= 2"""
 
 # Brute force over within-film pairs; fine as a test oracle on small tables.
-COSTAR_DEGREES = _people() + """,
+COSTAR_DEGREES = with_credits() + """,
 cast_credits AS (SELECT DISTINCT person_id, release_id FROM person_credits WHERE kind = 'cast')
 SELECT a.person_id, count(DISTINCT a.release_id) AS films,
     count(DISTINCT CASE WHEN b.person_id <> a.person_id THEN b.person_id END) AS costars

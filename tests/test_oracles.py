@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelstat import jobs
-from reelstat.plans import breakdowns_sql, films_sql, incremental_sql, people_sql, revisions_sql, tables_sql
+from reelstat.plans import breakdowns_sql, films_sql, incremental_sql, people_sql, revisions_sql, similar, tables_sql
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -31,6 +31,7 @@ CASES = {
     "chart_revision_history": (jobs.chart_revision_history, revisions_sql.CHART_REVISION_HISTORY),
     "recover_lost_weeks": (jobs.recover_lost_weeks, revisions_sql.RECOVER_LOST_WEEKS),
     "budget_returns": (jobs.budget_returns, breakdowns_sql.BUDGET_RETURNS),
+    "similar_films": (jobs.similar_films, similar.SIMILAR_FILMS),
     "person_credits": (jobs.person_credits, people_sql.PERSON_CREDITS),
     "actor_ranking_all_time": (jobs.actor_ranking_all_time, people_sql.ACTOR_RANKING_ALL_TIME),
     "director_ranking_all_time": (jobs.director_ranking_all_time, people_sql.DIRECTOR_RANKING_ALL_TIME),
