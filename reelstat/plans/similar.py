@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.credits import KIND_SOURCE, credit_rows
 from reelstat.plans.people_sql import with_credits
+from reelstat.session import checkpointed
 
 SIMILAR_FILMS_SHOWN = 10
 
@@ -44,13 +42,17 @@ def similar_films(releases: DataFrame, shown: int = SIMILAR_FILMS_SHOWN) -> Data
     filmographies and not with the number of films; genres, which many films share, are compared
     within those pairs.
     """
-    releases = releases.filter(F.col("title_id").isNotNull())
-    credits = [credit_rows(releases, kind, keep=["title_id"]).select("title_id", "person_id") for kind in KIND_SOURCE]
-    people = reduce(DataFrame.unionByName, credits).distinct()
+    none = F.array().cast("array<string>")
+    credited = F.concat(F.array("director.person_id"), *[F.coalesce(F.col(f"{c}.person_id"), none) for c in ("main_cast", "full_cast")])
+    # The plan reads this narrow table several times, so it is written once.
+    releases = checkpointed(
+        releases.filter(F.col("title_id").isNotNull()).select("title_id", "genres", F.array_distinct(credited).alias("people"))
+    )
+    people = releases.select("title_id", F.explode("people").alias("person_id")).filter(F.col("person_id").isNotNull()).distinct()
     genres = releases.select("title_id", F.explode("genres").alias("genre"))
     genres = genres.groupBy("title_id").agg(F.collect_set("genre").alias("genres"))
     films = people.groupBy("title_id").agg(F.count(F.lit(1)).alias("people")).join(genres, "title_id", "left").select(
-        "title_id", "people", F.coalesce("genres", F.array().cast("array<string>")).alias("genres")
+        "title_id", "people", F.coalesce("genres", none).alias("genres")
     )
     one, other = people.withColumnRenamed("title_id", "a"), people.withColumnRenamed("title_id", "b")
     pairs = one.join(other, "person_id").filter(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_people"))
