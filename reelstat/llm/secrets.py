@@ -4,8 +4,9 @@ Three kinds are found: values assigned to names like ``password`` or ``api_key``
 ids, and long hexadecimal strings. A worklist then unwraps what may hide more of them:
 percent and Unicode escapes are undone over a whole layer; base64 runs are decoded, and
 inflated if they are gzip or zlib data. Each new layer is scanned and unwrapped in turn until
-nothing is left; a layer seen before is not entered again. Every character of a layer
-remembers where it comes from, so all finds are spans of the text as given.
+nothing is left; a layer seen before at the same place is not entered again, while copies of
+it elsewhere are. Every character of a layer remembers where it comes from, so all finds are
+spans of the text as given.
 """
 
 from __future__ import annotations
@@ -78,6 +79,10 @@ class _Layer:
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return min(self.starts[start], self.starts[end - 1]), max(self.ends[start], self.ends[end - 1])
 
+    def key(self) -> tuple[str, int, int]:
+        """What the layer says and where; equal keys need no second look."""
+        return self.text, *self.origin(0, len(self.text))
+
 
 def _unescaped(layer: _Layer) -> _Layer | None:
     """The layer with percent and Unicode escapes undone, if it has any that stand for text."""
@@ -131,18 +136,19 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
 
     Both are sorted by start, then kind, then end; null text has none.
     """
-    text = text or ""
+    if not text:
+        return [], []
     base = scan(text)
-    every, seen = set(base), {text}
     work = [_Layer(text, range(len(text)), range(1, len(text) + 1))]
+    every, seen = set(base), {work[0].key()}
     while work:
         layer = work.pop()
         deeper = list(_decoded(layer))
         if "%" in layer.text or "\\u" in layer.text:
             deeper.append(_unescaped(layer))
         for inner in deeper:
-            if inner is not None and inner.text not in seen:
-                seen.add(inner.text)
+            if inner is not None and inner.key() not in seen:
+                seen.add(inner.key())
                 every.update((*inner.origin(a, b), kind) for a, b, kind in scan(inner.text))
                 work.append(inner)
     return sorted(base, key=_place), sorted(every, key=_place)

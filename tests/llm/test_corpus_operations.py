@@ -121,6 +121,14 @@ def test_secrets_are_found_through_layers(spark):
     assert "abcdef" not in left[0] and wrapped not in left[0] and left[1:] == [None, "", "clean words"]
 
 
+def test_every_copy_of_a_wrapped_secret_is_found():
+    # The password is made up for the test.
+    wrapped = base64.b64encode(b"my password=hunter2secret ok").decode()
+    escaped = "%70assword=hunter2secret"
+    assert secrets.redacted(f"a {wrapped} b {wrapped} c") == "a [assign] b [assign] c"
+    assert secrets.redacted(f"a {escaped} b {escaped} c {wrapped}") == "a [assign] b [assign] c [assign]"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 8)).astype(np.float32)
