@@ -5,8 +5,9 @@ ids, and long hexadecimal strings. A worklist then unwraps what may hide more of
 percent and Unicode escapes are undone over a whole layer; base64 runs are decoded, and
 inflated if they are gzip or zlib data. Each new layer is scanned and unwrapped in turn until
 nothing is left; a layer seen before at the same place is not entered again, while copies of
-it elsewhere are. Every character of a layer remembers where it comes from, so all finds are
-spans of the text as given.
+it elsewhere are. Secrets are plain ASCII, so a decoded byte is taken for one character whatever
+the encoding, and odd or broken characters next to a secret do not hide it. Every character of a
+layer remembers where it comes from, so all finds are spans of the text as given.
 """
 
 from __future__ import annotations
@@ -62,14 +63,6 @@ def _inflated(data: bytes) -> bytes:
     return data
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable() else None
-
-
 class _Layer:
     """Text with, for each character, the start and end of what it came from in the first text."""
 
@@ -85,34 +78,21 @@ class _Layer:
 
 
 def _unescaped(layer: _Layer) -> _Layer | None:
-    """The layer with percent and Unicode escapes undone, if it has any that stand for text."""
+    """The layer with percent and Unicode escapes undone, if it has any."""
     texts, starts, ends, at = [], [], [], 0
     for m in _ESCAPE.finditer(layer.text):
-        if m[0][0] == "%":
-            plain, width = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"), 3
-            sizes = [width * len(c.encode()) for c in plain]
-        else:
-            units = bytes.fromhex(m[0].replace("\\u", ""))
-            plain, width = units.decode("utf-16-be", "replace"), 6
-            sizes = [width * len(c.encode("utf-16-be")) // 2 for c in plain]
-        if "�" in plain:
-            continue
-        texts += [layer.text[at : m.start()], plain]
-        starts += layer.starts[at : m.start()]
-        ends += layer.ends[at : m.start()]
-        at = m.start()
-        for size in sizes:
-            a, b = layer.origin(at, at + size)
-            starts.append(a)
-            ends.append(b)
-            at += size
+        mark, width = ("%", 3) if m[0][0] == "%" else ("\\u", 6)
+        texts += [layer.text[at : m.start()], "".join(chr(int(code, 16)) for code in m[0].split(mark)[1:])]
+        starts += [*layer.starts[at : m.start()], *layer.starts[m.start() : m.end() : width]]
+        ends += [*layer.ends[at : m.start()], *layer.ends[m.start() + width - 1 : m.end() : width]]
+        at = m.end()
     if not texts:
         return None
     return _Layer("".join([*texts, layer.text[at:]]), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
 
 
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
-    """A layer for each base64 run that stands for readable text, inflated where needed."""
+    """A layer for each base64 run, inflated where needed."""
     for m in _BASE64.finditer(layer.text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1:
@@ -121,7 +101,7 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
         except binascii.Error:
             continue
-        text = _readable(_inflated(data))
+        text = _inflated(data).decode("latin-1")
         if text:
             start, end = layer.origin(*m.span())
             yield _Layer(text, [start] * len(text), [end] * len(text))

@@ -129,6 +129,22 @@ def test_every_copy_of_a_wrapped_secret_is_found():
     assert secrets.redacted(f"a {escaped} b {escaped} c {wrapped}") == "a [assign] b [assign] c [assign]"
 
 
+@pytest.mark.parametrize("odd", ["\u00a0", "\ufeff", "\u200d", "\x1b[31m", "\x00"])
+def test_odd_characters_do_not_hide_wrapped_secrets(odd):
+    # The password and the broken bytes are made up for the test.
+    wrapped = base64.b64encode(f"{odd}my password=hunter2secret ok".encode()).decode()
+    assert secrets.redacted(f"a {wrapped} b") == "a [assign] b"
+
+
+def test_broken_bytes_do_not_hide_wrapped_secrets():
+    # The password and the broken bytes are made up for the test.
+    wrapped = base64.b64encode(b"\xe9t\xe9 password=hunter2secret ok").decode()
+    assert secrets.redacted(f"a {wrapped} b") == "a [assign] b"
+    escaped = "".join(f"%{byte:02X}" for byte in b"password=hunter2secret")
+    assert secrets.redacted(f"a %E9%FF{escaped}%C3 b") == "a %E9%FF[assign]%C3 b"
+    assert secrets.redacted("a \\ud83d\\u0070assword=hunter2secret b") == "a \\ud83d[assign] b"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 8)).astype(np.float32)
