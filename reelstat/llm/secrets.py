@@ -2,8 +2,8 @@
 
 Three kinds are found: values assigned to names like ``password`` or ``api_key``, access key
 ids, and long hexadecimal strings. A worklist then unwraps what may hide more of them:
-percent and Unicode escapes are undone over a whole layer; base64 runs are decoded, and
-inflated if they are gzip or zlib data. Each new layer is scanned and unwrapped in turn until
+percent and Unicode escapes are undone over a whole layer; base64 runs are decoded, and gzip or
+zlib data in them inflated, all members of it and as often as it was compressed. Each new layer is scanned and unwrapped in turn until
 nothing is left; a layer seen before at the same place is not entered again, while copies of
 it elsewhere are. Secrets are plain ASCII, so a decoded byte is taken for one character whatever
 the encoding, and odd or broken characters next to a secret do not hide it. Every character of a
@@ -30,6 +30,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(rf"[0-9a-f]{{{MIN_HEX},}}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}={{0,2}}")
+_PACKED = re.compile(rb"\x00*(\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])")
+_PIECE_BYTES = 1 << 12
 _NAME_STARTS = ("passw", "secret", "token", "api")
 _HEX_FLAGS = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
 _HEX_RUN = b"\x01" * MIN_HEX
@@ -53,14 +55,35 @@ def scan(text: str) -> list[Span]:
     return found
 
 
-def _inflated(data: bytes) -> bytes:
-    """Undo gzip or zlib compression; other data, or data that is cut short, stays what it is."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            return zlib.decompress(data, wbits=47)
-        except zlib.error:
-            return data
-    return data
+def _inflated(data: bytes, at: int = 0) -> tuple[list[bytes], int]:
+    """The gzip or zlib members that follow each other from ``at`` on, and where they end.
+
+    A member that is cut short or broken counts as far as it can be read.
+    """
+    members = []
+    while m := _PACKED.match(data, at):
+        unpacker, parts, at = zlib.decompressobj(wbits=47), [], m.start(1)
+        while at < len(data) and not unpacker.eof:
+            piece = data[at : at + _PIECE_BYTES]
+            try:
+                parts.append(unpacker.decompress(piece))
+            except zlib.error:
+                return [*members, b"".join(parts)], len(data)
+            at += len(piece) - len(unpacker.unused_data)
+        members.append(b"".join(parts))
+    return members, at
+
+
+def _contents(data: bytes) -> Iterator[bytes]:
+    """``data`` and everything compressed in it, however many times over."""
+    work, seen = [data], set()
+    while work:
+        data = work.pop()
+        if data and data not in seen:
+            seen.add(data)
+            yield data
+            members, _ = _inflated(data)
+            work += [b"".join(members), *(m for m in members if _PACKED.match(m))]
 
 
 class _Layer:
@@ -101,10 +124,9 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
         except binascii.Error:
             continue
-        text = _inflated(data).decode("latin-1")
-        if text:
-            start, end = layer.origin(*m.span())
-            yield _Layer(text, [start] * len(text), [end] * len(text))
+        start, end = layer.origin(*m.span())
+        for content in _contents(data):
+            yield _Layer(content.decode("latin-1"), [start] * len(content), [end] * len(content))
 
 
 def _place(span: Span) -> tuple[int, int, int]:

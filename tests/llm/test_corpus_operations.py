@@ -8,6 +8,7 @@ import base64
 import gzip
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -145,6 +146,20 @@ def test_broken_bytes_do_not_hide_wrapped_secrets():
     assert secrets.redacted("a \\ud83d\\u0070assword=hunter2secret b") == "a \\ud83d[assign] b"
 
 
+def test_compression_is_undone_to_the_end():
+    # The password is made up for the test.
+    secret = b"my password=hunter2secret ok"
+    cases = [
+        gzip.compress(zlib.compress(gzip.compress(secret))),
+        gzip.compress(b"first") + gzip.compress(secret),
+        gzip.compress(secret[:8]) + gzip.compress(secret[8:]),
+        gzip.compress(b"first") + gzip.compress(gzip.compress(secret)),
+        gzip.compress(secret)[:-6],
+    ]
+    for data in cases:
+        assert secrets.redacted(f"a {base64.b64encode(data).decode()} b") == "a [assign] b"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 8)).astype(np.float32)
