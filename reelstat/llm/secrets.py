@@ -12,7 +12,6 @@ layer remembers where it comes from, so all finds are spans of the text as given
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -29,7 +28,14 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(rf"[0-9a-f]{{{MIN_HEX},}}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}={{0,2}}")
+_LONG = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64}}}")
+_BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+_BASE64 = re.compile(rf"([A-Za-z0-9+/_-]++(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*+)={{0,2}}")
+_MARK = re.compile(r"[/_-]")
+_TEXT = re.compile(  # UTF-8 without control characters, maybe cut at both ends
+    rb"[\x80-\xbf]{0,3}(?:[\t\n\r\x1b\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})*(?:[\xc2-\xf4][\x80-\xbf]{0,2})?"
+)
+_EDGE_BYTES = 12
 _PACKED = re.compile(rb"\x00*(\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])")
 _PIECE_BYTES = 1 << 12
 _NAME_STARTS = ("passw", "secret", "token", "api")
@@ -74,16 +80,16 @@ def _inflated(data: bytes, at: int = 0) -> tuple[list[bytes], int]:
     return members, at
 
 
-def _contents(data: bytes) -> Iterator[bytes]:
-    """``data`` and everything compressed in it, however many times over."""
-    work, seen = [data], set()
+def _contents(members: list[bytes]) -> Iterator[bytes]:
+    """What the members say together, and everything compressed in it, however many times over."""
+    work, seen = [members], set()
     while work:
-        data = work.pop()
-        if data and data not in seen:
-            seen.add(data)
-            yield data
-            members, _ = _inflated(data)
-            work += [b"".join(members), *(m for m in members if _PACKED.match(m))]
+        members = work.pop()
+        for data in (b"".join(members), *(m for m in members if _PACKED.match(m))):
+            if data and data not in seen:
+                seen.add(data)
+                yield data
+                work.append(_inflated(data)[0])
 
 
 class _Layer:
@@ -115,18 +121,46 @@ def _unescaped(layer: _Layer) -> _Layer | None:
 
 
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
-    """A layer for each base64 run, inflated where needed."""
+    """Layers for each base64 run, which may go on over several lines, inflated where needed.
+
+    Words and paths next to the encoded data look like a part of it. So a run is decoded from each
+    of its first four characters, one of which is in step, and finds get the span from the first
+    to the last slash, dash, underscore or line break between which the run stands for text.
+    """
+    if not _LONG.search(layer.text):
+        return
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
+        if not _LONG.search(layer.text, *m.span()):
             continue
-        start, end = layer.origin(*m.span())
-        for content in _contents(data):
-            yield _Layer(content.decode("latin-1"), [start] * len(content), [end] * len(content))
+        places, starts, at = [], [0], m.start()
+        for gap in _BREAK.finditer(layer.text, *m.span(1)):
+            places += range(at, gap.start())
+            starts.append(len(places))
+            at = gap.end()
+        places += range(at, m.end(1))
+        run = "".join([layer.text[i] for i in places])
+        marks = [i.start() for i in _MARK.finditer(run)]
+        ends = sorted({*starts, *marks, len(run)}, reverse=True)
+        starts = sorted({*starts, *(i + 1 for i in marks)})
+        run = run.replace("-", "+").replace("_", "/")
+
+        def origin(start: int, end: int) -> tuple[int, int]:
+            return layer.origin(places[start], m.end() if end >= len(run) else places[end - 1] + 1)
+
+        for step in range(4):
+            code = run[step : len(run) - ((len(run) - step) % 4 == 1)]
+            data = binascii.a2b_base64(code + "=" * (-len(code) % 4))
+            own = [(i, (i - step) * 3 // 4) for i in starts if i % 4 == step and i < len(run)]
+            first, a = next(((i, a) for i, a in own if _TEXT.fullmatch(data, a, a + _EDGE_BYTES)), (step, 0))
+            cuts = ((i, (i - step) * 3 // 4) for i in ends if i > first)
+            last, b = next(((i, b) for i, b in cuts if _TEXT.fullmatch(data, max(a, b - _EDGE_BYTES), b)), (len(run), len(data)))
+            (outer_start, outer_end), (start, end) = origin(step, len(run)), origin(first, last)
+            yield _Layer(data.decode("latin-1"), [outer_start] * a + [start] * (len(data) - a), [end] * b + [outer_end] * (len(data) - b))
+            for i, a in own:
+                members, b = _inflated(data, a)
+                start, end = origin(i, i - (a - b) * 4 // 3) if members else (0, 0)
+                for content in _contents(members):
+                    yield _Layer(content.decode("latin-1"), [start] * len(content), [end] * len(content))
 
 
 def _place(span: Span) -> tuple[int, int, int]:

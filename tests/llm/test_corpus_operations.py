@@ -160,6 +160,22 @@ def test_compression_is_undone_to_the_end():
         assert secrets.redacted(f"a {base64.b64encode(data).decode()} b") == "a [assign] b"
 
 
+def test_wrapped_secrets_are_found_over_lines_and_after_paths():
+    # The text and the password are made up for the test.
+    rng = random.Random(4)
+    filler = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)).encode()
+    for data in (filler[:50] + b" password=hunter2secret " + filler, gzip.compress(filler + b" password=hunter2secret")):
+        code = base64.b64encode(data).decode()
+        for width in (64, 76):
+            for gap in ("\n", "\r\n", "\n  ", "\\n"):
+                lines = gap.join(code[i : i + width] for i in range(0, len(code), width))
+                assert secrets.redacted(f"see config:\n{lines}\n\nregards") == "see config:\n[assign]\n\nregards"
+                assert secrets.redacted(f"the config\n{lines} regards") == "the config\n[assign] regards"
+    for before in ("example.com/a/", "example.com/ab/", "x-", "some_", "/abc/"):
+        for data in (b"my password=hunter2secret ok", gzip.compress(b"my password=hunter2secret ok")):
+            assert secrets.redacted(f"{before}{base64.b64encode(data).decode()} b") == f"{before}[assign] b"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 8)).astype(np.float32)
