@@ -134,33 +134,41 @@ def _band_step(similarity: int) -> float:
 
 
 def _tiles(meetings: DataFrame, similarity: int, block_rows: int, visits: bool) -> DataFrame:
-    """Deal the classes that meet out to tiles of about ``block_rows``.
+    """Deal the classes that meet out to tiles of one or two blocks of about ``block_rows``.
 
-    ``meetings`` also names each class's ``group``; classes of one group need no comparison. A
-    meeting of more classes than a block holds has several tiles, and each class a home in one
-    of them. With ``visits``, classes outside the meeting's largest group also visit the other
-    tiles, so every pair of two groups meets where one of them is at home.
+    ``meetings`` also names each class's ``group``; classes of one group need no comparison.
+    Without ``visits``, each block of a meeting is a tile. With them, every pair of blocks is one
+    too, so every pair of two groups meets; the meeting's largest group has blocks of its own,
+    which are not paired with each other. ``side`` is 0 in a tile of one block, and otherwise tells
+    its two blocks apart.
     """
     parts = meetings.groupBy("anchor", "band", "group").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "own")).alias("h"), F.min("node").alias("a"), F.max("node").alias("b"), F.max("own").alias("own")
     )
     whole = parts.groupBy("anchor", "band").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "group"))["group"].alias("main"),
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "group")).alias("main"),
         F.bit_xor("h").alias("h"), F.min("a").alias("a"), F.max("b").alias("b"), F.max("own").alias("own"),
     ).where("groups > 1 and own")
     # Anchors with the same members meet once.
     chosen = whole.groupBy("band", "n", "h", "a", "b").agg(F.min(F.struct("anchor", "main")).alias("_c")).select("band", "n", "_c.*")
-    k = F.ceil(F.col("n") / block_rows).cast("int")
-    placed = meetings.join(chosen, ["anchor", "band"]).withColumn("_k", k).withColumn("_home", F.pmod(F.xxhash64("node", "anchor"), "_k").cast("int"))
+    placed, draw = meetings.join(chosen, ["anchor", "band"]), F.xxhash64("node", "anchor")
     if visits:
-        tile = F.explode(F.when(F.col("group") == F.col("main"), F.array("_home")).otherwise(F.sequence(F.lit(0), F.col("_k") - 1)))
+        cut = F.col("n") > block_rows
+        mains = F.when(cut, F.ceil(F.col("main.n") / block_rows)).otherwise(0).cast("int")
+        others = F.when(cut, F.ceil((F.col("n") - F.col("main.n")) / block_rows)).otherwise(1).cast("int")
+        placed = placed.withColumns({"_mains": mains, "_others": others, "_in_main": cut & (F.col("group") == F.col("main.group"))})
+        block = F.when(F.col("_in_main"), F.pmod(draw, F.greatest("_mains", F.lit(1)))).otherwise(F.col("_mains") + F.pmod(draw, "_others"))
+        met = F.explode(F.sequence(F.when(F.col("_in_main"), F.col("_mains")).otherwise(0), F.col("_mains") + F.col("_others") - 1))
     else:
-        tile = F.col("_home")
+        block = F.pmod(draw, F.ceil(F.col("n") / block_rows))
+        met = F.col("_block")
+    placed = placed.withColumn("_block", block.cast("int")).withColumn("_met", met)
+    side = F.when(F.col("_block") == F.col("_met"), 0).when(F.col("_block") < F.col("_met"), 1).otherwise(2)
     # The width of the band's smallest sets, to which all others can be folded.
     power = F.pow(F.lit(2.0), F.floor(F.greatest(F.col("band") * _band_step(similarity) / math.log(2), F.lit(0.0)))).cast("int")
     width = F.greatest(F.lit(64), power, F.least(4 * power, F.lit(1024)))
-    return placed.withColumn("_tile", tile).select(
-        F.xxhash64("anchor", "band", "_tile").alias("tile"), width.alias("width"), "own", (F.col("_tile") == F.col("_home")).alias("home"), "node", "n_shingles", "group"
+    return placed.select(
+        F.xxhash64("anchor", "band", F.least("_block", "_met"), F.greatest("_block", "_met")).alias("tile"), width.alias("width"), "own", side.alias("side"), "node", "n_shingles", "group"
     )
 
 
@@ -191,8 +199,8 @@ def _pairs_in(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _possible(table: pa.Table, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows whose bitmaps allow the similarity, with the largest overlap share they allow."""
-    tile, width, own, home, size, group = (
-        table.column(c).to_numpy() for c in ("tile", "width", "own", "home", "n_shingles", "group")
+    tile, width, own, side, size, group = (
+        table.column(c).to_numpy() for c in ("tile", "width", "own", "side", "n_shingles", "group")
     )
     for w in np.unique(width):
         rows = np.flatnonzero(width == w)
@@ -202,7 +210,7 @@ def _possible(table: pa.Table, similarity: int) -> Iterator[tuple[np.ndarray, np
         bits = _folded([x.as_py() for x in table.column("bits").take(pa.array(rows))], int(w))
         for left, right in _pairs_in(first):
             a, b = rows[left], rows[right]
-            ok = (own[a] | own[b]) & (home[a] | home[b]) & (group[a] != group[b])
+            ok = (own[a] | own[b]) & ((side[a] == 0) | (side[a] != side[b])) & (group[a] != group[b])
             left, right, a, b = left[ok], right[ok], a[ok], b[ok]
             differ = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1, dtype=np.int64)
             both = size[a] + size[b]

@@ -77,6 +77,20 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert jaccard_join.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_large_meetings_are_compared_two_blocks_at_a_time(spark, texts):
+    # 300 classes of their own and a group of 100 share one anchor.
+    rows = [(1, 20, True, i, 500, min(i, 300)) for i in range(400)]
+    meetings = spark.createDataFrame(rows, "anchor bigint, band int, own boolean, node bigint, n_shingles bigint, group bigint")
+    tiles = {}
+    for r in jaccard_join._tiles(meetings, 80, 40, visits=True).collect():
+        tiles.setdefault(r.tile, []).append(r)
+    assert max(map(len, tiles.values())) < 3 * 40
+    met = [frozenset((a.node, b.node)) for t in tiles.values() for i, a in enumerate(t) for b in t[:i] if a.group != b.group and (a.side == 0 or a.side != b.side)]
+    assert len(met) == len(set(met)) == 300 * 299 // 2 + 300 * 100
+    docs = documents(spark, texts)
+    assert sorted(jaccard_join.near_duplicates(docs, block_rows=3).collect()) == sorted(jaccard_join.near_duplicates(docs).collect())
+
+
 def test_repeated_passages_equal_brute_force(spark, texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
