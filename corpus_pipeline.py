@@ -18,7 +18,7 @@ from reelstat.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the corpus's languages."""
+    """Drop texts without letters and those that fit none of the corpus's languages, if it names any."""
     return language_id.in_a_known_language(docs, language_id.fit(docs))
 
 

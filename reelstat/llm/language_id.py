@@ -206,6 +206,11 @@ def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_a_known_language(documents: DataFrame, model: LanguageModel, least_score: float = 0.35) -> DataFrame:
-    """The documents that the model places in a language with at least ``least_score``."""
+    """The documents that the model places in a language with at least ``least_score``.
+
+    A model that has learned no language cannot tell them apart: all documents with a letter stay.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     columns = documents.columns
     return identified(documents, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*columns)

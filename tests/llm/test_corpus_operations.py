@@ -230,3 +230,9 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert len(held) > 30 and sum(held) >= 0.95 * len(held)
     assert {r.lang_pred for r in found if r.doc_id >= 900} == {"und"}
     assert {r.lang_pred for r in language_id.identified(df, language_id.fit(df.limit(0))).collect()} == {"und"}
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = documents(spark, ["some words", "é", "12 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.in_a_known_language(docs, language_id.fit(docs))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
