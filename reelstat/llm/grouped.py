@@ -1,11 +1,14 @@
-"""Arrow batches regrouped so that rows of one key are never parted."""
+"""Groups too large for one task: regrouped Arrow batches and rankings in two steps."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_SHARDS = 64
 
 
 def gathered(df: DataFrame, *keys: str) -> DataFrame:
@@ -35,3 +38,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def best_of_each(df: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with their ``rank`` from 1 on.
+
+    One group may hold most rows: the best of each of its shards come first, then the best of those.
+    """
+    shard = F.pmod(F.xxhash64(*df.columns), F.lit(_SHARDS))
+    for keys in ((group, shard), (group,)):
+        df = df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= k)
+    return df

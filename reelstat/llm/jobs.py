@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import jaccard_join, language_id, metric_search, mixing, pieces, projection_forest, secrets, substring_dedup, warc
+from reelstat.llm import (
+    jaccard_join, language_id, lexical_search, metric_search, mixing, personal_data, phrases, pieces, projection_forest, secrets,
+    substring_dedup, warc,
+)
 from reelstat.llm.pieces import PieceVocabulary
 from reelstat.session import new_work_dir
 
@@ -81,3 +84,20 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     found = language_id.identified(documents.select("doc_id", "text"), language_id.fit(documents))
     return found.select("doc_id", language_id.is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that say most of the words of each benchmark item."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold addresses, numbers and names of people."""
+    documents = _table(spark, tables_dir, "documents")
+    found = personal_data.scan_documents(documents, personal_data.fit(documents))
+    return found.select("doc_id", *(f"n_{kind}" for kind in personal_data.PLAIN_KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))

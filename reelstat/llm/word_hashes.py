@@ -50,20 +50,28 @@ def blocks(texts: Sequence[str | None], block_bytes: int = BLOCK_BYTES) -> Itera
         yield first, block
 
 
-def word_hashes(block: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block in order, and the number of words of each text."""
-    joined = b"\n".join(block) + b"\n"
-    if lower:
-        joined = joined.translate(_LOWER)
-    is_word = np.frombuffer(joined.translate(_IS_WORD), np.int8)
-    edges = np.flatnonzero(np.diff(is_word, prepend=np.int8(0)))
+def hashed_words(joined: bytes, is_word: bytes = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word in ``joined``; ``is_word`` maps each byte to 1 inside words."""
+    flags = np.frombuffer(joined.translate(is_word), np.int8)
+    edges = np.flatnonzero(np.diff(flags, prepend=np.int8(0), append=np.int8(0)))
     starts, ends = edges[0::2], edges[1::2]
     sums = np.frombuffer(joined, np.uint8).astype(np.uint64)
     sums += np.uint64(1)
     sums *= _power_table(_BASE, len(sums))
     np.cumsum(sums, out=sums)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = mixed((sums[ends - 1] - before) * _power_table(_BASE_INVERSE, len(sums))[starts])
+    return mixed((sums[ends - 1] - before) * _power_table(_BASE_INVERSE, len(sums))[starts]), starts, ends
+
+
+def lowered(joined: bytes) -> bytes:
+    """``joined`` with A-Z in lower case and all else as it is."""
+    return joined.translate(_LOWER)
+
+
+def word_hashes(block: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block in order, and the number of words of each text."""
+    joined = b"\n".join(block) + b"\n"
+    hashes, starts, _ = hashed_words(lowered(joined) if lower else joined)
     text_ends = np.cumsum([len(t) + 1 for t in block])
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     return hashes, counts
