@@ -127,7 +127,8 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = SCA
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     n, n_queries, longest = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(square)).first()
     trees, blocks = 1 + n // TREE_ROWS, 1 + n_queries // QUERY_ROWS
-    tree, block = F.pmod(F.xxhash64("vec_id"), F.lit(trees)), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    # Both sides of the cogroup need keys of one type: an int and a bigint go to different partitions.
+    tree, block = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (trees, blocks))
     # Each tree meets each block of queries once.
     indexed = rows.select("vec_id", "vector", "size", tree.alias("tree"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asked = rows.where("asks").select("vec_id", "vector", "size", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), block.alias("block"))

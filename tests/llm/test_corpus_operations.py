@@ -203,12 +203,31 @@ def test_vectors_equal_brute_force(spark):
     found = {r.vec_id: r for r in projection_forest.near_duplicate_vectors(df).collect()}
     assert [found[i].n_links for i in range(len(x))] == near.sum(axis=1).tolist()
     assert all(found[i].kept and not found[i].n_links for i in range(900, 905)) and len(found) == len(rows) + 5
-    best = metric_search.top_k(df, F.col("vec_id") < 3, k=4).where("vec_id < 900 and query_id < 900").collect()
-    whole = np.floor(1024 * x.astype(float))
-    for q in range(3):
-        scores = sorted((-(whole[i] @ whole[q]), i) for i in [*range(len(x)), 0] if i != q)
-        got = [r.score for r in sorted(best, key=lambda r: r["rank"]) if r.query_id == q]
-        assert set(got) <= {-s for s, _ in scores[:4]}
+
+
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_best_matches_equal_brute_force(spark, monkeypatch, coalescing):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 8)).astype(np.float32)
+    x[50:80] = x[:30]  # ties
+    rows = [(i, v.tolist(), "z") for i, v in enumerate(x)]
+    odd = [(900, None, "z"), (901, [float("nan")] * 8, "z"), (902, [None] * 8, "z"), (None, x[0].tolist(), "z")]
+    df = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, tree string")
+    monkeypatch.setattr(metric_search, "TREE_ROWS", 40)
+    monkeypatch.setattr(metric_search, "QUERY_ROWS", 5)
+    monkeypatch.setattr(metric_search, "PAGE_ROWS", 15)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalescing)
+    try:
+        found = sorted(map(tuple, metric_search.top_k(df, F.col("vec_id") % 10 == 0, k=4).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    whole = np.floor(1024 * x.astype(float)).astype(int)
+    want = []
+    for q in range(0, 300, 10):
+        best = sorted((-int(whole[i] @ whole[q]), i) for i in range(300) if i != q)[:4]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert found == want
+    assert metric_search.top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
 def test_archives_are_read_back(spark, scratch):
