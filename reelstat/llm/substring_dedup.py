@@ -29,7 +29,7 @@ from reelstat.session import checkpointed
 WINDOW = 20
 _BLOCK_BYTES = 1 << 21
 _PACKED = "bucket int, origin bigint, docs binary, hashes binary, starts binary"
-_FIXED = np.uint32(1 << 31)
+_NONE = np.empty(0, np.uint32)
 
 
 def _dealt(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -55,8 +55,9 @@ def _row(bucket: int, origin: int, *arrays: np.ndarray) -> pa.RecordBatch:
 
 
 def _rolling(anchor: int, window: int, buckets: int):
-    """Every rolling block of every text: the lower half of its hash, and its position with a flag
-    if it is a fixed block. ``docs`` holds doc_ids and word counts, to find texts by position."""
+    """Every rolling block of every text: the lower half of its hash, and twice its distance from the
+    one before, plus 1 if it is a fixed block. One more row for each block of texts has their doc_ids and word
+    counts in ``docs``, to find texts by position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origins = _origins()
@@ -70,10 +71,11 @@ def _rolling(anchor: int, window: int, buckets: int):
                     continue
                 hashes = run_hashes(words, anchor)[at]
                 fixed = (at - base[at]) % anchor == 0
-                starts = at.astype(np.uint32) | np.where(fixed, _FIXED, np.uint32(0))
                 docs, origin = np.concatenate([ids[first : first + len(block)], counts]).astype(np.int64), next(origins)
+                yield _row(origin % buckets, origin, docs, _NONE, _NONE)
                 for b, own in _dealt(hashes, buckets):
-                    yield _row(b, origin, docs, hashes[own].astype(np.uint32), starts[own])
+                    steps = 2 * np.diff(at[own], prepend=0) + fixed[own]
+                    yield _row(b, origin, _NONE, hashes[own].astype(np.uint32), steps.astype(np.uint32))
 
     return run
 
@@ -92,22 +94,33 @@ def _places(origin: int, docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch
 
 
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rolling blocks that equal a fixed block at another place."""
+    """Positions of rolling blocks that equal a fixed block at another place, and the rows with ``docs``."""
     for table in whole_groups(batches, "bucket"):
-        for origins, docs, hashes, starts in _by_bucket(table):
-            index = np.concatenate([np.frombuffer(h, np.uint32)[np.frombuffer(s, np.uint32) >= _FIXED] for h, s in zip(hashes, starts)])
-            if not len(index):
-                continue
-            known, times = np.unique(index, return_counts=True)
-            for origin, d, h, s in zip(origins, docs, hashes, starts):
-                h, s, d = np.frombuffer(h, np.uint32), np.frombuffer(s, np.uint32), np.frombuffer(d, np.int64)
-                at = np.minimum(np.searchsorted(known, h), len(known) - 1)
-                hit = (known[at] == h) & ((times[at] > 1) | (s < _FIXED))
-                if hit.any():
-                    place = (s[hit] & ~_FIXED).astype(np.int64)
-                    ids, ends = d[: len(d) // 2], np.cumsum(d[len(d) // 2 :])
-                    text = np.searchsorted(ends, place, "right")
-                    yield _places(origin, ids[text], place - np.r_[0, ends][text])
+        for origins, docs, hashes, steps in _by_bucket(table):
+            steps = [np.frombuffer(s, np.uint32) for s in steps]
+            hashes = [np.frombuffer(h, np.uint32) for h in hashes]
+            known, times = np.unique(np.concatenate([h[s % 2 == 1] for h, s in zip(hashes, steps)]), return_counts=True)
+            for origin, d, h, s in zip(origins, docs, hashes, steps):
+                if d:
+                    yield _places(origin, np.frombuffer(d, np.int64), _NONE)
+                elif len(known):
+                    at = np.minimum(np.searchsorted(known, h), len(known) - 1)
+                    hit = (known[at] == h) & ((times[at] > 1) | (s % 2 == 0))
+                    if hit.any():
+                        yield _places(origin, _NONE, np.cumsum(s >> 1, dtype=np.int64)[hit])
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hits with the doc_id of their text and their place in it, instead of a position among all texts."""
+    for table in whole_groups(batches, "origin"):
+        origins = table.column("origin").to_numpy()
+        cuts = np.flatnonzero(np.r_[True, origins[1:] != origins[:-1], True])
+        for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+            docs, starts = (np.frombuffer(b"".join(table.column(c).slice(a, b - a).to_pylist()), np.int64) for c in ("docs", "starts"))
+            if len(starts):
+                ids, ends = docs[: len(docs) // 2], np.cumsum(docs[len(docs) // 2 :])
+                text = np.searchsorted(ends, starts, "right")
+                yield _places(origins[a], ids[text], starts - np.r_[0, ends][text])
 
 
 def _spans(before: int, after: int):
@@ -200,7 +213,8 @@ def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(places: DataFrame, before: int, after: int) -> DataFrame:
-    spans = gathered(places, "origin").mapInArrow(_spans(before, after), "doc_id bigint, spans array<bigint>")
+    """Spans of each text around ``places``, whose rows of one origin lie together."""
+    spans = places.mapInArrow(_spans(before, after), "doc_id bigint, spans array<bigint>")
     return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
@@ -220,9 +234,10 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     anchor = (window + 1) // 2
     rolling = texts.where("doc_id is not null").mapInArrow(_rolling(anchor, window, buckets), _PACKED)
     places = "origin bigint, docs binary, starts binary"
-    near = checkpointed(_merged(gathered(rolling, "bucket").mapInArrow(_hits, places), window - anchor, 1))
+    hits = gathered(gathered(rolling, "bucket").mapInArrow(_hits, places), "origin").mapInArrow(_located, places)
+    near = checkpointed(_merged(hits, window - anchor, 1))
     # Both joins keep every text, so that they read one and the same shuffle of the texts.
     around = texts.join(near, "doc_id", "left").select("doc_id", F.when(F.col("spans").isNotNull(), F.col("text")).alias("text"), "spans")
-    repeats = gathered(around.mapInArrow(_windows(window, buckets), _PACKED), "bucket").mapInArrow(_repeats, places)
+    repeats = gathered(gathered(around.mapInArrow(_windows(window, buckets), _PACKED), "bucket").mapInArrow(_repeats, places), "origin")
     found = texts.join(_merged(repeats, 0, window), "doc_id", "left").select("doc_id", "text", "spans")
     return found.mapInArrow(_rest, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
