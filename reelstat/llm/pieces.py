@@ -29,11 +29,11 @@ _SPACE = 0x2581  # how the vocabulary writes a space
 _NO_PIECE = 0x110000  # beyond Unicode: stands for a character that only bytes can express
 _WORD = re.compile(r" *[^ ]+| +")
 _BASE = 0x9E3779B97F4A7C15
-_CELLS = 1 << 20
+_CELLS = 1 << 18
 _RANK_OFFSET = 300
 _CACHED_WORDS = 400_000  # per Python process; only saves time
 _CACHED_LENGTH = 40
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 300
 _NEVER = -1e9  # the score of pieces that a vocabulary keeps but does not want used
 _FILTER_BITS = 20
 
@@ -172,23 +172,27 @@ class PieceVocabulary:
         return b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
-def encoded(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+def encoded(documents: DataFrame, vocabulary: PieceVocabulary, keep_text: bool = True) -> DataFrame:
     """``documents`` with ``token_ids`` for their ``text``; null and empty texts have no tokens.
 
-    All other columns stay as they are; a column already called token_ids is replaced.
+    All other columns stay as they are; a column already called token_ids is replaced. Without
+    ``keep_text`` the texts go, which spares their way back from Python.
     """
     documents = documents.drop("token_ids")
+    kept = documents if keep_text else documents.drop("text")
+    names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = []
+            # Each slice leaves as soon as it is encoded, so that no task holds a whole batch of ids.
             for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                ids += vocabulary.encode(batch.column("text").slice(i, _TEXTS_AT_ONCE).to_pylist())
-            ends = np.cumsum([0, *map(len, ids)])
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, "token_ids"])
+                part = batch.slice(i, _TEXTS_AT_ONCE)
+                ids = vocabulary.encode(part.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, ids)])
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), tokens], [*names, "token_ids"])
 
-    return documents.mapInArrow(run, T.StructType([*documents.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    return documents.mapInArrow(run, T.StructType([*kept.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decoded(tokens: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
