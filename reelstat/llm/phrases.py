@@ -1,16 +1,16 @@
 """Phrases whose words occur together more often than by chance, per language.
 
-1. Words are counted, and pairs of words that are frequent on their own.
-2. Every place where a frequent pair starts is a suffix pointer: the codes of up to ``longest``
-   words from there on, as far as all pairs in them are frequent. Pointers are routed by their
+1. Words are counted, and so are pairs of words: the places that start with an infrequent pair are left.
+2. Where two frequent pairs follow each other starts a suffix pointer: the codes of up to ``longest``
+   words from there on, as far as all pairs in them are frequent. Pointers are routed by their three
    leading words, so that all places of one phrase meet.
-3. Each group of pointers goes through a three-way quicksort with one key per word. The pointers
+3. Each route's pointers go through a three-way quicksort with one key per word. The pointers
    equal to the pivot go on with the next word; how many they are is the count of the phrase they
    share. Parts with fewer than ``least`` pointers can hold no frequent phrase and are left.
 4. Counts of phrases and of their parts are joined for the scores.
 
 Equal suffixes of a block of texts travel as one pointer with a count, so a passage that very
-many documents share costs little. What is frequent is passed on as bitmaps of a fixed size: a wrong
+many documents share costs little. Frequent pairs are passed on as a bitmap of a fixed size: a wrong
 bit costs a needless pointer, never a phrase. Words are told apart by 64-bit hashes.
 """
 
@@ -32,7 +32,7 @@ LEAST = 100
 TOP = 2000
 NO_LANGUAGE = "und"
 FILTER_BITS = 26
-_BLOCK_BYTES = 1 << 23
+_BLOCK_BYTES = 1 << 22
 _ROUTES = 1 << 16
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_WORD = bytes(0 if b in b" \t" + _BREAKS else 1 for b in range(256))
@@ -85,48 +85,34 @@ def _is_in(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bitmap[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _counted_pairs(frequent_words):
-    """Distinct pairs of frequent words of each block with their counts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _by_language(batches):
-            fine = _is_in(frequent_words.value, words.codes)
-            codes, times = np.unique(words.pairs()[fine & words.goes_on & np.r_[fine[1:], False][: len(fine)]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(codes), pa.array(times)], ["code", "n"])
-
-    return run
+def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of words of each block with their counts."""
+    for _, words in _by_language(batches):
+        at = np.flatnonzero(words.goes_on)
+        _, first, times = np.unique(words.pairs()[at], return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([_signed(words.codes[at[first]]), _signed(words.codes[at[first] + 1]), pa.array(times)], ["code1", "code2", "n"])
 
 
 def _pointers(frequent_pairs, longest: int):
-    """Suffix pointers where frequent pairs start: two words with the count of the pair, and the longer
-    suffixes. ``route`` depends on the first two words of a pair and the first three of the others."""
+    """Suffix pointers where two frequent pairs follow each other; ``route`` depends on the first three words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _by_language(batches):
-            pairs = words.pairs()
-            on = np.r_[words.goes_on & _is_in(frequent_pairs.value, pairs), np.zeros(longest, bool)]
+            on = np.r_[words.goes_on & _is_in(frequent_pairs.value, words.pairs()), np.zeros(longest, bool)]
             codes = np.r_[words.codes, np.zeros(longest, np.uint64)]
-            at = np.flatnonzero(on)
+            at = np.flatnonzero(on[:-1] & on[1:])
             # One column per word; a suffix that ends early is filled up with zeros.
-            suffix = np.zeros((len(at), longest), np.uint64)
-            suffix[:, 0], suffix[:, 1] = codes[at], codes[at + 1]
-            alive = np.arange(len(at))
-            for depth in range(2, longest):
-                alive = alive[on[at[alive] + depth - 1]]
-                suffix[alive, depth] = codes[at[alive] + depth]
-            whole = suffix[suffix[:, 2] != 0] if longest > 2 else suffix[:0]
-            only = suffix.copy()
-            only[:, 2:] = 0
-            for rows in (only, whole):
-                key = rows[:, 0].copy()
-                for depth in range(1, longest):
-                    key = mixed(key * _PAIR + rows[:, depth])
-                _, first, times = np.unique(key, return_index=True, return_counts=True)
-                rows = rows[first]
-                route = mixed(rows[:, 0] * _PAIR + rows[:, 1])
-                route = mixed(route + rows[:, 2]) if longest > 2 else route
-                columns = [pa.array((route & np.uint64(_ROUTES - 1)).astype(np.int32)), *(_signed(np.ascontiguousarray(c)) for c in rows.T), pa.array(times)]
-                yield pa.RecordBatch.from_arrays(columns, ["route", *_columns(longest), "n"])
+            suffix, alive = [codes[at + depth] for depth in range(3)], np.ones(len(at), bool)
+            for depth in range(3, longest):
+                alive = alive & on[np.minimum(at + depth - 1, len(on) - 1)]
+                suffix.append(np.where(alive, codes[np.minimum(at + depth, len(codes) - 1)], np.uint64(0)))
+            route = mixed(mixed(suffix[0] * _PAIR + suffix[1]) * _PAIR + suffix[2])
+            key = route
+            for more in suffix[3:]:
+                key = mixed(key * _PAIR + more)
+            _, first, times = np.unique(key, return_index=True, return_counts=True)
+            columns = [pa.array((route[first] & np.uint64(_ROUTES - 1)).astype(np.int32)), *(_signed(c[first]) for c in suffix), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["route", *_columns(longest), "n"])
 
     return run
 
@@ -158,30 +144,40 @@ def frequent_prefixes(keys: list[np.ndarray], sizes: np.ndarray, least: int) ->
 
 
 def _phrases(longest: int, least: int):
+    """Phrases of three words or more; those are what the pointers of one route share."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "route"):
             keys = [table.column(c).to_numpy() for c in _columns(longest)]
-            sizes = table.column("n").to_numpy()
-            is_pair = keys[2] == 0 if longest > 2 else np.ones(len(sizes), bool)
-            found = []
-            # Pairs and longer suffixes count for themselves: the longer ones repeat the pairs' places.
-            for own, lengths in ((is_pair, (2,)), (~is_pair, range(3, longest + 1))):
-                if sizes[own].sum() >= least:
-                    part = [k[own] for k in keys]
-                    found += [([int(k[i]) for k in part[:m]], n) for i, m, n in frequent_prefixes(part, sizes[own], least) if m in lengths]
+            prefixes = frequent_prefixes(keys, table.column("n").to_numpy(), least)
+            found = [([int(k[row]) for k in keys[:length]], n) for row, length, n in prefixes if length > 2]
             codes, counts = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int64())), pa.array(counts, pa.int64())], ["codes", "a"])
 
     return run
 
 
-def _bitmap(codes: DataFrame):
-    """A broadcast bitmap of 2**FILTER_BITS bits, one set for each ``code``."""
-    slot = F.col("code").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = codes.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
+def _longer_phrases(texts: DataFrame, pairs: DataFrame, longest: int, least: int) -> DataFrame:
+    codes = ", ".join(f"{c} bigint" for c in _columns(longest))
+    pointers = texts.mapInArrow(_pointers(_bitmap(pairs), longest), f"route int, {codes}, n bigint")
+    return gathered(pointers, "route").mapInArrow(_phrases(longest, least), "codes array<bigint>, a bigint")
+
+
+def _bitmap(pairs: DataFrame):
+    """A broadcast bitmap of 2**FILTER_BITS bits, one set for each pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = (batch.column(c).to_numpy().view(np.uint64) for c in ("code1", "code2"))
+            slot = mixed(first * _PAIR + second) & np.uint64((1 << FILTER_BITS) - 1)
+            columns = [pa.array((slot >> np.uint64(6)).astype(np.int32)), _signed(np.uint64(1) << (slot & np.uint64(63)))]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "bits"])
+
+    slots = pairs.select("code1", "code2").mapInArrow(run, "place int, bits bigint")
+    bits = slots.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bitmap[bits.column("place").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
-    return codes.sparkSession.sparkContext.broadcast(bitmap)
+    return pairs.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _parts(codes: str, least: int) -> F.Column:
@@ -221,10 +217,11 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     counted = texts.mapInArrow(_counted_words, "lang string, word string, code bigint, n bigint")
     counted = checkpointed(counted.groupBy("lang", "word", "code").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("word").isNull()))
     words, totals = counted.where("word is not null"), counted.where("word is null").select("lang", "n")
-    pairs = texts.mapInArrow(_counted_pairs(_bitmap(words)), "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    codes = ", ".join(f"{c} bigint" for c in _columns(longest))
-    pointers = texts.mapInArrow(_pointers(_bitmap(pairs.where(F.col("n") >= least)), longest), f"route int, {codes}, n bigint")
-    phrases = checkpointed(gathered(pointers, "route").mapInArrow(_phrases(longest, least), "codes array<bigint>, a bigint"))
+    pairs = texts.mapInArrow(_counted_pairs, "code1 bigint, code2 bigint, n bigint").groupBy("code1", "code2").agg(F.sum("n").alias("n"))
+    pairs = checkpointed(pairs.where(F.col("n") >= least))
+    phrases = pairs.select(F.array("code1", "code2").alias("codes"), F.col("n").alias("a"))
+    if longest > 2:
+        phrases = checkpointed(phrases.unionAll(_longer_phrases(texts, pairs, longest, least)))
     inner = phrases.where(F.size("codes") > 2).select("a", F.explode(_parts("codes", 2)).alias("codes")).groupBy("codes").agg(F.max("a").alias("longer"))
     kept = _scored(phrases, words, totals).join(inner, "codes", "left").where("longer is null or longer < a")
     spelled = kept.select("codes", F.posexplode("codes").alias("at", "code")).join(words.select("code", "word"), "code").groupBy("codes").agg(
