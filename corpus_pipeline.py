@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, source and token ids of each document of the mix."""
     vocabulary = pieces.PieceVocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    return pieces.encoded(docs.select("doc_id", "source", "text"), vocabulary).select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    return pieces.encoded(docs.select("doc_id", "source", "text"), vocabulary, keep_text=False).select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
