@@ -85,3 +85,20 @@ DETAIL_COLUMNS = [
 
 # Stored releases table, key release_id.
 RELEASE_COLUMNS = DETAIL_COLUMNS[:-1] + ["enriched_through"]
+RELEASES = T.StructType(
+    [
+        *[T.StructField(c, S) for c in ("release_id", "title_id", "title")],
+        T.StructField("rating", D),
+        T.StructField("runtime_min", I),
+        T.StructField("release_date", T.DateType()),
+        T.StructField("genres", T.ArrayType(S)),
+        T.StructField("domestic_total", L),
+        T.StructField("world_total", L),
+        *[T.StructField(c, S) for c in ("budget_text", "country", "synopsis", "poster_url")],
+        T.StructField("director", PERSON),
+        T.StructField("main_cast", T.ArrayType(MAIN_CAST_ENTRY)),
+        T.StructField("full_cast", T.ArrayType(FULL_CAST_ENTRY)),
+        T.StructField("enriched_through", PERIOD),
+        T.StructField("details_fetched_at", T.TimestampType()),
+    ]
+)

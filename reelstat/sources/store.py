@@ -7,9 +7,10 @@ Plain Parquet has no in-place update, so:
   yet, which makes every write idempotent (replays and reruns add nothing).
 * rejected rows go to a quarantine, keyed by a fingerprint of the raw row so a replay
   does not add them twice.
-* ``releases`` is rewritten as a new version folder; the version becomes current only
-  when its manifest row is appended, after the data is committed. Readers take the
-  latest version named in the manifest, so a half-written version is never read.
+* ``releases`` is kept in hash buckets. An update rewrites only the buckets it touches, into
+  a new folder; they become current when the manifest names them, in one append after the
+  data is committed. Readers take each bucket's latest folder named in the manifest, so a
+  half-written version is never read.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.operators import cleaning
-from reelstat.schemas import CHART, CHART_COLUMNS, RAW_CHART_COLUMNS, RELEASE_COLUMNS
+from reelstat.schemas import CHART, CHART_COLUMNS, RAW_CHART_COLUMNS, RELEASE_COLUMNS, RELEASES
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -34,9 +35,13 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType()),
         T.StructField("written_at", T.TimestampType()),
         T.StructField("folder", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
+# Fixed for the life of a store: a release's bucket follows from its ID and this number.
+RELEASE_BUCKETS = 64
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet dataset has been committed at ``path``."""
@@ -50,10 +55,10 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def raw_fingerprint() -> F.Column:
+def raw_fingerprint(prefix: str = "") -> F.Column:
     """Identity of a raw chart row: a digest of every raw column and the fetch time, in which a
     missing value differs from any other value."""
-    row = F.struct(*[F.col(c) for c in RAW_CHART_COLUMNS if c != "fetched_at"], "fetched_at")
+    row = F.struct(*[F.col(prefix + c).alias(c) for c in [*RAW_CHART_COLUMNS, "fetched_at"]])
     return F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
 
 
@@ -92,10 +97,23 @@ class Manifest:
         version = 1 if latest is None else latest[0] + 1
         return version, f"version={version}-{uuid.uuid4().hex[:12]}"
 
+    def folders(self, table_name: str) -> dict[int, str | None]:
+        """The folder of each bucket's newest committed version (none for an emptied bucket)."""
+        newest = F.max(F.struct("version", "folder"))
+        rows = self.read().filter(F.col("table_name") == table_name).groupBy("bucket").agg(newest.alias("v")).collect()
+        return {r.bucket: r.v.folder for r in rows}
+
     def commit(self, table_name: str, version: int, row_count: int, folder: str) -> None:
+        self._append([(table_name, version, row_count, folder, None)])
+
+    def commit_buckets(self, table_name: str, version: int, buckets: dict[int, tuple[int, str | None]]) -> None:
+        """Switch all ``buckets`` (row count and folder of each) at once."""
+        self._append([(table_name, version, count, folder, bucket) for bucket, (count, folder) in sorted(buckets.items())])
+
+    def _append(self, entries: list[tuple]) -> None:
         now = datetime.now(timezone.utc)
-        entry = self.spark.createDataFrame([(table_name, version, row_count, now, folder)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.path)
+        rows = [(name, version, count, now, folder, bucket) for name, version, count, folder, bucket in entries]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class Store:
@@ -122,8 +140,10 @@ class Store:
     def ingest_raw(self, raw: DataFrame) -> None:
         """Type and validate raw rows, quarantine the rejected ones and store new keys
         (first arrival wins). Repeating it with the same input changes nothing."""
-        raw_cols = F.struct(*RAW_CHART_COLUMNS).alias("raw")
-        cleaned = cleaning.clean_chart_rows(raw, keep=(raw_fingerprint().alias("fingerprint"), raw_cols))
+        # Only rejected rows need their raw text and fingerprint, so only theirs are cached.
+        is_rejected = F.col("reject_reason").isNotNull()
+        cleaned = cleaning.clean_chart_rows(raw, keep=(F.struct(*RAW_CHART_COLUMNS, "fetched_at").alias("raw"),))
+        cleaned = cleaned.withColumns({"fingerprint": F.when(is_rejected, raw_fingerprint("raw.")), "raw": F.when(is_rejected, F.col("raw").dropFields("fetched_at"))})
         cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.quarantine_rows(cleaning.rejected(cleaned).select("fingerprint", "reject_reason", "raw", "fetched_at"))
@@ -146,37 +166,62 @@ class Store:
         """
         deduped = cleaning.first_arrival_per_key(accepted_rows)
         if not exists(self.spark, self.chart_path):
-            deduped.write.mode("append").partitionBy("year").parquet(self.chart_path)
+            self._append_chart(deduped)
             return
         deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             years = [r.year for r in deduped.select("year").distinct().collect()]
             stored = self.chart().filter(F.col("year").isin(years)).select(*cleaning.CHART_KEY)
             new = deduped.join(stored, cleaning.CHART_KEY, "left_anti")
-            new.write.mode("append").partitionBy("year").parquet(self.chart_path)
+            self._append_chart(new)
         finally:
             deduped.unpersist()
 
+    def _append_chart(self, rows: DataFrame) -> None:
+        # Balanced by year: few files for a small append, several for a year with many rows.
+        rows.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(self.chart_path)
+
     # releases
 
-    def releases_with_times(self) -> DataFrame | None:
-        folder = self.manifest.folder("releases")
-        return None if folder is None else self.spark.read.parquet(os.path.join(self.releases_root, folder))
+    def releases_with_times(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Stored releases with the time of their details, of all or some buckets; none before the first write."""
+        folders = self.manifest.folders("releases")
+        if not folders:
+            return None
+        paths = [os.path.join(self.releases_root, f) for b, f in sorted(folders.items()) if f and (buckets is None or b in buckets)]
+        return self.spark.read.schema(RELEASES).parquet(*paths) if paths else self.spark.createDataFrame([], RELEASES)
 
     def releases(self) -> DataFrame | None:
         stored = self.releases_with_times()
         return None if stored is None else stored.select(*RELEASE_COLUMNS)
 
-    def write_releases(self, releases_with_times: DataFrame) -> int:
-        """Write a new version of releases, then switch the manifest to it."""
+    def upsert_releases(self, rows: DataFrame) -> int:
+        """Store ``rows`` (one per release) in place of the stored ones, rewriting only their buckets."""
+        touched = [r.bucket for r in rows.select(_release_bucket().alias("bucket")).distinct().collect()]
+        stored = self.releases_with_times(touched)
+        if stored is None:
+            return self.write_releases(rows)
+        return self._write_buckets(stored.join(rows.select("release_id"), "release_id", "left_anti").unionByName(rows), touched)
+
+    def write_releases(self, rows: DataFrame) -> int:
+        """Store ``rows`` in place of the whole table."""
+        return self._write_buckets(rows, list(range(RELEASE_BUCKETS)))
+
+    def _write_buckets(self, rows: DataFrame, buckets: list[int]) -> int:
         version, folder = self.manifest.next_version("releases")
         path = os.path.join(self.releases_root, folder)
-        releases_with_times.write.mode("errorifexists").parquet(path)
-        count = self.spark.read.parquet(path).count()
-        self.manifest.commit("releases", version, count, folder)
+        rows.withColumn("bucket", _release_bucket()).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        found = {}
+        if exists(self.spark, path):
+            found = {r.bucket: r["count"] for r in self.spark.read.parquet(path).groupBy("bucket").count().collect()}
+        self.manifest.commit_buckets("releases", version, {b: (found.get(b, 0), f"{folder}/bucket={b}" if b in found else None) for b in buckets})
         return version
 
 
+def _release_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("release_id"), F.lit(RELEASE_BUCKETS)).cast("int")
+
+
 def export_snapshot(
     spark: SparkSession, tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
 ) -> DataFrame:

@@ -66,8 +66,8 @@ def chart_stream_ingest(
 
 def upsert_details(store: Store, records: DataFrame) -> None:
     """Upsert typed details records into the releases table: per release the latest
-    record wins, replacing the stored row only when strictly later. The new table is
-    written as a new version, unless no record is later than what is stored."""
+    record wins, replacing the stored row only when strictly later. Only the buckets of
+    those releases are rewritten; nothing is when no record is later than what is stored."""
     chart = store.chart()
     candidates = cleaning.latest_details(cleaning.clean_release_details(records), chart, keep_fetched_at=True)
     stored = store.releases_with_times()
@@ -80,10 +80,8 @@ def upsert_details(store: Store, records: DataFrame) -> None:
     ).drop("_old_at")
     winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if winners.isEmpty():
-            return
-        merged = stored.join(winners.select("release_id"), "release_id", "left_anti").unionByName(winners)
-        store.write_releases(merged)
+        if not winners.isEmpty():
+            store.upsert_releases(winners)
     finally:
         winners.unpersist()
 

@@ -160,7 +160,16 @@ def test_releases_versions_switch_after_commit(spark, odd_dir, scratch):
     v1 = _rows(store.releases())
     streams.upsert_details(store, t.raw_details())
     assert _rows(store.releases()) == v1
+    assert store.manifest.latest("releases")[0] == 1
+    # One record fetched later makes a new version of one bucket; all others stay as they are.
+    before = store.manifest.folders("releases")
+    newer = t.raw_details().where(F.col("release_id") == v1[0][0]).limit(1)
+    streams.upsert_details(store, newer.withColumns({"title": F.lit("new title"), "fetched_at": F.lit("2035-01-01").cast("timestamp")}))
     assert store.manifest.latest("releases")[0] == 2
+    after = store.manifest.folders("releases")
+    assert len([b for b in after if after[b] != before[b]]) == 1
+    changed = _rows(store.releases())
+    assert [a[2] for a, b in zip(changed, v1) if a != b] == ["new title"] and len(changed) == len(v1)
 
 
 def test_rejected_rows_that_differ_in_which_field_is_missing_are_both_kept(spark):
@@ -175,5 +184,5 @@ def test_folder_left_by_a_stopped_run_blocks_nothing(spark, scratch):
     for rows in (3, 4):
         version, folder = store.manifest.next_version("releases")
         spark.range(9).write.parquet(os.path.join(store.releases_root, folder))  # never committed
-        assert store.write_releases(spark.range(rows)) == version
+        assert store.write_releases(spark.createDataFrame([(f"rl{i}",) for i in range(rows)], "release_id string")) == version
         assert store.releases_with_times().count() == rows
