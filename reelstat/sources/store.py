@@ -241,18 +241,18 @@ def export_snapshot(
 RESTORE_STATE_SCHEMA = T.StructType([T.StructField("last_seen", T.LongType()), T.StructField("restored_at", T.TimestampType())])
 
 
+def snapshot_rows(spark: SparkSession, snapshot: str, table_name: str = "chart") -> int:
+    """Rows of a table by the snapshot's manifest."""
+    rows = spark.read.parquet(os.path.join(snapshot, "_manifest")).filter(F.col("table_name") == table_name).select("row_count").first()
+    return 0 if rows is None else rows.row_count
+
+
 def restore_snapshot(spark: SparkSession, store: Store, snapshot: str, fmt: str = "parquet") -> bool:
     """Load a published snapshot into ``store`` when the store is empty or the
     snapshot's chart count exceeds the last count seen. Stored rows are never dropped:
     only keys not yet stored are appended. Returns whether anything was loaded."""
     state_path = os.path.join(store.root, "_restore_state")
-    published = (
-        spark.read.parquet(os.path.join(snapshot, "_manifest"))
-        .filter(F.col("table_name") == "chart")
-        .select("row_count")
-        .first()
-    )
-    published_count = 0 if published is None else published.row_count
+    published_count = snapshot_rows(spark, snapshot)
     last_seen = None
     if exists(spark, state_path):
         last_row = spark.read.parquet(state_path).agg(F.max_by("last_seen", "restored_at").alias("v")).first()

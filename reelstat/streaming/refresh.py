@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat import functions as fx
 from reelstat.plans import extract, incremental
 from reelstat.schemas import CRAWL_PAGES, PERIOD
 from reelstat.sources import pages
@@ -53,16 +54,18 @@ class PageRecords:
     def _append(self, kind: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(os.path.join(self.root, kind))
 
-    def ingest_weekends(self, store: Store, crawl_pages: DataFrame) -> None:
-        """Store the chart rows of weekend pages not read before. The pages are marked as read
-        last: a run stopped in between reads them again, which adds no row twice."""
+    def ingest_weekends(self, store: Store, crawl_pages: DataFrame, later_than: tuple[int, int] | None = None) -> None:
+        """Store the chart rows of weekend pages not read before, or only those later than a
+        (year, week). The pages are marked as read last: a run stopped in between reads them
+        again, which adds no row twice."""
         seen = self.read(pages.WEEKEND)
         found = pages.latest_page_fetches(crawl_pages.filter(pages.page_kind("url") == pages.WEEKEND))
         fresh = pages.unread(found, seen).select(F.col("url").alias("page_url"), "fetched_at")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not fresh.isEmpty():
-                store.ingest_raw(extract.extract_chart_rows(crawl_pages, seen))
+                rows = extract.extract_chart_rows(crawl_pages, seen)
+                store.ingest_raw(rows if later_than is None else rows.where(_is_later(later_than)))
                 self._append(pages.WEEKEND, fresh)
         finally:
             fresh.unpersist()
@@ -72,6 +75,13 @@ class PageRecords:
         self._append(kind, extract.detail_page_records(crawl_pages, kind, only_ids, self.read(kind)))
 
 
+def _is_later(marker: tuple[int, int]) -> F.Column:
+    """Whether a raw chart row is later than ``marker``; rows without a readable period stay, to be rejected."""
+    period = F.struct(fx.parse_int("year").alias("year"), fx.parse_int("week").alias("week"))
+    known = period["year"].isNotNull() & period["week"].isNotNull()
+    return ~known | (period > F.struct(*[F.lit(x).cast("int") for x in marker]))
+
+
 def _missing_details(store: Store) -> DataFrame:
     releases = store.releases()
     if releases is None:
@@ -95,19 +105,24 @@ def _counts(store: Store) -> tuple[int, int]:
     return store.chart().count(), 0 if releases is None else releases.count()
 
 
+def apply_pages(store: Store, crawl_pages: DataFrame, later_than: tuple[int, int] | None = None) -> None:
+    """Steps 2 to 5 of a refresh; ``later_than`` leaves out chart rows of weeks up to that one."""
+    records = PageRecords(store)
+    records.ingest_weekends(store, crawl_pages, later_than)
+    missing = _missing_details(store)
+    records.read_details(pages.RELEASE, crawl_pages, missing.select(F.col("release_id").alias("id")))
+    films = records.latest(pages.RELEASE).join(missing, "release_id", "left_semi").select(F.col("title_id").alias("id"))
+    for kind in (pages.TITLE, pages.CREDITS):
+        records.read_details(kind, crawl_pages, films)
+    _enrich(store, records, missing)
+
+
 def refresh_from_pages(spark: SparkSession, store: Store, crawl_pages: DataFrame, expected: int = 0) -> DataFrame:
     """Run one refresh, unless the chart holds fewer than ``expected`` rows; returns
     ``(table_name, rows_before, rows_after, added)`` per table."""
     before = after = _counts(store)
     if is_loaded(store, expected):
-        records = PageRecords(store)
-        records.ingest_weekends(store, crawl_pages)
-        missing = _missing_details(store)
-        records.read_details(pages.RELEASE, crawl_pages, missing.select(F.col("release_id").alias("id")))
-        films = records.latest(pages.RELEASE).join(missing, "release_id", "left_semi").select(F.col("title_id").alias("id"))
-        for kind in (pages.TITLE, pages.CREDITS):
-            records.read_details(kind, crawl_pages, films)
-        _enrich(store, records, missing)
+        apply_pages(store, crawl_pages)
         after = _counts(store)
     return spark.createDataFrame(
         [("chart", before[0], after[0]), ("releases", before[1], after[1])],
