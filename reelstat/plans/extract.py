@@ -3,12 +3,14 @@ title facts, synopses, headline casts and credits, and the assembled details rec
 
 Spark picks each URL's usable page (``sources.pages``), filters it to one page kind
 before any Python runs, and hands batches of bodies to the parsers in
-``sources.page_parsers`` through ``mapInArrow``. Everything after parsing (JSON access,
+``sources.page_parsers`` through ``mapInArrow``. Where fields stand on a page is configured in
+``sources.layouts``; every extractor takes other ``layouts``. Everything after parsing (JSON access,
 joins between page kinds) is Spark again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from reelstat import functions as fx
 from reelstat.sources import page_parsers as pp
 from reelstat.sources import pages
+from reelstat.sources.layouts import DEFAULT_LAYOUTS, Layout
 
 
 # Parser and layout of the three kinds of page that a details record is made of.
@@ -30,7 +33,8 @@ DETAIL_PAGES = {
 
 
 def _parsed(
-    crawl_pages: DataFrame, kind: str, fn, ddl: str, only_ids: DataFrame | None = None, seen: DataFrame | None = None
+    crawl_pages: DataFrame, kind: str, fn, ddl: str, only_ids: DataFrame | None = None, seen: DataFrame | None = None,
+    layouts: Sequence[Layout] = DEFAULT_LAYOUTS,
 ) -> DataFrame:
     """Parse the usable pages of one kind; ``only_ids`` (one column ``id``) keeps only
     pages whose URL carries one of those IDs in segment 4, and ``seen`` (``page_url``,
@@ -40,13 +44,30 @@ def _parsed(
     if only_ids is not None:
         keyed = crawl_pages.withColumn("id", fx.id_from_url("url", 4))
         crawl_pages = keyed.join(only_ids.select("id").distinct(), "id", "left_semi").drop("id")
-    bodies = pages.usable_pages(crawl_pages, kind, seen).select("url", "fetched_at", "html")
-    return bodies.mapInArrow(partial(fn, schema=arrow), schema)
+    bodies = pages.usable_pages(crawl_pages, kind, seen).select("url", "fetched_at", _utc_day().alias("fetched_on"), "html")
+    return bodies.mapInArrow(partial(fn, schema=arrow, layouts=tuple(layouts)), schema)
 
 
-def extract_weekend_links(crawl_pages: DataFrame) -> DataFrame:
+def _utc_day() -> F.Column:
+    return F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
+
+
+def extract_by_layout(crawl_pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per element that a selector finds: url, field, position (from 1 in page order), value, from_date.
+
+    Each usable page is read by the selectors that were in force on its UTC fetch date. Kinds
+    of pages without a selector are not parsed.
+    """
+    schema = StructType.fromDDL("url string, field string, position int, value string, from_date date")
+    kinds = sorted({layout.kind for layout in layouts})
+    wanted = crawl_pages.where(pages.page_kind("url").isin(kinds))
+    bodies = pages.usable_pages(wanted).select("url", "fetched_at", _utc_day().alias("fetched_on"), "kind", "html")
+    return bodies.mapInArrow(partial(pp.field_batches, schema=to_arrow_schema(schema), layouts=tuple(layouts)), schema)
+
+
+def extract_weekend_links(crawl_pages: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """One row per linked date cell of each usable year index page."""
-    return _parsed(crawl_pages, pages.YEAR_INDEX, pp.weekend_link_batches, pp.WEEKEND_LINK_SCHEMA)
+    return _parsed(crawl_pages, pages.YEAR_INDEX, pp.weekend_link_batches, pp.WEEKEND_LINK_SCHEMA, layouts=layouts)
 
 
 def extract_chart_rows(crawl_pages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
@@ -54,18 +75,18 @@ def extract_chart_rows(crawl_pages: DataFrame, seen: DataFrame | None = None) ->
     return _parsed(crawl_pages, pages.WEEKEND, pp.chart_row_batches, pp.RAW_CHART_SCHEMA, seen=seen)
 
 
-def extract_release_summary(crawl_pages: DataFrame) -> DataFrame:
+def extract_release_summary(crawl_pages: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """Film link, labelled values and lifetime totals of each usable release page."""
-    return _parsed(crawl_pages, pages.RELEASE, pp.release_summary_batches, pp.RELEASE_SUMMARY_SCHEMA)
+    return _parsed(crawl_pages, pages.RELEASE, pp.release_summary_batches, pp.RELEASE_SUMMARY_SCHEMA, layouts=layouts)
 
 
-def title_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+def title_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """Every field read from usable title pages, parsed once."""
-    return _parsed(crawl_pages, pages.TITLE, pp.title_page_batches, pp.TITLE_PAGE_SCHEMA, only_ids)
+    return _parsed(crawl_pages, pages.TITLE, pp.title_page_batches, pp.TITLE_PAGE_SCHEMA, only_ids, layouts=layouts)
 
 
-def extract_title_facts(crawl_pages: DataFrame) -> DataFrame:
-    return title_pages(crawl_pages).select(
+def extract_title_facts(crawl_pages: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
+    return title_pages(crawl_pages, layouts=layouts).select(
         "title_id", "title", "rating", "poster_url", "country", "budget_text", "fetched_at"
     )
 
@@ -77,21 +98,21 @@ def synopsis_column() -> F.Column:
     return F.when(has_key, F.get_json_object(ld, "$.description")).otherwise(F.col("meta_description"))
 
 
-def extract_synopsis(crawl_pages: DataFrame) -> DataFrame:
-    return title_pages(crawl_pages).select("title_id", synopsis_column().alias("synopsis"))
+def extract_synopsis(crawl_pages: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
+    return title_pages(crawl_pages, layouts=layouts).select("title_id", synopsis_column().alias("synopsis"))
 
 
-def extract_main_cast(crawl_pages: DataFrame) -> DataFrame:
-    return title_pages(crawl_pages).select("title_id", "main_cast")
+def extract_main_cast(crawl_pages: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
+    return title_pages(crawl_pages, layouts=layouts).select("title_id", "main_cast")
 
 
-def extract_credits(crawl_pages: DataFrame) -> DataFrame:
+def extract_credits(crawl_pages: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """First director and every cast-table row (spacer rows as all-NULL entries)."""
-    return credit_pages(crawl_pages).select("title_id", "director", "full_cast")
+    return credit_pages(crawl_pages, layouts=layouts).select("title_id", "director", "full_cast")
 
 
-def credit_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
-    return _parsed(crawl_pages, pages.CREDITS, pp.credits_batches, pp.CREDITS_SCHEMA, only_ids)
+def credit_pages(crawl_pages: DataFrame, only_ids: DataFrame | None = None, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
+    return _parsed(crawl_pages, pages.CREDITS, pp.credits_batches, pp.CREDITS_SCHEMA, only_ids, layouts=layouts)
 
 
 def detail_page_records(

@@ -1,7 +1,7 @@
 """Per-page extractors, run by ``mapInArrow`` over batches of usable pages.
 
 Each ``*_batches`` function takes an iterator of Arrow record batches with columns
-``url, fetched_at, html`` and yields batches in its output schema. Pages are independent,
+``url, fetched_at, fetched_on, html`` and the page layouts, and yields batches in its output schema. Pages are independent,
 so the work spreads over every partition; Spark selects the pages and does every join and
 aggregate around these functions.
 """
@@ -13,7 +13,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
+from reelstat.sources import pages
 from reelstat.sources.html_tree import Node, parse, segment
+from reelstat.sources.layouts import Layout, Page
 
 WEEK_LINK = re.compile(r"/weekend/(\d{4})W(\d{2})")
 URL_YEAR = re.compile(r"(\d{4})W")
@@ -53,11 +55,11 @@ SUMMARY_LABELS = {
 }
 
 
-def _rows(batches: Iterator[pa.RecordBatch]):
+def _rows(batches: Iterator[pa.RecordBatch], kind: str, layouts: tuple[Layout, ...]):
     for batch in batches:
         cols = batch.to_pydict()
-        for url, fetched_at, html in zip(cols["url"], cols["fetched_at"], cols["html"]):
-            yield url, fetched_at, parse(html or "")
+        for url, fetched_at, day, html in zip(cols["url"], cols["fetched_at"], cols["fetched_on"], cols["html"]):
+            yield url, fetched_at, Page(parse(html or ""), kind, day, layouts)
 
 
 def _emit(records: list[dict], schema: pa.Schema) -> pa.RecordBatch:
@@ -80,15 +82,13 @@ def _first_h1_text(doc: Node) -> str | None:
     return None if h1 is None else h1.text()
 
 
-def weekend_links(doc: Node, url: str):
-    heading = _first_h1_text(doc)
+def weekend_links(page: Page, url: str):
+    heading = _first_h1_text(page.doc)
     words = heading.split() if heading else []
     page_year = int(words[-1]) if words and words[-1].isdigit() else None
-    for cell in doc.elements():
-        if cell.tag not in ("td", "th") or not {"date-interval", "text-left"} <= cell.classes():
-            continue
+    for cell in page.all("week_cell"):
         link = cell.find("a")
-        if link is None:
+        if cell.tag not in ("td", "th") or link is None:
             continue
         href = link.attrs.get("href")
         m = WEEK_LINK.search(href or "")
@@ -101,11 +101,11 @@ def weekend_links(doc: Node, url: str):
         }
 
 
-def chart_rows(doc: Node, url: str, fetched_at):
-    table = doc.find("table")
+def chart_rows(page: Page, url: str, fetched_at):
+    table = page.doc.find("table")
     if table is None:
         return
-    heading = _first_h1_text(doc)
+    heading = _first_h1_text(page.doc)
     week = heading[-2:] if heading is not None else None
     m = URL_YEAR.search(url or "")
     year = m.group(1) if m else None
@@ -127,7 +127,8 @@ def chart_rows(doc: Node, url: str, fetched_at):
         yield record
 
 
-def release_summary(doc: Node, url: str, fetched_at) -> dict:
+def release_summary(page: Page, url: str, fetched_at) -> dict:
+    doc = page.doc
     box = next((el for el in doc.elements() if any(c.startswith("box") for c in el.classes())), None)
     link = box.find("a") if box is not None else None
     record = {
@@ -140,18 +141,19 @@ def release_summary(doc: Node, url: str, fetched_at) -> dict:
         "world_total": None,
         "fetched_at": fetched_at,
     }
-    for item in doc.find_all(cls="summary-item"):
+    for item in page.all("labelled_value"):
         spans = list(item.find_all("span"))
         if len(spans) >= 2:
             column = SUMMARY_LABELS.get(spans[0].text().strip())
             if column:
                 record[column] = spans[1].text()
+    takings = {id(el) for el in page.all("takings")}
     for block in doc.elements():
         spans = [c for c in block.children if isinstance(c, Node) and c.tag == "span"]
         if not spans:
             continue
         label = spans[0].text().strip()
-        money = next((s for s in spans if "money" in s.classes()), None)
+        money = next((s for s in spans if id(s) in takings), None)
         if label == "Domestic":
             record["domestic_total"] = money.text() if money is not None else None
         elif label == "Worldwide":
@@ -159,22 +161,22 @@ def release_summary(doc: Node, url: str, fetched_at) -> dict:
     return record
 
 
-def title_page(doc: Node, url: str, fetched_at) -> dict:
-    rating = doc.find(cls="rating-score")
-    poster_block = doc.find(cls="poster")
+def title_page(page: Page, url: str, fetched_at) -> dict:
+    doc = page.doc
+    poster_block = page.first("poster")
     poster = poster_block.find("img") if poster_block is not None else None
     country = None
-    for item in doc.find_all(cls="meta-item"):
+    for item in page.all("fact"):
         texts = item.text_nodes()
         if texts and texts[0].strip() == "Country of origin":
             country = texts[1] if len(texts) > 1 else None
             break
-    money_item = doc.find(cls="money-item")
+    money_item = page.first("budget")
     money_texts = money_item.text_nodes() if money_item is not None else []
     ld = next((s for s in doc.find_all("script") if s.attrs.get("type") == "application/ld+json"), None)
     meta = doc.find("meta", name="description")
     cast = []
-    for item in doc.find_all(cls="cast-item"):
+    for item in page.all("actor"):
         link = item.find("a")
         img = item.find("img")
         cast.append(
@@ -187,7 +189,7 @@ def title_page(doc: Node, url: str, fetched_at) -> dict:
     return {
         "title_id": segment(url, 4),
         "title": _first_h1_text(doc),
-        "rating": rating.text() if rating is not None else None,
+        "rating": page.value("rating"),
         "poster_url": poster.attrs.get("src") if poster is not None else None,
         "country": country,
         "budget_text": money_texts[1] if len(money_texts) >= 2 else None,
@@ -206,46 +208,57 @@ def _person(link: Node | None) -> dict:
     }
 
 
-def credits_page(doc: Node, url: str, fetched_at) -> dict:
+def credits_page(page: Page, url: str, fetched_at) -> dict:
     director = None
-    anchor = doc.find(id="director")
+    anchor = page.doc.find(id="director")
     if anchor is not None:
         table = next((el for el in anchor.following_elements() if el.tag == "table"), None)
         link = table.find("a") if table is not None else None
         if link is not None:
             director = _person(link)
     cast = []
-    cast_table = doc.find("table", cls="cast-list")
+    cast_table = page.first("cast")
     if cast_table is not None:
         for tr in cast_table.find_all("tr"):
-            link = tr.find("a")
-            if link is not None and "character" in (link.parent.classes() if link.parent else set()):
-                link = None
-            character = tr.find("td", cls="character")
+            character = page.first("character", tr)
             role_link = character.find("a") if character is not None else None
             img = tr.find("img")
-            entry = _person(link)
+            entry = _person(tr.find("a"))
             entry["role"] = role_link.text() if role_link is not None else None
             entry["image_url"] = img.attrs.get("loadlate") if img is not None else None
             cast.append(entry)
     return {"title_id": segment(url, 4), "director": director, "full_cast": cast, "fetched_at": fetched_at}
 
 
-def weekend_link_batches(batches, schema: pa.Schema):
-    yield from _batched((r for url, _, doc in _rows(batches) for r in weekend_links(doc, url)), schema)
+def weekend_link_batches(batches, schema: pa.Schema, layouts: tuple[Layout, ...]):
+    found = _rows(batches, pages.YEAR_INDEX, layouts)
+    yield from _batched((r for url, _, page in found for r in weekend_links(page, url)), schema)
+
 
+def chart_row_batches(batches, schema: pa.Schema, layouts: tuple[Layout, ...]):
+    found = _rows(batches, pages.WEEKEND, layouts)
+    yield from _batched((r for url, ts, page in found for r in chart_rows(page, url, ts)), schema)
 
-def chart_row_batches(batches, schema: pa.Schema):
-    yield from _batched((r for url, ts, doc in _rows(batches) for r in chart_rows(doc, url, ts)), schema)
 
+def release_summary_batches(batches, schema: pa.Schema, layouts: tuple[Layout, ...]):
+    found = _rows(batches, pages.RELEASE, layouts)
+    yield from _batched((release_summary(page, url, ts) | {"page_url": url} for url, ts, page in found), schema)
 
-def release_summary_batches(batches, schema: pa.Schema):
-    yield from _batched((release_summary(doc, url, ts) | {"page_url": url} for url, ts, doc in _rows(batches)), schema)
 
+def title_page_batches(batches, schema: pa.Schema, layouts: tuple[Layout, ...]):
+    found = _rows(batches, pages.TITLE, layouts)
+    yield from _batched((title_page(page, url, ts) | {"page_url": url} for url, ts, page in found), schema)
 
-def title_page_batches(batches, schema: pa.Schema):
-    yield from _batched((title_page(doc, url, ts) | {"page_url": url} for url, ts, doc in _rows(batches)), schema)
 
+def credits_batches(batches, schema: pa.Schema, layouts: tuple[Layout, ...]):
+    found = _rows(batches, pages.CREDITS, layouts)
+    yield from _batched((credits_page(page, url, ts) | {"page_url": url} for url, ts, page in found), schema)
 
-def credits_batches(batches, schema: pa.Schema):
-    yield from _batched((credits_page(doc, url, ts) | {"page_url": url} for url, ts, doc in _rows(batches)), schema)
+
+def field_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema, layouts: tuple[Layout, ...]):
+    """Everything that the selectors find on pages of any kind (a further column ``kind``)."""
+    for batch in batches:
+        for kind in set(batch.column("kind").to_pylist()):
+            own = batch.filter(pa.array([k == kind for k in batch.column("kind").to_pylist()]))
+            found = ((url, *value) for url, _, page in _rows([own], kind, layouts) for value in page.values())
+            yield from _batched((dict(zip(schema.names, row)) for row in found), schema)

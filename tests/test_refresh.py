@@ -122,7 +122,7 @@ def test_a_second_refresh_parses_no_page(spark, sf001, scratch, monkeypatch):
     read = {kind: PageRecords(store).read(kind).count() for kind in ("weekend", "release", "title", "credits")}
     assert all(read.values())
 
-    def refuse(batches, schema):
+    def refuse(batches, schema, layouts):
         for batch in batches:
             assert batch.num_rows == 0, "a page is parsed again"
             yield batch.from_pylist([], schema=schema)
