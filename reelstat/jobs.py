@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.operators import cleaning, revenue
 from reelstat.operators.credits import CAST, DIRECTOR, HEADLINE
 from reelstat.operators import credits as credit_ops
-from reelstat.plans import approx, breakdowns, extract, films, incremental, layout, network, people, revisions, similar
+from reelstat.plans import approx, audit, breakdowns, extract, films, incremental, layout, network, people, revisions, similar
 from reelstat.sources import pages
 from reelstat.session import new_work_dir
 from reelstat.sources import store as stores
@@ -328,6 +328,12 @@ def layout_drift_report(spark: SparkSession, tables_dir: str, selectors=layout.S
     return layout.layout_drift_report(Tables(spark, tables_dir).crawl_pages(), selectors)
 
 
+def audit_stored_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored chart and the weekend pages disagree."""
+    t = Tables(spark, tables_dir)
+    return audit.audit_stored_charts(t.chart, t.raw_chart(), t.crawl_pages())
+
+
 def extract_weekend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekend chart links read from stored year index pages."""
     return extract.extract_weekend_links(Tables(spark, tables_dir).crawl_pages())
