@@ -44,7 +44,9 @@ def releases_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Takings earned by each release within each charted year."""
-    return revenue.yearly_gross(Tables(spark, tables_dir).chart)
+    t = Tables(spark, tables_dir)
+    stored = t.stored_takings()
+    return revenue.yearly_gross(t.chart) if stored is None else stored.select("release_id", "year", "peak_cum_gross", "year_gross")
 
 
 def film_ranking_all_time(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
@@ -56,7 +58,7 @@ def film_ranking_all_time(spark: SparkSession, tables_dir: str, limit: int | Non
 def film_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = films.DEFAULT_YEAR, limit: int | None = None) -> DataFrame:
     """Releases ranked by takings earned within ``year`` (all time before 2007)."""
     t = Tables(spark, tables_dir)
-    return films.film_ranking_year(t.chart, t.releases, year, limit)
+    return films.film_ranking_year(t.chart, t.releases, year, limit, t.stored_takings(year))
 
 
 def film_ranking_year_previous_year_baseline(
@@ -148,13 +150,13 @@ def director_ranking_all_time(spark: SparkSession, tables_dir: str, limit: int |
 def actor_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR, limit: int | None = None) -> DataFrame:
     """Headline actors ranked by takings their films earned within ``year``."""
     t = Tables(spark, tables_dir)
-    return people.ranking_year(t.chart, t.releases, HEADLINE, year, limit)
+    return people.ranking_year(t.chart, t.releases, HEADLINE, year, limit, t.stored_takings(year))
 
 
 def director_ranking_year(spark: SparkSession, tables_dir: str, year: int | None = people.DEFAULT_YEAR, limit: int | None = None) -> DataFrame:
     """Directors ranked by takings their films earned within ``year``."""
     t = Tables(spark, tables_dir)
-    return people.ranking_year(t.chart, t.releases, DIRECTOR, year, limit)
+    return people.ranking_year(t.chart, t.releases, DIRECTOR, year, limit, t.stored_takings(year))
 
 
 def actor_filmography(spark: SparkSession, tables_dir: str, person_id: str | None = None) -> DataFrame:

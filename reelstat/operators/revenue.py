@@ -24,14 +24,29 @@ def yearly_gross(chart: DataFrame) -> DataFrame:
 
     The values of one release sum to the peak of its last charted year.
     """
-    peaks = peak_per_release_year(chart)
+    return _with_year_gross(peak_per_release_year(chart))
+
+
+def _with_year_gross(peaks: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("release_id").orderBy("year")
-    return peaks.select(
-        "release_id",
-        "year",
-        "peak_cum_gross",
-        (F.col("peak_cum_gross") - F.lag("peak_cum_gross", 1, 0).over(earlier)).alias("year_gross"),
+    return peaks.withColumn("year_gross", F.col("peak_cum_gross") - F.lag("peak_cum_gross", 1, 0).over(earlier))
+
+
+def year_summaries(chart: DataFrame) -> DataFrame:
+    """Per release and charted year: the peak, and the last week with its title."""
+    return chart.groupBy("release_id", "year").agg(
+        F.max("cum_gross").alias("peak_cum_gross"), F.max("week").alias("last_week"), F.max_by("title", "week").alias("last_title")
+    )
+
+
+def takings(summaries: DataFrame) -> DataFrame:
+    """``year_summaries``, also several of one year, merged into one row per release and year, with
+    what the year earned (as in ``yearly_gross``) and the release's latest title over all years."""
+    merged = summaries.groupBy("release_id", "year").agg(
+        F.max("peak_cum_gross").alias("peak_cum_gross"), F.max("last_week").alias("last_week"), F.max_by("last_title", "last_week").alias("last_title")
     )
+    all_years = Window.partitionBy("release_id").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _with_year_gross(merged).withColumn("chart_title", F.last("last_title").over(all_years))
 
 
 def previous_year_gross(chart: DataFrame, year: int) -> DataFrame:
@@ -62,12 +77,14 @@ def chart_title(chart: DataFrame) -> DataFrame:
 def display_titles(chart: DataFrame, releases: DataFrame) -> DataFrame:
     """Per charted release: the enriched title when present, else the latest chart title,
     plus the release date. One row per release_id of ``chart``."""
+    return with_display_title(chart_title(chart), releases)
+
+
+def with_display_title(rows: DataFrame, releases: DataFrame) -> DataFrame:
+    """``rows`` of releases with ``title`` and ``release_date`` in place of their ``chart_title``."""
     details = releases.select("release_id", F.col("title").alias("_rel_title"), "release_date")
-    return chart_title(chart).join(details, "release_id", "left").select(
-        "release_id",
-        F.coalesce("_rel_title", "chart_title").alias("title"),
-        "release_date",
-    )
+    titled = rows.join(details, "release_id", "left").withColumn("title", F.coalesce("_rel_title", "chart_title"))
+    return titled.drop("_rel_title", "chart_title")
 
 
 def in_year(df: DataFrame, year: int | None) -> DataFrame:

@@ -37,13 +37,14 @@ def ranking_all_time(releases: DataFrame, kind: str, limit: int | None = None) -
 
 
 def ranking_year(
-    chart: DataFrame, releases: DataFrame, kind: str, year: int | None = DEFAULT_YEAR, limit: int | None = None
+    chart: DataFrame, releases: DataFrame, kind: str, year: int | None = DEFAULT_YEAR, limit: int | None = None, takings: DataFrame | None = None
 ) -> DataFrame:
-    """People by the takings their films earned within ``year`` (all time before 2007)."""
+    """People by the takings their films earned within ``year`` (all time before 2007). With
+    stored ``takings`` of the year, the chart is not read."""
     if year is None or year < revenue.FIRST_CHART_YEAR:
         earned = revenue.peak_per_release(chart).withColumnRenamed("peak_cum_gross", "year_gross")
     else:
-        earned = revenue.yearly_gross(chart).filter(F.col("year") == year)
+        earned = (revenue.yearly_gross(chart) if takings is None else takings).filter(F.col("year") == year)
     credits = credit_rows(releases, kind).join(earned.select("release_id", "year_gross"), "release_id")
     per_person = credits.groupBy("person_id").agg(F.min("name").alias("name"), F.sum("year_gross").alias("year_gross"))
     return _ranked_people(per_person, "year_gross", limit)

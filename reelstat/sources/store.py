@@ -11,6 +11,8 @@ Plain Parquet has no in-place update, so:
   a new folder; they become current when the manifest names them, in one append after the
   data is committed. Readers take each bucket's latest folder named in the manifest, so a
   half-written version is never read.
+* what each release earned in each year is stored too, and brought up to date by every append
+  (see ``reelstat.sources.takings``).
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.operators import cleaning
+from reelstat.operators import cleaning, revenue
 from reelstat.schemas import CHART, CHART_COLUMNS, RAW_CHART_COLUMNS, RELEASE_COLUMNS, RELEASES
+from reelstat.session import checkpointed
+from reelstat.sources.takings import YearlyTakings
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -95,7 +99,11 @@ class Manifest:
         between its data and its manifest row leaves a folder that nothing reads or trips over."""
         latest = self.latest(table_name)
         version = 1 if latest is None else latest[0] + 1
-        return version, f"version={version}-{uuid.uuid4().hex[:12]}"
+        return version, self.attempt_folder(version)
+
+    @staticmethod
+    def attempt_folder(version: int) -> str:
+        return f"version={version}-{uuid.uuid4().hex[:12]}"
 
     def folders(self, table_name: str) -> dict[int, str | None]:
         """The folder of each bucket's newest committed version (none for an emptied bucket)."""
@@ -103,11 +111,11 @@ class Manifest:
         rows = self.read().filter(F.col("table_name") == table_name).groupBy("bucket").agg(newest.alias("v")).collect()
         return {r.bucket: r.v.folder for r in rows}
 
-    def commit(self, table_name: str, version: int, row_count: int, folder: str) -> None:
+    def commit(self, table_name: str, version: int, row_count: int | None, folder: str | None) -> None:
         self._append([(table_name, version, row_count, folder, None)])
 
-    def commit_buckets(self, table_name: str, version: int, buckets: dict[int, tuple[int, str | None]]) -> None:
-        """Switch all ``buckets`` (row count and folder of each) at once."""
+    def commit_buckets(self, table_name: str, version: int, buckets: dict[int, tuple[int | None, str | None]]) -> None:
+        """Switch all ``buckets`` (row count, if known, and folder of each) at once."""
         self._append([(table_name, version, count, folder, bucket) for bucket, (count, folder) in sorted(buckets.items())])
 
     def _append(self, entries: list[tuple]) -> None:
@@ -126,6 +134,7 @@ class Store:
         self.quarantine_path = os.path.join(root, "chart_quarantine")
         self.releases_root = os.path.join(root, "releases")
         self.manifest = Manifest(spark, os.path.join(root, "_manifest"))
+        self.takings = YearlyTakings(spark, os.path.join(root, "yearly_takings"), self.manifest)
 
     # chart
 
@@ -166,14 +175,24 @@ class Store:
         """
         deduped = cleaning.first_arrival_per_key(accepted_rows)
         if not exists(self.spark, self.chart_path):
+            self.takings.announce()
             self._append_chart(deduped)
+            self.takings.rebuild(self.chart())
             return
         deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             years = [r.year for r in deduped.select("year").distinct().collect()]
             stored = self.chart().filter(F.col("year").isin(years)).select(*cleaning.CHART_KEY)
             new = deduped.join(stored, cleaning.CHART_KEY, "left_anti")
-            self._append_chart(new)
+            summaries = checkpointed(revenue.year_summaries(new))
+            current = self.takings.is_current()
+            if not summaries.isEmpty():
+                self.takings.announce()
+                self._append_chart(new)
+            if not current:
+                self.takings.rebuild(self.chart())
+            elif not summaries.isEmpty():
+                self.takings.settle(summaries)
         finally:
             deduped.unpersist()
 

@@ -59,6 +59,10 @@ class Tables:
             return self.store.chart()
         return cleaning.chart_from_raw(self.raw_chart())
 
+    def stored_takings(self, year: int | None = None) -> DataFrame | None:
+        """Stored takings of one year or all, if there is a store and they are up to date."""
+        return self.store.takings.read(year) if self.stored_chart else None
+
     @cached_property
     def details(self) -> DataFrame:
         return cleaning.clean_release_details(self.raw_details())
