@@ -25,12 +25,13 @@ from reelstat.session import checkpointed
 COSINE = 0.93
 TREES = 6
 LEAF_ROWS = 1024
-SPILL = 0.03
+SPILL = 0.24  # in standard deviations of a random unit vector's place, which narrow as dimensions grow
 EXTRA_LEVELS = 3
 
 
 def _projections(trees: int, levels: int):
-    """Each unit vector's place along the random direction of each tree and level."""
+    """Each unit vector's place along the random direction of each tree and level, in units of
+    one over the root of its dimensions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,7 +42,7 @@ def _projections(trees: int, levels: int):
                 x = matrix(batch.column("vector").take(pa.array(own)))
                 directions = np.random.default_rng(int(size)).normal(size=(size, trees * levels))
                 directions /= np.linalg.norm(directions, axis=0)
-                places = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ directions
+                places = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ directions * math.sqrt(size)
                 for i, p in zip(own, places.reshape(len(own), trees, levels).tolist()):
                     out[i] = p
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("space"), pa.array(out, pa.list_(pa.list_(pa.float64())))], ["node", "space", "places"])
