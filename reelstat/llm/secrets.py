@@ -3,8 +3,9 @@
 Three kinds are found: values assigned to names like ``password`` or ``api_key``, access key
 ids, and long hexadecimal strings. A worklist then unwraps what may hide more of them:
 percent and Unicode escapes are undone over a whole layer; base64 runs are decoded, and gzip or
-zlib data in them inflated, all members of it and as often as it was compressed. Each new layer is scanned and unwrapped in turn until
-nothing is left; a layer seen before at the same place is not entered again, while copies of
+zlib data in them inflated, all members of it and as often as it was compressed. What is inflated is
+read piece by piece, cut where nothing looked for can go on, so short texts that inflate to very long
+ones need little memory. Each new layer is scanned and unwrapped in turn until nothing is left; a layer seen before at the same place is not entered again, while copies of
 it elsewhere are. Secrets are plain ASCII, so a decoded byte is taken for one character whatever
 the encoding, and odd or broken characters next to a secret do not hide it. Every character of a
 layer remembers where it comes from, so all finds are spans of the text as given.
@@ -13,6 +14,7 @@ layer remembers where it comes from, so all finds are spans of the text as given
 from __future__ import annotations
 
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -37,7 +39,12 @@ _TEXT = re.compile(  # UTF-8 without control characters, maybe cut at both ends
 )
 _EDGE_BYTES = 12
 _PACKED = re.compile(rb"\x00*(\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])")
+_MAGIC_BYTES = 3
 _PIECE_BYTES = 1 << 12
+_INFLATED_BYTES = 1 << 16
+_WINDOW_BYTES = 1 << 18
+# All that secrets, escapes and base64 over several lines are made of; they end at any other byte.
+_JOINED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-%\\:\"' \t\r\n"
 _NAME_STARTS = ("passw", "secret", "token", "api")
 _HEX_FLAGS = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
 _HEX_RUN = b"\x01" * MIN_HEX
@@ -61,35 +68,96 @@ def scan(text: str) -> list[Span]:
     return found
 
 
-def _inflated(data: bytes, at: int = 0) -> tuple[list[bytes], int]:
-    """The gzip or zlib members that follow each other from ``at`` on, and where they end.
+class _Unpacker:
+    """Undoes the compression of data that comes in pieces, and of what is compressed in it.
 
-    A member that is cut short or broken counts as far as it can be read.
+    Gzip or zlib members may follow each other, with zeros between them. What they say together is
+    handed on in windows; a member that is cut short or broken counts as far as it can be read.
     """
-    members = []
-    while m := _PACKED.match(data, at):
-        unpacker, parts, at = zlib.decompressobj(wbits=47), [], m.start(1)
-        while at < len(data) and not unpacker.eof:
-            piece = data[at : at + _PIECE_BYTES]
+
+    def __init__(self):
+        self.member = None
+        self.head = b""  # what came since the last member
+        self.ended = False
+        self.text = bytearray()
+        self.enough = _WINDOW_BYTES
+        self.inner: list[_Unpacker] = []
+
+    def feed(self, data: bytes) -> Iterator[bytes]:
+        while not self.ended:
+            if self.member is None:
+                self.head = (self.head + data).lstrip(b"\0")
+                if len(self.head) < _MAGIC_BYTES:
+                    return
+                if not _PACKED.match(self.head):
+                    self.ended = True
+                    return
+                self.member, data, self.head = zlib.decompressobj(wbits=47), self.head, b""
+                # An inner unpacker between two members takes the new one for its next.
+                if all(u.member or u.head for u in self.inner):
+                    self.inner.append(_Unpacker())
             try:
-                parts.append(unpacker.decompress(piece))
+                out = self.member.decompress(data, _INFLATED_BYTES)
             except zlib.error:
-                return [*members, b"".join(parts)], len(data)
-            at += len(piece) - len(unpacker.unused_data)
-        members.append(b"".join(parts))
-    return members, at
-
-
-def _contents(members: list[bytes]) -> Iterator[bytes]:
-    """What the members say together, and everything compressed in it, however many times over."""
-    work, seen = [members], set()
-    while work:
-        members = work.pop()
-        for data in (b"".join(members), *(m for m in members if _PACKED.match(m))):
-            if data and data not in seen:
-                seen.add(data)
-                yield data
-                work.append(_inflated(data)[0])
+                self.ended = True
+                return
+            data = self.member.unconsumed_tail
+            yield from self._say(out)
+            if self.member.eof:
+                data, self.member = self.member.unused_data, None
+            if not data and len(out) < _INFLATED_BYTES:
+                return
+
+    def _say(self, out: bytes) -> Iterator[bytes]:
+        self.text += out
+        if len(self.text) >= self.enough:
+            cut = len(self.text.rstrip(_JOINED))
+            if cut:
+                yield bytes(self.text[:cut])
+                del self.text[:cut]
+            self.enough = max(_WINDOW_BYTES, 2 * len(self.text))
+        for unpacker in self.inner:
+            yield from unpacker.feed(out)
+            if unpacker.ended:
+                yield from unpacker.close()
+        self.inner = [u for u in self.inner if not u.ended]
+
+    def close(self) -> Iterator[bytes]:
+        """What is left once all data has been fed."""
+        if self.text:
+            yield bytes(self.text)
+        for unpacker in self.inner:
+            yield from unpacker.close()
+
+
+def _contents(data: bytes, at: int) -> Iterator[bytes]:
+    """What the members from ``at`` on say, and everything compressed in it, however many times over."""
+    unpacker = _Unpacker()
+    for i in range(at, len(data), _PIECE_BYTES):
+        yield from unpacker.feed(data[i : i + _PIECE_BYTES])
+        if unpacker.ended:
+            break
+    yield from unpacker.close()
+
+
+def _packed_end(data: bytes, at: int) -> int:
+    """Where the members that follow each other from ``at`` on end; all of ``data`` if one is broken."""
+    while m := _PACKED.match(data, at):
+        member, at = zlib.decompressobj(wbits=47), m.start(1)
+        while not member.eof:
+            piece = data[at : at + _PIECE_BYTES]
+            at += len(piece)
+            out = piece
+            while out and not member.eof:
+                try:
+                    out = member.decompress(piece, _INFLATED_BYTES)
+                except zlib.error:
+                    return len(data)
+                piece = member.unconsumed_tail
+            if at >= len(data) and not member.eof:
+                return len(data)
+        at -= len(member.unused_data)
+    return at
 
 
 class _Layer:
@@ -101,13 +169,16 @@ class _Layer:
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return min(self.starts[start], self.starts[end - 1]), max(self.ends[start], self.ends[end - 1])
 
-    def key(self) -> tuple[str, int, int]:
-        """What the layer says and where; equal keys need no second look."""
-        return self.text, *self.origin(0, len(self.text))
+    def key(self) -> tuple[bytes, int, int]:
+        """A digest of what the layer says, and where; equal keys need no second look."""
+        digest = hashlib.blake2b(self.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        return digest, *self.origin(0, len(self.text))
 
 
 def _unescaped(layer: _Layer) -> _Layer | None:
     """The layer with percent and Unicode escapes undone, if it has any."""
+    if "%" not in layer.text and "\\u" not in layer.text:
+        return None
     texts, starts, ends, at = [], [], [], 0
     for m in _ESCAPE.finditer(layer.text):
         mark, width = ("%", 3) if m[0][0] == "%" else ("\\u", 6)
@@ -157,9 +228,10 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
             (outer_start, outer_end), (start, end) = origin(step, len(run)), origin(first, last)
             yield _Layer(data.decode("latin-1"), [outer_start] * a + [start] * (len(data) - a), [end] * b + [outer_end] * (len(data) - b))
             for i, a in own:
-                members, b = _inflated(data, a)
-                start, end = origin(i, i - (a - b) * 4 // 3) if members else (0, 0)
-                for content in _contents(members):
+                if not _PACKED.match(data, a):
+                    continue
+                start, end = origin(i, i - (a - _packed_end(data, a)) * 4 // 3)
+                for content in _contents(data, a):
                     yield _Layer(content.decode("latin-1"), [start] * len(content), [end] * len(content))
 
 
@@ -175,18 +247,21 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     base = scan(text)
-    work = [_Layer(text, range(len(text)), range(1, len(text) + 1))]
-    every, seen = set(base), {work[0].key()}
+    layer = _Layer(text, range(len(text)), range(1, len(text) + 1))
+    every, seen = set(base), {layer.key()}
+    # Each layer with those still to be decoded from it, one of which is held at a time.
+    work = [(layer, _decoded(layer))]
     while work:
-        layer = work.pop()
-        deeper = list(_decoded(layer))
-        if "%" in layer.text or "\\u" in layer.text:
-            deeper.append(_unescaped(layer))
-        for inner in deeper:
-            if inner is not None and inner.key() not in seen:
-                seen.add(inner.key())
-                every.update((*inner.origin(a, b), kind) for a, b, kind in scan(inner.text))
-                work.append(inner)
+        layer, deeper = work[-1]
+        inner = next(deeper, None)
+        if inner is None:
+            work.pop()
+            inner = _unescaped(layer)
+        if inner is None or (key := inner.key()) in seen:
+            continue
+        seen.add(key)
+        every.update((*inner.origin(a, b), kind) for a, b, kind in scan(inner.text))
+        work.append((inner, _decoded(inner)))
     return sorted(base, key=_place), sorted(every, key=_place)
 
 

@@ -8,6 +8,7 @@ import base64
 import gzip
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -174,6 +175,28 @@ def test_compression_is_undone_to_the_end():
         assert secrets.redacted(f"a {base64.b64encode(data).decode()} b") == "a [assign] b"
 
 
+def test_little_memory_is_needed_for_texts_that_inflate_a_lot():
+    # The password is made up for the test.
+    zeros = zlib.compressobj()
+    data = b"".join([*(zeros.compress(bytes(1 << 20)) for _ in range(100)), zeros.compress(b"password=hunter2secret"), zeros.flush()])
+    text = f"a {base64.b64encode(gzip.compress(data)).decode()} b"
+    tracemalloc.start()
+    try:
+        assert secrets.redacted(text) == "a [assign] b"
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_secrets_across_windows_of_inflated_text_are_found():
+    # The text and the password are made up for the test.
+    window = secrets._WINDOW_BYTES
+    for before in (window - 12, window - 3, 3 * window - 9):
+        for filler in (b"a, ", b"word\n"):
+            data = (filler * before)[:before] + b" password=hunter2secret, " + filler * 9
+            assert secrets.redacted(f"a {base64.b64encode(zlib.compress(data)).decode()} b") == "a [assign] b"
+
+
 def test_wrapped_secrets_are_found_over_lines_and_after_paths():
     # The text and the password are made up for the test.
     rng = random.Random(4)
@@ -205,6 +228,22 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i].kept and not found[i].n_links for i in range(900, 905)) and len(found) == len(rows) + 5
 
 
+@pytest.mark.parametrize("size", [16, 768])
+def test_trees_split_and_keep_links_at_any_dimension(spark, monkeypatch, size):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1500, size))
+    x = np.concatenate([x, x[:500] + 0.3 * rng.normal(size=(500, size))])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    monkeypatch.setattr(projection_forest, "LEAF_ROWS", 250)
+    classes = df.select(F.col("vec_id").alias("node"), F.lit("one").alias("space"), F.col("embedding").alias("vector"))
+    leaves = [r["count"] for r in projection_forest._leaves(classes, projection_forest.TREES).groupBy("leaf").count().collect()]
+    assert max(leaves) < 600 and len(leaves) > 4 * projection_forest.TREES
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = ((unit @ unit.T >= 0.93) & ~np.eye(len(x), dtype=bool)).sum(axis=1)
+    found = np.array([r.n_links for r in projection_forest.near_duplicate_vectors(df).orderBy("vec_id").collect()])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 500
+
+
 @pytest.mark.parametrize("coalescing", ["true", "false"])
 def test_best_matches_equal_brute_force(spark, monkeypatch, coalescing):
     rng = np.random.default_rng(8)
