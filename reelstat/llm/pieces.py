@@ -1,7 +1,9 @@
 """SentencePiece encoding and decoding by the best path over piece scores.
 
 Texts are cut into words (spaces belong to the word they precede, as in the vocabulary).
-Each new word is encoded once: words of equal length advance together, one position at a time.
+Long words, as in scripts without spaces, are cut wherever no piece holds the two characters that
+meet there. Each new word is encoded once: words of equal length, long ones filled up to it, advance
+together, one position at a time.
 Hashes of all their substrings probe the sorted hashes of the pieces, and the best score of
 every prefix comes from one vectorised maximum, which also leaves the backpointer. Characters
 without a piece become byte pieces, so every text can be read back exactly.
@@ -33,11 +35,19 @@ _CELLS = 1 << 18
 _RANK_OFFSET = 300
 _CACHED_WORDS = 400_000  # per Python process; only saves time
 _CACHED_LENGTH = 40
+_CUT_LENGTH = 24  # longer words are cut where no piece can cross
+_LENGTH_BITS = 4  # lengths are rounded up to this many leading bits, so at most an eighth is filling
 _TEXTS_AT_ONCE = 300
 _NEVER = -1e9  # the score of pieces that a vocabulary keeps but does not want used
 _FILTER_BITS = 20
 
 
+def _piece_codes(text: str) -> np.ndarray:
+    """Code points as the vocabulary writes them."""
+    raw = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.where(raw == 32, _SPACE, np.where(raw == _SPACE, _NO_PIECE, raw)).astype(np.uint64)
+
+
 @dataclass
 class PieceVocabulary:
     """Pieces with their scores; ``bytes_`` maps each byte to its piece, ``texts`` each id to bytes."""
@@ -83,6 +93,8 @@ class PieceVocabulary:
         order = np.argsort(keys)
         self._keys, self._key_ids = keys[order], np.array(self.ids)[order]
         self._key_scores = np.array(self.scores, float)[order]
+        pairs = {(ord(a) << 32) | ord(b) for p in self.pieces for a, b in zip(p, p[1:])}
+        self._pairs = np.array(sorted(pairs) or [0], np.uint64)
         self._unknown = min(s for s in self.scores if s != _NEVER) - 10.0
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[(self._keys & np.uint64(len(self._filter) - 1)).astype(np.int64)] = True
@@ -96,11 +108,24 @@ class PieceVocabulary:
     def _hash(self, codes: np.ndarray) -> np.ndarray:
         return mixed(((codes + np.uint64(1)) * self._powers[: codes.shape[1]]).sum(axis=1, dtype=np.uint64))
 
-    def _best_paths(self, words: list[str]) -> list[bytes]:
-        """Ids (as int32 bytes) of words of one length."""
-        n, length, most = len(words), len(words[0]), min(self.longest, len(words[0]))
-        raw = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, length)
-        codes = np.where(raw == 32, _SPACE, np.where(raw == _SPACE, _NO_PIECE, raw)).astype(np.uint64) + np.uint64(1)
+    def _cut(self, word: str) -> list[str]:
+        """``word`` in parts between which no piece can lie, so their best paths make up its own."""
+        codes = _piece_codes(word)
+        pairs = (codes[:-1] << np.uint64(32)) | codes[1:]
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        cuts = [0, *(np.flatnonzero(self._pairs[at] != pairs) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _words(self, text: str | None) -> list[str]:
+        words = _WORD.findall(" " + text) if text else []
+        if len(words) and max(map(len, words)) > _CUT_LENGTH:
+            return [part for word in words for part in (self._cut(word) if len(word) > _CUT_LENGTH else (word,))]
+        return words
+
+    def _best_paths(self, words: list[str], length: int) -> list[bytes]:
+        """Ids (as int32 bytes) of words of up to ``length`` characters."""
+        n, most = len(words), min(self.longest, length)
+        codes = _piece_codes("".join([word.ljust(length, "\0") for word in words])).reshape(n, length) + np.uint64(1)
         # found[:, s, m - 1]: place among the keys of the piece of m characters that starts at s.
         found = np.full((n, length, most), -1, np.int32)
         sums = np.zeros((n, length), np.uint64)
@@ -122,7 +147,7 @@ class PieceVocabulary:
             pick = total.argmax(axis=1)
             best[:, end], back[:, end] = total[rows, pick], sizes[pick]
         # All words walk back from their ends together, one piece at a time.
-        end, word, path = np.full(n, length), rows, []
+        end, word, path = np.array([len(word) for word in words]), rows, []
         while len(word):
             size = back[word, end]
             end = end - size
@@ -144,18 +169,19 @@ class PieceVocabulary:
     def _learn(self, words: Iterable[str]) -> dict[str, bytes]:
         by_length: dict[int, list[str]] = {}
         for word in words:
-            by_length.setdefault(len(word), []).append(word)
+            unit = 1 << max(0, len(word).bit_length() - _LENGTH_BITS)
+            by_length.setdefault(-(-len(word) // unit) * unit, []).append(word)
         new = {}
         for length, same in by_length.items():
             step = max(1, _CELLS // (length * min(length, self.longest)))
             for i in range(0, len(same), step):
-                new.update(zip(same[i : i + step], self._best_paths(same[i : i + step])))
+                new.update(zip(same[i : i + step], self._best_paths(same[i : i + step], length)))
         return new
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null or empty text. New words of all texts are learned
         together, so pass texts by the batch."""
-        words = [_WORD.findall(" " + text) if text else [] for text in texts]
+        words = [self._words(text) for text in texts]
         new = self._learn(set().union(*words) - self._cache.keys())
         if len(self._cache) + len(new) > _CACHED_WORDS:
             self._cache.clear()

@@ -125,6 +125,21 @@ def test_pieces_take_the_best_path_and_read_back(spark, texts):
     assert {r.doc_id: r.decoded_text for r in found} == {i: t or "" for i, t in enumerate(odd)}
 
 
+def test_words_without_spaces_take_the_best_path_too():
+    rng = random.Random(5)
+    letters = "abcdefgh"
+    names = ["▁", *letters, *{"".join(rng.choices(letters, k=n)) for n in (2, 2, 2, 3, 3, 4) for _ in range(4)}]
+    scores = [-rng.uniform(2, 9) for _ in names]
+    n = len(names)
+    vocabulary = pieces.PieceVocabulary(names, list(range(n)), scores, list(range(n, n + 256)), [p.replace("▁", " ").encode() for p in names] + [bytes([b]) for b in range(256)])
+    words = ["".join(rng.choices(letters, k=k)) for k in (1, 7, 23, 24, 25, 60, 61, 300, 2000)]
+    for word, ids in zip(words, vocabulary.encode(words)):
+        best = [0.0]
+        for end in range(1, len(word) + 2):
+            best.append(max(best[end - len(p)] + s for p, s in zip(names, scores) if ("▁" + word)[:end].endswith(p)))
+        assert sum(scores[i] for i in ids) == pytest.approx(best[-1]) and vocabulary.decode(ids) == word
+
+
 def test_secrets_are_found_through_layers(spark):
     wrapped = base64.b64encode(gzip.compress(b"my password=hunter2secret ok")).decode()
     text = f"é token: abcdef {wrapped} api%5Fkey%3Dabcdefg AKIA{'Q' * 16} {'0f' * 12} token=abc"
