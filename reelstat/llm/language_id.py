@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstat.llm.names import free_names
+
 UNKNOWN = "und"
 STRETCH = 64
 UNITS = 8
@@ -186,13 +188,13 @@ def fit(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> L
     return LanguageModel.train([bytes(r.stretch) for r in rows], [r.lang for r in rows])
 
 
-def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``documents`` with lang_pred and score (0 to 1) for each whole text.
+def identified(documents: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``documents`` with the predicted language and its score (0 to 1) for each whole text, under ``names``.
 
     Null texts and texts without a letter get ``und`` and 0, and so does every text if the model
     has learned no language. Other columns stay; earlier ones of these two names are replaced.
     """
-    documents = documents.drop("lang_pred", "score")
+    documents = documents.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,17 +202,18 @@ def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
             for i in range(0, batch.num_rows, 500):
                 found += model.predict(batch.column("text").slice(i, 500).to_pylist())
             columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names])
 
-    return documents.mapInArrow(run, T.StructType([*documents.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    return documents.mapInArrow(run, T.StructType([*documents.schema, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]))
 
 
 def in_a_known_language(documents: DataFrame, model: LanguageModel, least_score: float = 0.35) -> DataFrame:
     """The documents that the model places in a language with at least ``least_score``.
 
     A model that has learned no language cannot tell them apart: all documents with a letter stay.
+    Every column keeps its values, whatever its name.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    columns = documents.columns
-    return identified(documents, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*columns)
+    language, score = free_names(documents, "language", "language_score")
+    return identified(documents, model, (language, score)).where((F.col(language) != UNKNOWN) & (F.col(score) >= least_score)).drop(language, score)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.llm.names import free_names
 from reelstat.operators.positions import with_position
 from reelstat.session import checkpointed
 
@@ -79,13 +80,15 @@ def mix(documents: DataFrame, seed: int = SEED, **shares) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, seed: int = SEED, **shares) -> DataFrame:
-    """The mix itself: every document repeated as often as :func:`mix` takes it, all columns kept."""
+    """The mix itself: every document repeated as often as :func:`mix` takes it, all columns kept,
+    whatever their names."""
     columns = documents.columns
     sizes = checkpointed(documents.select("source", word_count(F.col("text")).alias("size")))
+    source, rate, copy = free_names(documents, "mix_source", "mix_rate", "mix_copy")
     targets = source_targets(sizes, **shares).select(
-        F.col("source").alias("_source"),
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0).alias("_rate"),
+        F.col("source").alias(source),
+        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0).alias(rate),
     )
-    joined = documents.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-    copies = F.array_repeat(F.lit(0), _copies(F.col("_rate"), seed).cast("int"))
-    return joined.withColumn("_copy", F.explode(copies)).select(*columns)
+    joined = documents.join(targets, F.col("source").eqNullSafe(F.col(source)))
+    copies = F.array_repeat(F.lit(0), _copies(F.col(rate), seed).cast("int"))
+    return joined.withColumn(copy, F.explode(copies)).select(*columns)

@@ -62,6 +62,16 @@ def test_mix_meets_its_targets(spark, texts):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_columns_named_like_helpers_keep_their_values(spark):
+    docs = documents(spark, ["some words here", "more of them"] * 20).withColumn("lang", F.lit("aa"))
+    helpers = ("mix_source", "mix_rate", "mix_copy", "mix_copy_", "_copy", "lang_pred", "score", "language", "Language_Score")
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in helpers})
+    for kept in (mixing.mixed_documents(docs), language_id.in_a_known_language(docs, language_id.fit(docs))):
+        rows = kept.collect()
+        assert rows and kept.columns == docs.columns
+        assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in helpers)
+
+
 def test_near_duplicates_equal_all_pairs(spark, texts):
     sets = []
     for t in texts:
