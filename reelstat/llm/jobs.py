@@ -38,8 +38,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, model_file: str | Non
     ``model_file`` defaults to the 32,000-piece model in the folder named by TOKENIZER_DIR.
     """
     vocabulary = PieceVocabulary.read(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    tokens = pieces.encoded(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
-    return pieces.decoded(tokens, vocabulary).select(
+    return pieces.encoded(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary, read_back=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

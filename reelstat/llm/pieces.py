@@ -198,15 +198,17 @@ class PieceVocabulary:
         return b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
-def encoded(documents: DataFrame, vocabulary: PieceVocabulary, keep_text: bool = True) -> DataFrame:
+def encoded(documents: DataFrame, vocabulary: PieceVocabulary, keep_text: bool = True, read_back: bool = False) -> DataFrame:
     """``documents`` with ``token_ids`` for their ``text``; null and empty texts have no tokens.
 
     All other columns stay as they are; a column already called token_ids is replaced. Without
-    ``keep_text`` the texts go, which spares their way back from Python.
+    ``keep_text`` the texts go, which spares their way back from Python. With ``read_back``, the
+    ids are decoded by the same process into ``decoded_text``, as :func:`decoded` does on its own.
     """
-    documents = documents.drop("token_ids")
+    documents = documents.drop("token_ids", *(["decoded_text"] if read_back else []))
     kept = documents if keep_text else documents.drop("text")
     names = kept.columns
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())][: 1 + read_back]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,10 +217,12 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, keep_text: bool =
                 part = batch.slice(i, _TEXTS_AT_ONCE)
                 ids = vocabulary.encode(part.column("text").to_pylist())
                 ends = np.cumsum([0, *map(len, ids)])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), tokens], [*names, "token_ids"])
+                found = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))]
+                if read_back:
+                    found.append(pa.array([vocabulary.decode(own.tolist()) for own in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), *found], [*names, *(column.name for column in added)])
 
-    return documents.mapInArrow(run, T.StructType([*kept.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    return documents.mapInArrow(run, T.StructType([*kept.schema, *added]))
 
 
 def decoded(tokens: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -227,7 +231,7 @@ def decoded(tokens: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [vocabulary.decode(ids.values.to_numpy() if ids.is_valid else ()) for ids in batch.column("token_ids")]
+            texts = [vocabulary.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded_text"])
 
     return tokens.mapInArrow(run, T.StructType([*tokens.schema, T.StructField("decoded_text", T.StringType())]))

@@ -133,6 +133,8 @@ def test_pieces_take_the_best_path_and_read_back(spark, texts):
     docs = documents(spark, odd).withColumn("token_ids", F.lit("clash"))
     found = pieces.decoded(pieces.encoded(docs, vocabulary), vocabulary).collect()
     assert {r.doc_id: r.decoded_text for r in found} == {i: t or "" for i, t in enumerate(odd)}
+    at_once = pieces.encoded(docs.withColumn("decoded_text", F.lit("clash")), vocabulary, read_back=True)
+    assert sorted(at_once.select(*found[0].__fields__).collect()) == sorted(found)
 
 
 def test_words_without_spaces_take_the_best_path_too():
