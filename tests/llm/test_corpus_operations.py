@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import random
 import re
 import tracemalloc
@@ -49,6 +50,26 @@ def test_chat_turns_are_read_back(spark):
     assert made.limit(0).count() == 0
 
 
+def test_conversation_digests_equal_plain_ones(spark):
+    rng = random.Random(8)
+    words = ["</s>", "[INST]", chat_format.START, chat_format.END, "<|im_next|>", "<|im_sep|>", "\\", "é𝄞", "\n", "", "yes", None]
+    chats = {}
+    for conv in range(40):
+        for turn in range(rng.randint(1, 9)):
+            parts = rng.choices(words, k=rng.randint(1, 4))
+            text = None if None in parts else " ".join(parts)
+            chats.setdefault(conv, []).append((turn, rng.choice(["user", "assistant", "system"]), text))
+    rows = [(conv, *turn) for conv, turns in chats.items() for turn in turns]
+    rng.shuffle(rows)
+    found = chat_format.conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    want = {}
+    for conv, turns in chats.items():
+        learned = "".join(text or "" for _, role, text in turns if role == "assistant")
+        listed = "".join(f"{role}\n{text or ''}\n" for _, role, text in turns)
+        want[conv] = (len(turns), hashlib.sha256(listed.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found} == want
+
+
 def test_mix_meets_its_targets(spark, texts):
     docs = documents(spark, texts)
     rows = mixing.mix(docs).collect()
@@ -164,6 +185,60 @@ def test_secrets_are_found_through_layers(spark):
     assert "abcdef" not in left[0] and wrapped not in left[0] and left[1:] == [None, "", "clean words"]
 
 
+def _run_end(text, at, allowed):
+    while at < len(text) and text[at] in allowed:
+        at += 1
+    return at
+
+
+def _plain_secrets(text):
+    """Secrets that ``text`` shows as they are, found one character at a time."""
+    digits, upper = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def assigned(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].isascii() and text[at : at + len(name)].lower() == name:
+                at += len(name)
+                at = _run_end(text, at + (text[at : at + 1] in ("'", '"')), " ")
+                if text[at : at + 1] not in (":", "="):
+                    return None
+                at = _run_end(text, at + 1, " ")
+                at += text[at : at + 1] in ("'", '"')
+                end = _run_end(text, at, digits + upper + upper.lower() + "+/_.=-")
+                return (end, end - at >= 6) if end > at else None
+
+    def access(at):
+        end = _run_end(text, at + 4, digits + upper)
+        return (end, end - at >= 20) if text.startswith("AKIA", at) and end > at + 4 else None
+
+    def hexadecimal(at):
+        end = _run_end(text, at, digits + "abcdef")
+        return (end, end - at >= 24) if end > at else None
+
+    found = []
+    for order, (kind, match) in enumerate([("assign", assigned), ("access", access), ("hex", hexadecimal)]):
+        at = 0
+        while at < len(text):
+            hit = match(at)
+            if hit and hit[1]:
+                found.append((at, order, f"{kind}:{at}:{hit[0]}"))
+            at = hit[0] if hit else at + 1
+    return [name for _, _, name in sorted(found)]
+
+
+def test_plain_secrets_equal_a_character_wise_search(spark):
+    rng = random.Random(9)
+    parts = ["password", "PassWD", "secret", "to\u212aen", "Token", "api_key", "APIKEY", "=", ":", "==", " ", "  ", "'", '"', "hunter2", "x", "é", "𝄞", "\n", "AKIA", "AKIAAKIA", "0A1B2C3D4E5F6G7H", "0123456789ab", "deadbeef", "f" * 24]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(4000)] + [None, ""]
+    rows = secrets.scan_documents(documents(spark, texts)).collect()
+    assert {r.doc_id: r.base for r in rows} == {i: ",".join(_plain_secrets(t or "")) for i, t in enumerate(texts)}
+    for r in rows:
+        kinds = [find.split(":")[0] for find in r.base.split(",")]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(kinds.count(k) for k in ("assign", "access", "hex"))
+        assert set(r.base.split(",")) <= set(r.spans.split(","))
+    assert sum(r.n_assign for r in rows) > 100 and sum(r.n_access for r in rows) > 100 and sum(r.n_hex for r in rows) > 100
+
+
 def test_every_copy_of_a_wrapped_secret_is_found():
     # The password is made up for the test.
     wrapped = base64.b64encode(b"my password=hunter2secret ok").decode()
