@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reelstat.plans.people_sql import with_credits
 from reelstat.session import checkpointed
 
 SIMILAR_FILMS_SHOWN = 10
+BUSY = 100  # people with more films than this are busy; changes the work, not the result
 
 SIMILAR_FILMS = with_credits(
     """
@@ -38,33 +41,67 @@ def similar_films(releases: DataFrame, shown: int = SIMILAR_FILMS_SHOWN) -> Data
     """For every film the ``shown`` films most like it, among those that share a person with it.
 
     Films are alike by the share of people and genres that they have in common; re-releases count
-    as one film. Only films of one person are paired, so the pairs grow with the length of
-    filmographies and not with the number of films; genres, which many films share, are compared
-    within those pairs.
+    as one film. The films of one person are compared pair by pair, except those of busy people, whose
+    pairs would grow with the square of the data: of those only pairs that can be among the most alike are made.
     """
-    none = F.array().cast("array<string>")
-    credited = F.concat(F.array("director.person_id"), *[F.coalesce(F.col(f"{c}.person_id"), none) for c in ("main_cast", "full_cast")])
-    # The plan reads this narrow table several times, so it is written once.
-    releases = checkpointed(
-        releases.filter(F.col("title_id").isNotNull()).select("title_id", "genres", F.array_distinct(credited).alias("people"))
-    )
-    people = releases.select("title_id", F.explode("people").alias("person_id")).filter(F.col("person_id").isNotNull()).distinct()
-    genres = releases.select("title_id", F.explode("genres").alias("genre"))
-    genres = genres.groupBy("title_id").agg(F.collect_set("genre").alias("genres"))
-    films = people.groupBy("title_id").agg(F.count(F.lit(1)).alias("people")).join(genres, "title_id", "left").select(
-        "title_id", "people", F.coalesce("genres", none).alias("genres")
-    )
-    one, other = people.withColumnRenamed("title_id", "a"), people.withColumnRenamed("title_id", "b")
-    pairs = one.join(other, "person_id").filter(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_people"))
-    both = pairs.join(films.select(F.col("title_id").alias("a"), F.struct("people", "genres").alias("of_a")), "a").join(
-        films.select(F.col("title_id").alias("b"), F.struct("people", "genres").alias("of_b")), "b"
+    films = _films(releases)
+    one = films.select("title_id", "size", "busy", "genres", F.explode("others").alias("shared"))
+    pairs = _pairs(one, one, 1)
+    for groups, first in _groups_of_busy_people(films, shown):
+        pairs = pairs.unionByName(_pairs(groups, first, 0))
+    # Everything from here on happens per film, so the pairs move once.
+    alike = pairs.repartition("title_id").groupBy("title_id", "similar_title_id").agg(
+        (F.sum("people") + F.max("busy")).alias("shared_people"), F.max("genres").alias("genres"), F.max("sizes").alias("sizes")
     )
-    common = F.col("shared_people") + F.size(F.array_intersect("of_a.genres", "of_b.genres"))
-    total = F.col("of_a.people") + F.size("of_a.genres") + F.col("of_b.people") + F.size("of_b.genres")
-    scored = both.select("a", "b", "shared_people", (common / (total - common)).alias("score"))
-    directions = F.array(*[F.struct(F.col(x).alias("title_id"), F.col(y).alias("similar_title_id")) for x, y in ("ab", "ba")])
-    rows = scored.select(F.explode(directions).alias("films"), "shared_people", "score").select("films.*", "shared_people", "score")
+    common = F.col("shared_people") + F.col("genres")
     best = Window.partitionBy("title_id").orderBy(F.desc("score"), "similar_title_id")
-    return rows.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= shown).select(
+    scored = alike.select("title_id", "similar_title_id", "shared_people", (common / (F.col("sizes") - common)).alias("score"))
+    return scored.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= shown).select(
         "title_id", "position", "similar_title_id", "shared_people", "score"
     )
+
+
+def _films(releases: DataFrame) -> DataFrame:
+    """One row per film: its genres, its busy people, its other people, and how many all of these are."""
+    none = F.array().cast("array<string>")
+    credited = F.concat(F.array("director.person_id"), *[F.coalesce(F.col(f"{c}.person_id"), none) for c in ("main_cast", "full_cast")])
+    narrow = releases.filter(F.col("title_id").isNotNull()).select("title_id", F.coalesce("genres", none).alias("genres"), F.array_distinct(credited).alias("people"))
+    merged = [F.array_compact(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("genres", "people")]
+    films = checkpointed(narrow.groupBy("title_id").agg(*merged))
+    credits = films.select("title_id", F.explode("people").alias("person_id"))
+    busy = credits.groupBy("person_id").agg(F.count(F.lit(1)).alias("films")).filter(F.col("films") > BUSY).select("person_id")
+    busy = credits.join(busy, "person_id").groupBy("title_id").agg(F.collect_list("person_id").alias("busy"))
+    films = films.join(busy, "title_id", "left").withColumn("busy", F.sort_array(F.coalesce("busy", none)))
+    size = F.size("people") + F.size("genres")
+    return checkpointed(films.select("title_id", size.alias("size"), "busy", F.sort_array("genres").alias("genres"), F.array_except("people", "busy").alias("others")))
+
+
+def _pairs(one: DataFrame, other: DataFrame, people: int) -> DataFrame:
+    """Pairs of different films with the same ``shared``, which stands for so many ``people`` who are not busy."""
+    a, b = one.alias("a"), other.alias("b")
+    return a.join(b, F.col("a.shared") == F.col("b.shared")).filter(F.col("a.title_id") != F.col("b.title_id")).select(
+        F.col("a.title_id").alias("title_id"), F.col("b.title_id").alias("similar_title_id"), F.lit(people).alias("people"),
+        *[F.size(F.array_intersect(f"a.{c}", f"b.{c}")).alias(c) for c in ("busy", "genres")], (F.col("a.size") + F.col("b.size")).alias("sizes"),
+    )
+
+
+def _groups_of_busy_people(films: DataFrame, shown: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Films in groups by what they share, each with the group's first films; ``shared`` names the group.
+
+    A group has one busy person in common, then also a second one or a genre, and so on. Of the films that
+    share just this with a film, those with the fewest people and genres are most like it, ties by title_id. So the
+    first ``shown`` others are enough; films that share more with it are found in the narrower groups, which are
+    made as long as a group has more films than that.
+    """
+    traits = F.concat(F.transform("busy", lambda x: F.concat(F.lit("p"), x)), F.transform("genres", lambda x: F.concat(F.lit("g"), x)))
+    about = ["title_id", "size", "busy", "genres"]
+    groups = films.filter(F.size("busy") > 0).select(*about, F.posexplode("busy").alias("last", "_person")).select(
+        *about, "last", F.array(F.get(traits, F.col("last"))).alias("shared")
+    )
+    order = Window.partitionBy("shared").orderBy("size", "title_id")
+    while not (groups := checkpointed(groups)).isEmpty():
+        first = checkpointed(groups.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= shown + 1))
+        yield groups, first
+        large = groups.join(first.filter(F.col("place") == shown + 1).select("shared"), "shared", "left_semi")
+        further = large.select(*about, "shared", F.col("last").alias("_before"), F.posexplode(traits).alias("last", "_trait"))
+        groups = further.filter(F.col("last") > F.col("_before")).select(*about, "last", F.concat("shared", F.array("_trait")).alias("shared"))
