@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.operators import revenue
 from reelstat.operators.credits import DIRECTOR, HEADLINE, credit_rows
 from reelstat.operators.positions import with_position
+from reelstat.session import checkpointed
 from reelstat.sources.store import Manifest
 
 ALL_TIME = 0
@@ -23,9 +24,13 @@ def all_rankings(chart: DataFrame, releases: DataFrame) -> DataFrame:
 
     All rankings are numbered in one pass: the rows are range-partitioned by ranking and takings.
     """
-    yearly = revenue.yearly_gross(chart).where(F.col("year") >= revenue.FIRST_CHART_YEAR).select("release_id", "year", F.col("year_gross").alias("takings"))
-    ever = revenue.peak_per_release(chart).select("release_id", F.lit(ALL_TIME).alias("year"), F.col("peak_cum_gross").alias("takings"))
-    titles = revenue.display_titles(chart, releases).select("release_id", "title")
+    # Every ranking reads these two, so each is computed once from the chart and the details.
+    earnings = checkpointed(revenue.takings(revenue.year_summaries(chart)).select("release_id", "year", "peak_cum_gross", "year_gross", "chart_title"))
+    releases = checkpointed(releases.select("release_id", "title", "release_date", "domestic_total", "director", "main_cast"))
+    yearly = earnings.where(F.col("year") >= revenue.FIRST_CHART_YEAR).select("release_id", "year", F.col("year_gross").alias("takings"))
+    per_release = earnings.groupBy("release_id").agg(F.max("peak_cum_gross").alias("takings"), F.first("chart_title").alias("chart_title"))
+    ever = per_release.select("release_id", F.lit(ALL_TIME).alias("year"), "takings")
+    titles = revenue.with_display_title(per_release.select("release_id", "chart_title"), releases).select("release_id", "title")
     parts = [yearly.unionByName(ever).join(titles, "release_id").select(F.lit("film").alias("kind"), "year", F.col("release_id").alias("id"), F.col("title").alias("name"), "takings")]
     for kind, credit in (("actor", HEADLINE), ("director", DIRECTOR)):
         # Careers count every film's lifetime total; years count what charted films earned in them.

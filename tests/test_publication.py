@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelstat import jobs
 from reelstat.plans.audit import audit_stored_charts
-from reelstat.plans.publication import Publication
+from reelstat.plans.publication import Publication, all_rankings
 from reelstat.sources.tables import Tables
 
 
@@ -44,3 +44,16 @@ def test_audit_finds_planted_faults(spark, sf0001):
     sources = raw.where(F.trim("release_id") == gone[0]).limit(1).withColumns({"release_id": F.lit("rl-extra"), "year": F.lit(str(gone[1])), "week": F.lit(str(gone[2])), "source_url": F.lit(url)})
     after = {tuple(r)[:3]: r.issue for r in audit_stored_charts(faulty, raw.unionByName(raw).unionByName(sources), crawled).collect()}
     assert after == before | {gone: "not_stored", changed: "figures_differ", ("rl-extra", *gone[1:]): "not_on_page"}
+
+
+def test_all_rankings_take_one_pass_over_the_chart(spark, sf0001):
+    t, read = Tables(spark, sf0001), spark.sparkContext.accumulator(0)
+    chart = t.chart.localCheckpoint()
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert all_rankings(chart.mapInArrow(counted, chart.schema), t.releases).count() > 0
+    assert read.value == chart.count()
