@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning
 from reelstat.schemas import RAW_CHART_COLUMNS
-from reelstat.sources.store import Store, export_snapshot, raw_fingerprint, record_last_seen, restore_snapshot
+from reelstat.sources.store import Store, _release_bucket, export_snapshot, raw_fingerprint, record_last_seen, restore_snapshot
 from reelstat.sources.tables import Tables
 from reelstat.streaming import jobs as streams
 from tests.compare import normalize
@@ -186,3 +186,20 @@ def test_folder_left_by_a_stopped_run_blocks_nothing(spark, scratch):
         spark.range(9).write.parquet(os.path.join(store.releases_root, folder))  # never committed
         assert store.write_releases(spark.createDataFrame([(f"rl{i}",) for i in range(rows)], "release_id string")) == version
         assert store.releases_with_times().count() == rows
+
+
+def test_updates_copy_other_releases_and_merge_their_files_at_times(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr("reelstat.sources.store.MERGED_EVERY", 4)
+    t, store = Tables(spark, odd_dir), Store(spark, scratch)
+    store.write_releases(cleaning.latest_details(t.details, t.chart, keep_fetched_at=True))
+    want = {r.release_id: r.title for r in store.releases().select("release_id", "title").collect()}
+    changed, files = sorted(want)[0], []
+    bucket = {r.release_id: r.b for r in store.releases().select("release_id", _release_bucket().alias("b")).collect()}[changed]
+    for version in (2, 3, 4):
+        row = store.releases_with_times().where(F.col("release_id") == changed).withColumn("title", F.lit(f"Title {version}"))
+        assert store.upsert_releases(row) == version
+        want[changed] = f"Title {version}"
+        rows = store.releases().select("release_id", "title").collect()
+        assert len(rows) == len(want) and {r.release_id: r.title for r in rows} == want
+        files.append(len(store.releases_with_times([bucket]).inputFiles()))
+    assert files[0] == 2 and files[-1] == 1
