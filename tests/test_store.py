@@ -203,3 +203,22 @@ def test_updates_copy_other_releases_and_merge_their_files_at_times(spark, odd_d
         assert len(rows) == len(want) and {r.release_id: r.title for r in rows} == want
         files.append(len(store.releases_with_times([bucket]).inputFiles()))
     assert files[0] == 2 and files[-1] == 1
+
+
+def test_only_snapshots_with_repeated_keys_are_deduplicated(spark, odd_dir, scratch, monkeypatch):
+    chart = Tables(spark, odd_dir).chart
+    rows = _rows(chart)
+    export_snapshot(spark, {"chart": chart}, scratch + "/unique")
+    export_snapshot(spark, {"chart": chart.unionByName(chart)}, scratch + "/twice")
+    restore_snapshot(spark, Store(spark, scratch + "/a"), scratch + "/twice")
+    assert _rows(Store(spark, scratch + "/a").chart()) == rows
+    monkeypatch.setattr(cleaning, "first_arrival_per_key", None)
+    restore_snapshot(spark, Store(spark, scratch + "/b"), scratch + "/unique")
+    assert _rows(Store(spark, scratch + "/b").chart()) == rows
+
+
+def test_first_arrivals_are_those_of_the_stored_chart(spark, odd_dir):
+    raw = Tables(spark, odd_dir).raw_chart()
+    raw = raw.withColumn("fetched_at", F.when(F.crc32("title") % 7 != 0, F.col("fetched_at")))
+    want = cleaning.chart_from_raw(raw).select(*cleaning.CHART_KEY, "fetched_at")
+    assert _rows(cleaning.first_arrivals(raw)) == _rows(want)
