@@ -49,3 +49,8 @@ def assert_same_rows(df: DataFrame, tables_dir: str, sql: str) -> int:
     extra = list((got - want).elements())[:3]
     assert not missing and not extra, f"missing={missing}\nextra={extra}"
     return sum(want.values())
+
+
+def made_up(spark, schema, n, **columns):
+    """``n`` rows of ``schema`` invented for a test: SQL expressions over ``id`` for some columns, NULL in the others."""
+    return spark.range(n).selectExpr(*[f"CAST({columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from reelstat import jobs
 from reelstat.plans.audit import audit_stored_charts
 from reelstat.plans.publication import Publication, all_rankings
+from reelstat.schemas import CHART, RELEASES
 from reelstat.sources.tables import Tables
+from tests.compare import made_up
 
 
 def test_publication_equals_the_single_rankings(spark, sf0001, scratch):
@@ -46,14 +48,15 @@ def test_audit_finds_planted_faults(spark, sf0001):
     assert after == before | {gone: "not_stored", changed: "figures_differ", ("rl-extra", *gone[1:]): "not_on_page"}
 
 
-def test_all_rankings_take_one_pass_over_the_chart(spark, sf0001):
-    t, read = Tables(spark, sf0001), spark.sparkContext.accumulator(0)
-    chart = t.chart.localCheckpoint()
+def test_all_rankings_take_one_pass_over_the_chart(spark):
+    read = spark.sparkContext.accumulator(0)
+    chart = made_up(spark, CHART, 300, release_id="concat('rl', id % 30)", year="2019 + id % 3", week="1 + id % 50", title="concat('Film ', id % 30)", cum_gross="id")
+    releases = made_up(spark, RELEASES, 30, release_id="concat('rl', id)", title="concat('Film ', id)")
 
     def counted(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    assert all_rankings(chart.mapInArrow(counted, chart.schema), t.releases).count() > 0
+    assert all_rankings(chart.mapInArrow(counted, chart.schema), releases).count() > 0
     assert read.value == chart.count()

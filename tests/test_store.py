@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning
-from reelstat.schemas import RAW_CHART_COLUMNS
+from reelstat.schemas import RAW_CHART, RAW_CHART_COLUMNS, RELEASES
 from reelstat.sources.store import Store, _release_bucket, export_snapshot, raw_fingerprint, record_last_seen, restore_snapshot
 from reelstat.sources.tables import Tables
 from reelstat.streaming import jobs as streams
-from tests.compare import normalize
+from tests.compare import made_up, normalize
 
 
 def _rows(df):
@@ -188,10 +188,18 @@ def test_folder_left_by_a_stopped_run_blocks_nothing(spark, scratch):
         assert store.releases_with_times().count() == rows
 
 
-def test_updates_copy_other_releases_and_merge_their_files_at_times(spark, odd_dir, scratch, monkeypatch):
+def _weeks_fetched_twice(spark):
+    """Two rows per release and week, some without a time."""
+    return made_up(
+        spark, RAW_CHART, 400, release_id="concat('rl', id % 40)", year="2021", week="1 + id % 50", title="concat('Film ', id)",
+        gross="concat('$', id)", cum_gross="concat('$', 2 * id)", fetched_at="if(id % 7 = 0, NULL, timestamp_seconds(1600000000 - id))",
+    )
+
+
+def test_updates_copy_other_releases_and_merge_their_files_at_times(spark, scratch, monkeypatch):
     monkeypatch.setattr("reelstat.sources.store.MERGED_EVERY", 4)
-    t, store = Tables(spark, odd_dir), Store(spark, scratch)
-    store.write_releases(cleaning.latest_details(t.details, t.chart, keep_fetched_at=True))
+    store = Store(spark, scratch)
+    store.write_releases(made_up(spark, RELEASES, 640, release_id="concat('rl', id)", title="concat('Film ', id)"))
     want = {r.release_id: r.title for r in store.releases().select("release_id", "title").collect()}
     changed, files = sorted(want)[0], []
     bucket = {r.release_id: r.b for r in store.releases().select("release_id", _release_bucket().alias("b")).collect()}[changed]
@@ -205,8 +213,8 @@ def test_updates_copy_other_releases_and_merge_their_files_at_times(spark, odd_d
     assert files[0] == 2 and files[-1] == 1
 
 
-def test_only_snapshots_with_repeated_keys_are_deduplicated(spark, odd_dir, scratch, monkeypatch):
-    chart = Tables(spark, odd_dir).chart
+def test_only_snapshots_with_repeated_keys_are_deduplicated(spark, scratch, monkeypatch):
+    chart = cleaning.chart_from_raw(_weeks_fetched_twice(spark))
     rows = _rows(chart)
     export_snapshot(spark, {"chart": chart}, scratch + "/unique")
     export_snapshot(spark, {"chart": chart.unionByName(chart)}, scratch + "/twice")
@@ -217,8 +225,7 @@ def test_only_snapshots_with_repeated_keys_are_deduplicated(spark, odd_dir, scra
     assert _rows(Store(spark, scratch + "/b").chart()) == rows
 
 
-def test_first_arrivals_are_those_of_the_stored_chart(spark, odd_dir):
-    raw = Tables(spark, odd_dir).raw_chart()
-    raw = raw.withColumn("fetched_at", F.when(F.crc32("title") % 7 != 0, F.col("fetched_at")))
+def test_first_arrivals_are_those_of_the_stored_chart(spark):
+    raw = _weeks_fetched_twice(spark)
     want = cleaning.chart_from_raw(raw).select(*cleaning.CHART_KEY, "fetched_at")
     assert _rows(cleaning.first_arrivals(raw)) == _rows(want)
