@@ -80,9 +80,13 @@ def unread(chosen: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 def usable_pages(crawl_pages: DataFrame, kind: str | None = None, seen: DataFrame | None = None) -> DataFrame:
     """``(url, page_id, fetched_at, kind, html)`` of each URL's usable page, optionally of one
-    kind only and without the fetches in ``seen`` (both are settled before the body join)."""
+    kind only and without the fetches in ``seen`` (both are settled before the body join).
+
+    Parsing a page takes far longer than its few bytes suggest, so the pages are spread over a
+    fixed number of partitions, which adaptive execution does not merge by size."""
     if kind is not None:
         crawl_pages = crawl_pages.filter(page_kind("url") == kind)
     chosen = unread(latest_page_fetches(crawl_pages), seen)
     bodies = crawl_pages.filter(F.col("status") == 200).select("page_id", "html")
-    return chosen.select("url", "page_id", "fetched_at", "kind").join(bodies, "page_id")
+    partitions = int(crawl_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chosen.select("url", "page_id", "fetched_at", "kind").join(bodies, "page_id").repartition(partitions, "url")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from reelstat.operators import cleaning
 from reelstat.schemas import RAW_CHART, RAW_DETAILS
-from reelstat.sources.store import Manifest, Store, exists
+from reelstat.sources.store import FEW_RELEASES, Manifest, Store, exists
 
 WEEKLY_TOTALS_SCHEMA = T.StructType(
     [
@@ -68,22 +68,29 @@ def upsert_details(store: Store, records: DataFrame) -> None:
     """Upsert typed details records into the releases table: per release the latest
     record wins, replacing the stored row only when strictly later. Only the buckets of
     those releases are rewritten; nothing is when no record is later than what is stored."""
-    chart = store.chart()
-    candidates = cleaning.latest_details(cleaning.clean_release_details(records), chart, keep_fetched_at=True)
+    chart, typed = store.chart(), cleaning.clean_release_details(records)
     stored = store.releases_with_times()
     if stored is None:
-        store.write_releases(candidates)
+        store.write_releases(cleaning.latest_details(typed, chart, keep_fetched_at=True))
         return
     previous = stored.select("release_id", F.col("details_fetched_at").alias("_old_at"))
-    winners = candidates.join(previous, "release_id", "left").filter(
-        F.col("_old_at").isNull() | (F.col("details_fetched_at") > F.col("_old_at"))
-    ).drop("_old_at")
-    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+    ids = records.select("release_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not winners.isEmpty():
-            store.upsert_releases(winners)
+        if ids.count() <= FEW_RELEASES:
+            # Few releases are looked up where the tables lie, instead of moving both tables to them.
+            chart, previous = (table.join(F.broadcast(ids), "release_id", "left_semi") for table in (chart, previous))
+        candidates = cleaning.latest_details(typed, chart, keep_fetched_at=True)
+        winners = candidates.join(previous, "release_id", "left").filter(
+            F.col("_old_at").isNull() | (F.col("details_fetched_at") > F.col("_old_at"))
+        ).drop("_old_at")
+        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not winners.isEmpty():
+                store.upsert_releases(winners)
+        finally:
+            winners.unpersist()
     finally:
-        winners.unpersist()
+        ids.unpersist()
 
 
 def details_stream_enrich(

@@ -52,7 +52,8 @@ class PageRecords:
         return newest.select("r.*").drop("page_url")
 
     def _append(self, kind: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(os.path.join(self.root, kind))
+        # Pages are parsed in many tasks; what they yield is small and goes into few files.
+        rows.hint("rebalance").write.mode("append").parquet(os.path.join(self.root, kind))
 
     def ingest_weekends(self, store: Store, crawl_pages: DataFrame, later_than: tuple[int, int] | None = None) -> None:
         """Store the chart rows of weekend pages not read before, or only those later than a
@@ -64,8 +65,11 @@ class PageRecords:
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not fresh.isEmpty():
-                rows = extract.extract_chart_rows(crawl_pages, seen)
-                store.ingest_raw(rows if later_than is None else rows.where(_is_later(later_than)))
+                rows = extract.extract_chart_rows(crawl_pages, seen).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    store.ingest_raw(rows if later_than is None else rows.where(_is_later(later_than)))
+                finally:
+                    rows.unpersist()
                 self._append(pages.WEEKEND, fresh)
         finally:
             fresh.unpersist()

@@ -6,11 +6,13 @@ import os
 
 from reelstat import jobs
 from reelstat.plans import extract, incremental
+from reelstat.schemas import CRAWL_PAGES, RAW_CHART, RAW_DETAILS
+from reelstat.sources import pages
 from reelstat.sources.store import Store
 from reelstat.sources.tables import Tables
 from reelstat.streaming import jobs as streams
 from reelstat.streaming.refresh import PageRecords, refresh_from_pages
-from tests.compare import normalize
+from tests.compare import made_up, normalize
 
 
 def _rows(df):
@@ -153,3 +155,39 @@ def test_nothing_is_refreshed_below_the_expected_rows(spark, sf001, scratch):
     found = refresh_from_pages(spark, store, Tables(spark, sf001).crawl_pages(), expected=1).collect()
     assert [(r.rows_before, r.rows_after) for r in found] == [(0, 0), (0, 0)]
     assert store.chart().isEmpty() and store.releases() is None
+
+
+def test_pages_are_parsed_in_many_tasks_and_kept_in_few_files(spark, scratch):
+    fetched = made_up(
+        spark, CRAWL_PAGES, 80, page_id="id", url="concat('https://charts.example.net/release/rl', id, '/weekend/')",
+        fetched_at="timestamp_seconds(1600000000 + id)", status="200", html="'<html></html>'",
+    )
+    assert pages.usable_pages(fetched, pages.RELEASE).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = PageRecords(Store(spark, scratch))
+    records.read_details(pages.RELEASE, fetched)
+    kept = records.read(pages.RELEASE)
+    assert kept.count() == 80 and len(kept.inputFiles()) == 1
+
+
+def test_few_and_many_newer_details_are_stored_alike(spark, scratch, monkeypatch):
+    weeks = made_up(
+        spark, RAW_CHART, 60, release_id="concat('rl', id % 20)", year="2021", week="1 + id % 50", gross="'$5'", cum_gross="'$9'",
+        fetched_at="timestamp_seconds(1600000000 + id)",
+    )
+
+    def details(n, title, at):
+        return made_up(spark, RAW_DETAILS, n, release_id="concat('rl', id)", title=f"'{title}'", fetched_at=f"timestamp_seconds({at})")
+
+    found = []
+    for limit in (100, 0):
+        monkeypatch.setattr(streams, "FEW_RELEASES", limit)
+        store = Store(spark, os.path.join(scratch, str(limit)))
+        store.ingest_raw(weeks)
+        streams.upsert_details(store, details(15, "old", "1600000030 + id"))
+        # Later than what is stored for rl0 to rl3 only; rl20 and beyond are not charted.
+        streams.upsert_details(store, details(9, "new", "1600000100 - 20 * id").unionByName(details(25, "late", "1600000200").where("substr(release_id, 3) * 1 > 16")))
+        found.append(_rows(store.releases_with_times().select("release_id", "title", "enriched_through", "details_fetched_at")))
+    assert found[0] == found[1]
+    titles = {r[0]: r[1] for r in found[0]}
+    want = {i: "new" if i < 4 else "old" for i in range(15)} | {i: "late" for i in range(17, 20)}
+    assert titles == {f"rl{i}": title for i, title in want.items()}
